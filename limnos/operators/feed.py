@@ -130,15 +130,14 @@ def entry_copies(envelopes: DataFrame) -> DataFrame:
 
 def delivery_profile(envelopes: DataFrame) -> DataFrame:
     """Per channel: envelopes, empty polls, elements, distinct entries and landing delay."""
-    env = envelopes.where(F.col("channel").isNotNull()).select(
-        F.col("channel.id").alias("channel_id"), "envelope_id", "landed_at", "feeds"
-    )
+    with_channel = envelopes.where(F.col("channel").isNotNull())
+    env = with_channel.select(F.col("channel.id").alias("channel_id"), "envelope_id", "landed_at", "feeds")
     per_env = env.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.sum(F.when(F.col("feeds").isNull() | (F.size("feeds") == 0), 1).otherwise(0)).cast("long").alias("empty_envelopes"),
         F.sum(F.coalesce(F.size("feeds"), F.lit(0))).cast("long").alias("elements"),
     )
-    entries = distinct_entries(feed_elements(env).where(F.col("entry_id").isNotNull()))
+    entries = distinct_entries(feed_elements(with_channel).where(F.col("entry_id").isNotNull()))
     delay = (F.unix_micros("first_landed_at") - F.unix_micros(parse_utc_instant("created_at"))) / F.lit(1e6)
     per_entry = entries.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("distinct_entries"),
