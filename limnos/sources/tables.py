@@ -124,8 +124,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a raw table as a stream of landed files, schema declared."""
+    """Read a raw table as a stream of landed files, schema declared.
+
+    ``<name>.parquet`` may be a folder of landed files or a single file; a
+    single file is matched through a glob, as the file source lists folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
