@@ -164,7 +164,7 @@ def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob
 
     def oob():
         prep = contamination_pipeline(train, seed).getStages()[:-1]
-        return common.oob_accuracy(train, "ts", "type_code", prep, "features", oob_trees or trees, 15, 5, seed)
+        return common.oob_accuracy(train, "ts", "type_code", prep, "features", oob_trees or trees, 15, 5, len(CONTAMINATION_TYPES), seed)
 
     model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
     pred = common.decode(model.transform(test), list(CONTAMINATION_TYPES))
@@ -249,7 +249,7 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
     def oob():
         prep = disease_pipeline(train, seed).getStages()[:-1]
         weighted = with_weights(train, "disease_label")
-        return common.oob_accuracy(weighted, "_key", "disease_label", prep, "features", oob_trees or 150, 10, 6, seed, base_weight="_w")
+        return common.oob_accuracy(weighted, "_key", "disease_label", prep, "features", oob_trees or 150, 10, 6, len(DISEASE_NAMES), seed, base_weight="_w")
 
     model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
     pred = common.decode(model.transform(test), list(DISEASE_NAMES))

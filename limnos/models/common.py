@@ -175,6 +175,7 @@ def oob_accuracy(
     trees: int,
     depth: int,
     min_leaf: int,
+    n_classes: int,
     seed: int = 42,
     base_weight: str | None = None,
 ) -> float:
@@ -206,12 +207,9 @@ def oob_accuracy(
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    n_cls = len(allp.select("p").first()["p"]) if allp.limit(1).count() else 0
-    if n_cls == 0:
-        base.unpersist()
-        return float("nan")
-    mean = allp.groupBy(key, label).agg(*[F.avg(F.col("p")[i]).alias(f"p{i}") for i in range(n_cls)])
-    probs = F.array(*[F.col(f"p{i}") for i in range(n_cls)])
+    # One pass: mean probability per row over the trees that left it out, then its arg-max.
+    mean = allp.groupBy(key, label).agg(*[F.avg(F.col("p")[i]).alias(f"p{i}") for i in range(n_classes)])
+    probs = F.array(*[F.col(f"p{i}") for i in range(n_classes)])
     judged = mean.withColumn("code", (F.array_position(probs, F.array_max(probs)) - 1).cast("int"))
     acc = accuracy(judged, label)
     base.unpersist()

@@ -75,6 +75,22 @@ def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return tsops.fill_gaps(r).select("station_id", "ts", *SENSORS, "do_imputed")
 
 
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day with readings: hours that reported and the share of the 24.
+
+    A logger that reports hourly should fill every hour; gaps show outages
+    and lost transmissions. Counts distinct hours, so a station logging many
+    times an hour counts each hour once.
+    """
+    r = logger_readings(spark, data_dir)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    per = r.groupBy("station_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct(hour).alias("hours_reported")
+    )
+    return per.withColumn("coverage", F.col("hours_reported") / F.lit(24.0))
+
+
 # ------------------------------------------------------------------ series
 
 
@@ -503,3 +519,9 @@ SELECT count(*) AS cases, count(pi) AS detected, count(*) - count(pi) AS missed,
   avg(CASE WHEN pi IS NOT NULL THEN ti * 3.0 END) AS mean_true_hours,
   avg(CASE WHEN pi IS NOT NULL THEN pi * 3.0 END) AS mean_pred_hours
 FROM t WHERE ti IS NOT NULL"""
+
+STATION_COVERAGE_SQL = f"""WITH {LOGGER_LINES_CTE}
+SELECT station_id, CAST(ts AS DATE) AS day, count(*) AS readings,
+       count(DISTINCT floor(epoch(ts) / 3600)) AS hours_reported,
+       count(DISTINCT floor(epoch(ts) / 3600)) / 24.0 AS coverage
+FROM readings GROUP BY 1, 2"""

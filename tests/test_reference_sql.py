@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, row_set
-from limnos.plans import feeds, history, samples
+from limnos.plans import feeds, history, samples, training
 
-MODULES = [history, feeds, samples]
+MODULES = [history, feeds, samples, training]
 
 CASES = [
     (m, attr[: -len("_SQL")].lower())
