@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.constants import SENSORS, STATUS_RANGES
+from limnos.constants import STATUS_RANGES
 from limnos.functions import display
 from limnos.operators import feed as feedops
 from limnos.operators import timeseries as tsops
@@ -75,8 +75,8 @@ def latest_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_snapshot(snapshot: DataFrame, out: str) -> None:
-    """Overwrite the snapshot table; stations absent from a run keep no row of their own,
-    so the snapshot is always taken over the whole readings table."""
+    """Overwrite the snapshot table. The snapshot is taken over the whole readings
+    table, so a station that sent nothing new keeps its last reading."""
     write_dataset(snapshot, out, fmt="parquet")
 
 
@@ -294,4 +294,3 @@ SELECT station_id, {_txt('ph', 1)} AS ph_text, {_txt('turbidity', 1)} AS turbidi
        {_txt('do_mg_l', 1)} AS do_text, {_txt('temperature', 1)} AS temperature_text
 FROM snapshot"""
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("SENSORS",)]

@@ -9,7 +9,6 @@ that needs a model loads it, training and saving it first when absent.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from limnos.models import common
 from limnos.models import forecaster as fc
 from limnos.models import imputer
 from limnos.operators import timeseries as tsops
-from limnos.plans import feeds, history, samples
+from limnos.plans import feeds, history
 from limnos.plans import training as sets
 from limnos.session import join_dimension
 
