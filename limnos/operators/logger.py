@@ -14,14 +14,17 @@ LOGGER_COLUMNS = ["station_id", "ts", "ph", "turbidity", "tds", "do_mg_l", "temp
 SENSOR_ORDER = ["ph", "turbidity", "tds", "do_mg_l", "temperature"]
 
 
-def canonical_logger(raw: DataFrame) -> DataFrame:
+def canonical_logger(raw: DataFrame, collapse_repeats: bool = True) -> DataFrame:
     """Raw logger lines to the canonical layout, exact repeats kept once.
 
     Repeats are collapsed on the raw values (Spark groups NaN with NaN), then
     NaN becomes NULL, conductance becomes TDS (x 640) and FNU is taken as
     NTU. Lines sharing (station_id, ts) with different values all stay.
+    ``collapse_repeats=False`` skips the collapse (a full shuffle) for callers
+    that keep one line per key anyway, such as :func:`latest_per_key`.
     """
-    return raw.dropDuplicates().select(
+    lines = raw.dropDuplicates() if collapse_repeats else raw
+    return lines.select(
         "station_id",
         F.col("timestamp_utc").alias("ts"),
         finite_or_null("ph").alias("ph"),

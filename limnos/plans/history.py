@@ -37,8 +37,13 @@ def logger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logger_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed readings table: one row per (station_id, ts), latest load wins."""
-    return latest_per_key(logger_lines(spark, data_dir))
+    """The keyed readings table: one row per (station_id, ts), latest load wins.
+
+    Exact repeats need no separate pass: identical lines tie and give the
+    same winner, so the keyed aggregate is the only shuffle.
+    """
+    raw = read_table(spark, data_dir, "logger_readings")
+    return latest_per_key(canonical_logger(raw, collapse_repeats=False))
 
 
 def logger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,8 @@ def logger_upsert(spark: SparkSession, data_dir: str, batch_seconds: int = 86400
     """
     src = f"{data_dir.rstrip('/')}/logger_readings.parquet"
     target = work_path(spark, "logger_upsert", src, str(batch_seconds))
-    return upsert_logger(spark, logger_lines(spark, data_dir), target, batch_seconds=batch_seconds)
+    lines = canonical_logger(read_table(spark, data_dir, "logger_readings"), collapse_repeats=False)
+    return upsert_logger(spark, lines, target, batch_seconds=batch_seconds)
 
 
 def wqi_scores(spark: SparkSession, data_dir: str) -> DataFrame:
