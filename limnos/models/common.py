@@ -9,6 +9,7 @@ the preprocessing it was trained with.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from limnos.functions.draws import uniform
 from limnos.operators import evaluation as ev
 from limnos.operators import sampling
-from limnos.session import work_path
+from limnos.session import checkpoint_root, work_path
 
 # Concurrent fits when cross-validating or bagging (each fit is a chain of small jobs).
 FIT_PARALLELISM = 8
@@ -199,15 +200,16 @@ def oob_accuracy(
             )
             model = rf.fit(d.where(F.col("_bag") > 0))
             held = d.where(F.col("_bag") == 0)
-            return model.transform(held).select(key, label, vector_to_array("probability").alias("p"))
+            out = model.transform(held).select(key, label, vector_to_array("probability").alias("p"))
+            out.write.mode("overwrite").parquet(f"{scratch}/tree={t}")
 
         return run
 
-    parts = run_parallel([one(t) for t in range(trees)])
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    # One pass: mean probability per row over the trees that left it out, then its arg-max.
+    # Each tree writes its held-out probabilities to this run's own scratch table,
+    # so the final step is one scan and one aggregate, not a plan with a branch per tree.
+    scratch = f"{checkpoint_root(rows.sparkSession)}/oob/{uuid.uuid4().hex}"
+    run_parallel([one(t) for t in range(trees)])
+    allp = rows.sparkSession.read.parquet(scratch)
     mean = allp.groupBy(key, label).agg(*[F.avg(F.col("p")[i]).alias(f"p{i}") for i in range(n_classes)])
     probs = F.array(*[F.col(f"p{i}") for i in range(n_classes)])
     judged = mean.withColumn("code", (F.array_position(probs, F.array_max(probs)) - 1).cast("int"))
