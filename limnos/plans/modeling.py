@@ -446,6 +446,25 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts_from(contamination_scoring(spark, data_dir), disease_risk_scoring(spark, data_dir), feeds.live_readings(spark, data_dir))
 
 
+def publish_alerts(spark: SparkSession, data_dir: str, sender=None, endpoint: str | None = None) -> DataFrame:
+    """Send every alert not sent before (10-second timeout per POST); failures are logged.
+
+    Sent keys are appended to a table in the checkpoint folder, so a rerun
+    publishes only new alerts. Returns the alerts sent in this run.
+    """
+    from limnos.sources.publish import http_sender, publish
+    from limnos.session import work_path
+
+    alerts = alert_feed(spark, data_dir)
+    sent = work_path(spark, "alerts_sent", data_dir.rstrip("/"))
+    if common.path_exists(spark, f"{sent}/_SUCCESS"):
+        alerts = alerts.join(spark.read.parquet(sent), ["station_id", "entry_id"], "left_anti")
+    alerts = alerts.persist()
+    publish(alerts, sender or http_sender(endpoint))
+    alerts.select("station_id", "entry_id").write.mode("append").parquet(sent)
+    return alerts
+
+
 def station_risk_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station (latest assessed reading): contamination, disease and forecast states."""
     a = batch_assessment(spark, data_dir)
