@@ -279,3 +279,17 @@ def test_smote_rows_lie_between_class_rows(spark):
     lo_a = min(r[2] for r in rows if r[1] == 0)
     hi_a = max(r[2] for r in rows if r[1] == 0)
     assert all(lo_a <= r.a <= hi_a and r.id is None for r in new)
+
+
+def test_canonicalize_first_alias_wins_and_optional_do(spark):
+    from limnos.operators.cleaning import canonicalize, clip_sensors, encode_labels
+
+    df = spark.createDataFrame([("7.1", None, "2.0", "300", "20"), (None, "6.9", "bad", "310", "21")], "`pH Level` string, PH string, `Turbidity (NTU)` string, TDS string, Temp string")
+    out = canonicalize(df, as_text=True).collect()
+    assert [(r.ph, r.turbidity, r.do_mg_l) for r in out] == [(7.1, 2.0, None), (6.9, None, None)]
+    with pytest.raises(ValueError):
+        canonicalize(df.drop("Temp"))
+    clipped = clip_sensors(spark.createDataFrame([(4.0,), (None,), (10.0,)], "ph double"), {"ph": (5.5, 9.0)}).collect()
+    assert [r.ph for r in clipped] == [5.5, None, 9.0]
+    codes = encode_labels(spark.createDataFrame([("safe",), ("pipe_corrosion",), ("other",)], "t string"), "t", ["chemical_detergent", "microbial_sewage", "natural_sediment", "pipe_corrosion", "safe"]).collect()
+    assert [r.t_code for r in codes] == [4, 3, None]
