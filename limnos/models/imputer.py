@@ -83,7 +83,7 @@ def train_and_evaluate(rows: DataFrame, params: dict | None = None, seed: int =
         ("cv_r2_mean", cv_mean, None),
         ("cv_r2_std", cv_std, None),
     ]
-    return model, common.metric_rows(spark, metrics)
+    return model, common.metric_rows(spark, metrics, with_label=False)
 
 
 def impute(df: DataFrame, model: PipelineModel, overwrite: bool = False) -> DataFrame:
