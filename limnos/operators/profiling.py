@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.session import join_dimension
+
 # Sketch accuracy: rank error at most n / accuracy.
 SKETCH_ACCURACY = 100_000
 
@@ -53,20 +55,21 @@ def exact_quantiles(
     ).select(*groups, "n", "i", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"))
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     pos = F.element_at(probs_arr, F.col("i") + 1) * (F.col("n") - 1)
+    # Small (groups x probabilities); kept so the size check and the join share one pass.
     wanted = wanted.withColumn("_pos", pos).withColumn("_r0", F.floor("_pos").cast("long")).withColumn(
         "_r1", F.ceil("_pos").cast("long")
-    )
+    ).persist()
     # Verify each bracket with exact counts of values below lo and up to hi.
-    joined = long.join(F.broadcast(wanted) if len(groups) == 0 else wanted, groups)
+    joined = join_dimension(long, wanted, groups, "inner")
     counts = joined.groupBy(*groups, "i").agg(
         F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("_below"),
         F.count(F.when(F.col(value) <= F.col("hi"), 1)).alias("_upto"),
     )
     checked = wanted.join(counts, [*groups, "i"]).withColumn(
         "_ok", (F.col("_below") <= F.col("_r0")) & (F.col("_upto") - 1 >= F.col("_r1"))
-    )
+    ).persist()
     # Candidates: values inside a verified bracket, or all values of a failed one.
-    cand = long.join(checked.select(*groups, "i", "lo", "hi", "_ok", "_below", "_r0", "_r1", "_pos"), groups).where(
+    cand = join_dimension(long, checked.select(*groups, "i", "lo", "hi", "_ok", "_below", "_r0", "_r1", "_pos"), groups, "inner").where(
         ~F.col("_ok") | F.col(value).between(F.col("lo"), F.col("hi"))
     )
     cand = cand.withColumn("_offset", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))

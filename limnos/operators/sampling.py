@@ -32,7 +32,8 @@ def ranked_within(df: DataFrame, group: str, order: str, tiebreak: str, buckets:
     d = df.withColumn("_vb", b)
     sizes = d.groupBy(group, "_vb").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(group).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group, "_vb", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    # One row per (group, bucket); kept so the size check and the join share one pass.
+    offsets = sizes.select(group, "_vb", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off")).persist()
     local = Window.partitionBy(group, "_vb").orderBy(order, tiebreak)
     d = d.withColumn("_local", F.row_number().over(local) - 1)
     d = join_dimension(d, offsets, [group, "_vb"], "inner")
