@@ -252,7 +252,7 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
         return common.oob_accuracy(weighted, "_key", "disease_label", prep, "features", oob_trees or 150, 10, 6, len(DISEASE_NAMES), seed, base_weight="_w")
 
     model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
-    pred = common.decode(model.transform(test), list(DISEASE_NAMES))
+    pred = common.decode(model.transform(test), list(DISEASE_NAMES)).persist()
     m = common.weighted_metrics(pred, "disease_label")
     train_acc = common.accuracy(common.decode(model.transform(train), list(DISEASE_NAMES)), "disease_label")
     gap = train_acc - m["accuracy"]

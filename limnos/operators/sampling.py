@@ -179,6 +179,9 @@ def class_neighbors(
         pending = rows.join(rest, "_id", "left_semi")
         reach *= 4
     # Rows alone in their class have no neighbours and do not appear.
+    done = done.persist()
+    done.count()
+    rows.unpersist()
     out = done.select(F.col("_id").alias(key), F.posexplode("_top").alias("_pos", "_nb"))
     return out.select(
         key,
