@@ -23,6 +23,7 @@ from limnos.operators import profiling as prof
 from limnos.operators import sampling
 from limnos.plans import samples
 from limnos.plans import training as sets
+from limnos.session import cut_lineage
 
 QUALITY_FEATURES = [*SENSORS, "wqi"]
 
@@ -78,14 +79,14 @@ def quality_split(spark, data_dir: str, seed: int = 42):
     donor = samples.donor_ingest(spark, data_dir)
     train = sets.build_quality_table(labelled.where(F.col("split") == "train").drop("split"), donor, seed)
     test = sets.with_drawn_tds(labelled.where(F.col("split") == "test").drop("split"), donor, "sample_id", seed)
-    return with_wqi(train).persist(), with_wqi(test).persist()
+    # Training rows feed many fits: cut their lineage once in the shared checkpoint folder.
+    return cut_lineage(with_wqi(train)), cut_lineage(with_wqi(test))
 
 
 def train_quality(spark, data_dir: str, seed: int = 42):
     """Fit and evaluate the pollution-level forest. Returns (model, metrics, tables)."""
     train, test = quality_split(spark, data_dir, seed)
-    keyed_train = common.keyed(train).persist()
-    keyed_train.count()
+    keyed_train = cut_lineage(common.keyed(train))
 
     def fit_all():
         return fit_quality(train, seed)
@@ -147,8 +148,8 @@ def type_code(col: str = "contamination_type"):
 
 def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob_trees: int | None = None):
     rows = sets.contamination_training_set(spark, data_dir, n).withColumn("type_code", type_code())
-    split = sampling.stratified_split(rows, "ts", "type_code", 0.2, seed).persist()
-    train = split.where(F.col("split") == "train").persist()
+    split = cut_lineage(sampling.stratified_split(rows, "ts", "type_code", 0.2, seed))
+    train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     trees = 100
 
@@ -222,19 +223,18 @@ def disease_split(spark, data_dir: str, seed: int = 42):
     d = samples.disease_reports(spark, data_dir).withColumn(
         "_label", samples.dz.outbreak_label("diarrheal_cases_per_100k", "cholera_cases_per_100k", "typhoid_cases_per_100k")
     )
-    split = sampling.stratified_split(d, "record_id", "_label", 0.3, seed).drop("_label").persist()
+    split = cut_lineage(sampling.stratified_split(d, "record_id", "_label", 0.3, seed).drop("_label"))
     train_reports = split.where(F.col("split") == "train").drop("split")
     test_reports = split.where(F.col("split") == "test").drop("split")
-    med = samples.disease_medians(train_reports).persist()
+    med = cut_lineage(samples.disease_medians(train_reports))
     train = sets.build_disease_table(train_reports, med, seed=seed)
     test = samples.disease_rows(test_reports, med)
-    train = common.keyed(train)
-    return train.persist(), test.persist(), med
+    # Training rows feed many fits: cut their lineage once in the shared checkpoint folder.
+    return cut_lineage(common.keyed(train)), cut_lineage(test), med
 
 
 def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None = None):
     train, test, med = disease_split(spark, data_dir, seed)
-    train.count()
 
     def fit_all():
         return fit_disease(train, seed)
@@ -363,8 +363,7 @@ def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None,
     """Five-fold accuracy for every grid point (unweighted); the best point refitted on all rows."""
     g = grid or GRID
     train, _, _ = disease_split(spark, data_dir, seed)
-    folded = sampling.assign_folds(train, "_key", folds, "disease_label", seed).persist()
-    folded.count()
+    folded = cut_lineage(sampling.assign_folds(train, "_key", folds, "disease_label", seed))
     points = list(itertools.product(g["num_trees"], g["max_depth"], g["min_split"], g["min_leaf"], g["max_features"]))
 
     def task(p, i):
@@ -389,5 +388,4 @@ def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None,
         [(p[0], p[1], p[2], p[3], p[4], m, s, j == best) for j, (p, m, s) in enumerate(rows)],
         "num_trees int, max_depth int, min_split int, min_leaf int, max_features string, mean_accuracy double, std_accuracy double, is_best boolean",
     )
-    folded.unpersist()
     return best_model, table

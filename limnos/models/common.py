@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from limnos.functions.draws import uniform
 from limnos.operators import evaluation as ev
 from limnos.operators import sampling
-from limnos.session import checkpoint_root, work_path
+from limnos.session import checkpoint_root, cut_lineage, work_path
 
 # Concurrent fits when cross-validating or bagging (each fit is a chain of small jobs).
 FIT_PARALLELISM = 4
@@ -143,14 +143,12 @@ def cross_validate(
     seed: int = 42,
 ) -> list[float]:
     """Score per fold: fit on the other folds, score on the fold (folds stratified when ``label``)."""
-    folded = sampling.assign_folds(rows, key, k, label, seed).persist()
+    folded = cut_lineage(sampling.assign_folds(rows, key, k, label, seed))
 
     def one(i: int):
         return lambda: score(fit(folded.where(F.col("fold") != i)), folded.where(F.col("fold") == i))
 
-    scores = run_parallel([one(i) for i in range(k)])
-    folded.unpersist()
-    return scores
+    return run_parallel([one(i) for i in range(k)])
 
 
 def poisson_one(u) -> "F.Column":
@@ -186,7 +184,7 @@ def oob_accuracy(
     weights (hashed from the row key and t). Each row is judged by the
     mean class probability of the trees that drew it zero times.
     """
-    base = Pipeline(stages=prep).fit(rows).transform(rows).persist()
+    base = cut_lineage(Pipeline(stages=prep).fit(rows).transform(rows))
 
     def one(t: int):
         def run():
@@ -213,9 +211,7 @@ def oob_accuracy(
     mean = allp.groupBy(key, label).agg(*[F.avg(F.col("p")[i]).alias(f"p{i}") for i in range(n_classes)])
     probs = F.array(*[F.col(f"p{i}") for i in range(n_classes)])
     judged = mean.withColumn("code", (F.array_position(probs, F.array_max(probs)) - 1).cast("int"))
-    acc = accuracy(judged, label)
-    base.unpersist()
-    return acc
+    return accuracy(judged, label)
 
 
 def classification_rows(pred: DataFrame, label: str, predicted: str = "code") -> DataFrame:

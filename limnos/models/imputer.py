@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from limnos.models import common
 from limnos.operators import profiling as prof
 from limnos.operators import sampling
+from limnos.session import cut_lineage
 
 REGRESSORS = ["ph", "temperature", "tds"]
 TARGET = "do_mg_l"
@@ -60,8 +61,8 @@ def train_and_evaluate(rows: DataFrame, params: dict | None = None, seed: int =
     """
     spark = rows.sparkSession
     data = common.keyed(rows.select(*REGRESSORS, TARGET, *[c for c in rows.columns if c not in (*REGRESSORS, TARGET)]))
-    split = sampling.stratified_split(data.withColumn("_all", F.lit(0)), "_key", "_all", 0.2, seed).drop("_all").persist()
-    train = split.where(F.col("split") == "train").drop("split").persist()
+    split = cut_lineage(sampling.stratified_split(data.withColumn("_all", F.lit(0)), "_key", "_all", 0.2, seed).drop("_all"))
+    train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
 
     def fit_train():

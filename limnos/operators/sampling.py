@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnos.functions.draws import uniform
-from limnos.session import join_dimension
+from limnos.session import cut_lineage, join_dimension
 
 RANK_BUCKETS = 1024
 
@@ -140,7 +140,8 @@ def class_neighbors(
         hi = lo + 1.0
     ranked = ranked_within(base, "_cls", proj, "_id", lo=lo, hi=hi)
     rows = ranked.withColumn("_bin", F.floor(F.col("_rank") / F.lit(bin_rows)).cast("long")).drop("_rank")
-    rows = rows.persist()
+    # The search below reads these rows once per widening round: cut their lineage.
+    rows = cut_lineage(rows)
     bins = rows.groupBy("_cls", "_bin").agg(F.min(proj).alias("_pmin"), F.max(proj).alias("_pmax"))
     nbins = rows.groupBy("_cls").agg((F.max("_bin") + 1).alias("_nbins"))
 
@@ -170,7 +171,7 @@ def class_neighbors(
     pending = rows
     done = None
     while True:
-        found = search(pending, reach).persist()
+        found = cut_lineage(search(pending, reach))
         ok = found.where("_proven").select("_id", "_top")
         done = ok if done is None else done.unionByName(ok)
         rest = found.where(~F.col("_proven")).select("_id")
@@ -179,9 +180,6 @@ def class_neighbors(
         pending = rows.join(rest, "_id", "left_semi")
         reach *= 4
     # Rows alone in their class have no neighbours and do not appear.
-    done = done.persist()
-    done.count()
-    rows.unpersist()
     out = done.select(F.col("_id").alias(key), F.posexplode("_top").alias("_pos", "_nb"))
     return out.select(
         key,

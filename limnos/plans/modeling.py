@@ -24,7 +24,7 @@ from limnos.models import imputer
 from limnos.operators import timeseries as tsops
 from limnos.plans import feeds, history
 from limnos.plans import training as sets
-from limnos.session import join_dimension
+from limnos.session import cut_lineage, join_dimension
 
 # ----------------------------------------------------------------- storage
 
@@ -289,13 +289,12 @@ def disease_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecaster(spark: SparkSession, data_dir: str):
     path = common.model_dir(spark, data_dir, "forecaster")
     if not common.path_exists(spark, f"{path}/metrics/_SUCCESS"):
-        seqs = history.sequences(spark, data_dir).persist()
-        scaling = history.scaling_stats(seqs).persist()
+        seqs = cut_lineage(history.sequences(spark, data_dir))
+        scaling = cut_lineage(history.scaling_stats(seqs))
         model = fc.fit(seqs, scaling)
         base = {r["split"]: r["mae"] for r in history.ev.forecast_error(seqs.withColumn("forecast", F.array_repeat("anchor_wqi", 4))).collect()}
         metrics = common.metric_rows(spark, fc.evaluate(model, seqs, base.get("test")))
         fc.save(spark, model, scaling, metrics, path)
-        seqs.unpersist()
     return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/metrics")
 
 

@@ -20,6 +20,7 @@ from limnos.operators.logger import canonical_logger
 from limnos.plans import samples
 from limnos.sources.files import write_dataset
 from limnos.sources.tables import read_table
+from limnos.session import cut_lineage
 
 QUALITY_SENSORS = ["ph", "turbidity", "tds", "do_mg_l", "temperature"]
 # Relative noise added to each quality training sensor.
@@ -107,7 +108,7 @@ def build_disease_table(
     classes 0, 1 and 3 topped up to 1,200 rows.
     """
     med = medians if medians is not None else samples.disease_medians(reports)
-    rows = samples.disease_rows(reports, med).persist()
+    rows = cut_lineage(samples.disease_rows(reports, med))
     goal = targets if targets is not None else {c: SMOTE_TARGET for c in SMOTE_CLASSES}
     feats = list(DISEASE_FEATURES)
     nbrs = sampling.class_neighbors(rows, "record_id", "disease_label", feats, k=k)

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.ui.retainedTasks": "5000",
     "spark.sql.ui.retainedExecutions": "50",
     "spark.ui.dagGraph.retainedRootRDDs": "200",
+    # Plan text is rebuilt on every adaptive re-plan; keep it bounded.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 # Largest dimension (in rows) that a job broadcasts to every task.
