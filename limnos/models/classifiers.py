@@ -299,8 +299,9 @@ def boosted_members(train: DataFrame, seed: int = 42, params: dict | None = None
 
 
 def boosted_probabilities(members: list[PipelineModel], df: DataFrame, key: str) -> DataFrame:
-    """Per row: the members' positive-class probabilities, normalised to sum to 1."""
-    out = df
+    """Per row of ``df`` (which holds the features): the members' positive-class
+    probabilities, normalised to sum to 1, as ``_boost_probs``."""
+    out = df.select(key)
     for c, m in enumerate(members):
         scored = m.transform(df).select(key, vector_to_array("probability")[1].alias(f"_b{c}"))
         out = out.join(scored, key)
@@ -317,7 +318,7 @@ def train_disease_ensemble(spark, data_dir: str, seed: int = 42, boosted_params:
     )
     test = test.withColumn("_tkey", F.col("record_id"))
     fp = forest_model.transform(test).select("_tkey", "disease_label", vector_to_array("probability").alias("_forest_probs"))
-    both = boosted_probabilities(members, fp, "_tkey")
+    both = fp.join(boosted_probabilities(members, test, "_tkey"), "_tkey")
     avg = F.zip_with("_forest_probs", "_boost_probs", lambda a, b: (a + b) / F.lit(2.0))
     ens = common.decode(both.withColumn("_ens", avg), list(DISEASE_NAMES), prob_col="_ens")
     m = common.weighted_metrics(ens, "disease_label")

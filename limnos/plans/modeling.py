@@ -385,11 +385,11 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
     contamination, disease and the forecast report from the last four readings."""
     r = imputer.impute(readings, do_model).select(*readings.columns)
     r = r.withColumn("wqi", wqi()).withColumn("wqi_band", band("wqi"))
-    q = classify_quality(r, quality)
+    q = classify_quality(r, quality).withColumnRenamed("confidence", "quality_confidence")
     c = classify_contamination(q, contamination).withColumnRenamed("confidence", "contamination_confidence").withColumnRenamed(
         "probabilities", "contamination_probabilities"
     ).withColumnRenamed("severity", "contamination_severity")
-    d = predict_disease(c.withColumnRenamed("confidence", "quality_confidence"), disease, disease_medians)
+    d = predict_disease(c, disease, disease_medians)
     d = d.withColumnRenamed("confidence", "disease_confidence").withColumnRenamed("probabilities", "disease_probabilities").withColumnRenamed(
         "severity", "disease_severity"
     )
