@@ -385,7 +385,7 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
     contamination, disease and the forecast report from the last four readings."""
     r = imputer.impute(readings, do_model).select(*readings.columns)
     r = r.withColumn("wqi", wqi()).withColumn("wqi_band", band("wqi"))
-    q = classify_quality(r, quality).withColumnRenamed("confidence", "quality_confidence")
+    q = classify_quality(r, quality).withColumnRenamed("confidence", "quality_confidence").withColumnRenamed("status", "quality_status")
     c = classify_contamination(q, contamination).withColumnRenamed("confidence", "contamination_confidence").withColumnRenamed(
         "probabilities", "contamination_probabilities"
     ).withColumnRenamed("severity", "contamination_severity")
@@ -393,7 +393,7 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
     d = d.withColumnRenamed("confidence", "disease_confidence").withColumnRenamed("probabilities", "disease_probabilities").withColumnRenamed(
         "severity", "disease_severity"
     )
-    h = tsops.trailing_history(d)
+    h = tsops.trailing_history(d).drop("status", "required_readings")
     h = h.withColumn("history", F.transform("history", lambda x: x.dropFields("ts")))
     rep = forecast_reports(h, forecast_model, "ts", threshold)
     return rep
@@ -409,7 +409,7 @@ def batch_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = feeds.live_readings(spark, data_dir)
     a = assess(readings, do_model, quality, contamination, disease, disease_medians_stored(spark, data_dir), fmodel)
     return a.select(
-        "station_id", "entry_id", "ts", *SENSORS, "do_imputed", "wqi", "wqi_band", "pollution_level", "status",
+        "station_id", "entry_id", "ts", *SENSORS, "do_imputed", "wqi", "wqi_band", "pollution_level", F.col("quality_status").alias("status"),
         "quality_confidence", "contamination_type", "contamination_confidence", "contamination_severity", "description",
         "disease_code", "predicted_disease", "disease_confidence", "disease_severity", "health_warning", "actions",
         F.col("_probs").alias("disease_probs"), "disease_probabilities",
