@@ -45,25 +45,31 @@ def fill_gaps(
     column was NULL and got a value (existing flags are kept).
     """
     part = [key, "_chunk"]
-    d = df.withColumn("_chunk", bucket_index(order, chunk_seconds))
-    ordered = Window.partitionBy(*part).orderBy(order)
-    fwd = ordered.rowsBetween(UNBOUNDED_PRECEDING, 0)
-    bwd = ordered.rowsBetween(0, UNBOUNDED_FOLLOWING)
-    d = d.select(
+    base = df.withColumn("_chunk", bucket_index(order, chunk_seconds))
+    # Both directions are running frames (a frame ending at "unbounded following"
+    # is re-aggregated per row, so the backward fill runs over the reversed order).
+    fwd = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(UNBOUNDED_PRECEDING, 0)
+    bwd = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(UNBOUNDED_PRECEDING, 0)
+    d = base.select(
         "*",
         *[F.last(c, True).over(fwd).alias(f"_f_{c}") for c in cols],
-        *[F.first(c, True).over(bwd).alias(f"_b_{c}") for c in cols],
+        *[F.last(c, True).over(bwd).alias(f"_b_{c}") for c in cols],
     )
-    # Per chunk: its last and first non-NULL value of each column.
-    edges = d.groupBy(*part).agg(
-        *[F.max_by(f"_f_{c}", order).alias(f"_l_{c}") for c in cols],
-        *[F.min_by(f"_b_{c}", order).alias(f"_e_{c}") for c in cols],
+    # Per chunk: its last and first non-NULL value of each column, straight from
+    # the rows (rows whose value is NULL carry no ordering and are skipped).
+    def when_set(c):
+        return F.when(F.col(c).isNotNull(), F.col(order))
+
+    edges = base.groupBy(*part).agg(
+        *[F.max_by(c, when_set(c)).alias(f"_l_{c}") for c in cols],
+        *[F.min_by(c, when_set(c)).alias(f"_e_{c}") for c in cols],
     )
-    across = Window.partitionBy(key).orderBy("_chunk")
+    earlier = Window.partitionBy(key).orderBy(F.col("_chunk").asc()).rowsBetween(UNBOUNDED_PRECEDING, -1)
+    later = Window.partitionBy(key).orderBy(F.col("_chunk").desc()).rowsBetween(UNBOUNDED_PRECEDING, -1)
     carry = edges.select(
         *part,
-        *[F.last(f"_l_{c}", True).over(across.rowsBetween(UNBOUNDED_PRECEDING, -1)).alias(f"_p_{c}") for c in cols],
-        *[F.first(f"_e_{c}", True).over(across.rowsBetween(1, UNBOUNDED_FOLLOWING)).alias(f"_n_{c}") for c in cols],
+        *[F.last(f"_l_{c}", True).over(earlier).alias(f"_p_{c}") for c in cols],
+        *[F.last(f"_e_{c}", True).over(later).alias(f"_n_{c}") for c in cols],
     )
     out = d.join(carry, part, "inner")
     filled = {c: F.coalesce(F.col(c), F.col(f"_f_{c}"), F.col(f"_p_{c}"), F.col(f"_b_{c}"), F.col(f"_n_{c}")) for c in cols}
