@@ -131,7 +131,7 @@ def class_neighbors(
     until it spans the class. Equal distances order by the smaller key.
     Returns (key, neighbor_rank, neighbor_id, distance).
     """
-    bin_rows = bin_rows or 4 * k
+    bin_rows = bin_rows or 12 * k
     proj = _projection(df, features)
     base = df.select(F.col(key).alias("_id"), F.col(label).alias("_cls"), *features).where(F.col("_id").isNotNull())
     stats = base.agg(F.min(proj).alias("lo"), F.max(proj).alias("hi")).first()
