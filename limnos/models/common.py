@@ -26,7 +26,7 @@ from limnos.operators import sampling
 from limnos.session import checkpoint_root, cut_lineage, work_path
 
 # Concurrent fits when cross-validating or bagging (each fit is a chain of small jobs).
-FIT_PARALLELISM = 4
+FIT_PARALLELISM = 8
 
 
 def keyed(rows: DataFrame, out: str = "_key") -> DataFrame:
