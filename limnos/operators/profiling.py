@@ -34,20 +34,24 @@ def exact_quantiles(
     probs: list[float],
     value: str = "x",
     accuracy: int = SKETCH_ACCURACY,
+    extra_aggs: list | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles at position p (n - 1), 0-based, per group.
 
-    Returns groups..., ``n`` and one column ``q_<i>`` per probability.
-    NULL values must already be removed.
+    Returns groups..., ``n``, any ``extra_aggs`` (computed in the same pass as
+    the sketch) and one column ``q_<i>`` per probability. NULL values must
+    already be removed.
     """
     eps = 3.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
+    extra = list(extra_aggs or [])
     stats = long.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, lo_p, accuracy).alias("_lo"),
         F.percentile_approx(value, hi_p, accuracy).alias("_hi"),
-    )
+        *extra,
+    ).persist()
     wanted = stats.select(
         *groups,
         "n",
@@ -84,7 +88,8 @@ def exact_quantiles(
     q = picked.withColumn("q", F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
     out = q.groupBy(*groups).pivot("i", list(range(len(probs)))).agg(F.first("q"))
     out = out.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
-    return stats.select(*groups, "n").join(out, groups, "left")
+    extra_cols = [c for c in stats.columns if c not in (*groups, "n", "_lo", "_hi")]
+    return stats.select(*groups, "n", *extra_cols).join(out, groups, "left")
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -106,16 +111,10 @@ def fill_with_medians(df: DataFrame, cols: list[str], medians: DataFrame) -> Dat
 def describe(df: DataFrame, cols: list[str], name: str = "sensor") -> DataFrame:
     """Per column: count, mean, sample std, min, interpolated quartiles, max."""
     long = unpivot_values(df, [], cols, name=name)
-    basic = long.groupBy(name).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
-    qs = exact_quantiles(long, [name], [0.25, 0.5, 0.75]).drop("n")
+    basic = [F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")]
+    qs = exact_quantiles(long, [name], [0.25, 0.5, 0.75], extra_aggs=basic).withColumnRenamed("n", "count")
     names = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in cols], T.StructType([T.StructField(name, T.StringType())])))
-    return names.join(basic, name, "left").join(qs, name, "left").select(
+    return names.join(qs, name, "left").select(
         name,
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean",
