@@ -85,7 +85,7 @@ DISEASE_FEATURES = (
     "wq_composite",
 )
 
-# Accuracy of the earlier disease model, used as the lift baseline.
+# Baseline accuracy that the disease model's lift is measured against.
 DISEASE_BASELINE_ACCURACY = 0.3733
 
 # Three-hour resampling step, in seconds.
