@@ -119,9 +119,8 @@ def roc_points(scored: DataFrame, label: str = "label", score: str = "score", bu
         F.sum((F.lit(1) - F.col(label).cast("long"))).alias("neg"),
     )
     cum = _descending_cumulative(counts, "threshold", ["pos", "neg"], bucket_width)
-    totals = scored.agg(
-        F.sum(F.col(label).cast("long")).alias("P"), F.sum(F.lit(1) - F.col(label).cast("long")).alias("N")
-    ).where((F.col("P") > 0) & (F.col("N") > 0))
+    # Totals from the per-score counts (one row per distinct score), not a second scan.
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where((F.col("P") > 0) & (F.col("N") > 0))
     return cum.crossJoin(F.broadcast(totals))
 
 
