@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     "spark.sql.maxPlanStringLength": "200000",
 }
 
+# Version of the layout of job state (stream state, saved models, merge logs).
+# Changing a state schema bumps it, so old checkpoints are never restarted.
+STATE_LAYOUT_VERSION = "1"
+
 # Largest dimension (in rows) that a job broadcasts to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -56,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     """A stable folder for a job's tables, keyed by the job's inputs."""
     key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12] if parts else "default"
-    return f"{checkpoint_root(spark)}/{job}/{key}"
+    return f"{checkpoint_root(spark)}/{job}/v{STATE_LAYOUT_VERSION}-{key}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
