@@ -21,15 +21,32 @@ from limnos.session import cut_lineage, join_dimension
 RANK_BUCKETS = 1024
 
 
-def ranked_within(df: DataFrame, group: str, order: str, tiebreak: str, buckets: int = RANK_BUCKETS, lo=0.0, hi=1.0) -> DataFrame:
+def ranked_within(
+    df: DataFrame,
+    group: str,
+    order: str,
+    tiebreak: str,
+    buckets: int = RANK_BUCKETS,
+    lo=0.0,
+    hi=1.0,
+    by_quantiles: bool = False,
+) -> DataFrame:
     """Add ``_rank``: 0-based position of each row in its group by (order, tiebreak).
 
-    ``order`` must lie in [lo, hi]; rows are bucketed by value, bucket sizes
-    give each bucket's offset, and rows are ranked within their bucket.
+    Rows are bucketed by value, bucket sizes give each bucket's offset, and
+    rows are ranked within their bucket only. Buckets are fixed-width over
+    [lo, hi] (right for uniform draws), or with ``by_quantiles`` cut at each
+    group's approximate quantiles, so skewed values still give even buckets.
     """
-    width = (hi - lo) / buckets
-    b = F.least(F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(buckets - 1))
-    d = df.withColumn("_vb", b)
+    if by_quantiles:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = df.groupBy(group).agg(F.percentile_approx(order, probs, 10 * buckets).alias("_bounds")).persist()
+        d = join_dimension(df, bounds, group, "inner")
+        d = d.withColumn("_vb", F.size(F.filter("_bounds", lambda x: x <= F.col(order))).cast("long")).drop("_bounds")
+    else:
+        width = (hi - lo) / buckets
+        b = F.least(F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(buckets - 1))
+        d = df.withColumn("_vb", b)
     sizes = d.groupBy(group, "_vb").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(group).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
     # One row per (group, bucket); kept so the size check and the join share one pass.
@@ -134,11 +151,7 @@ def class_neighbors(
     bin_rows = bin_rows or 12 * k
     proj = _projection(df, features)
     base = df.select(F.col(key).alias("_id"), F.col(label).alias("_cls"), *features).where(F.col("_id").isNotNull())
-    stats = base.agg(F.min(proj).alias("lo"), F.max(proj).alias("hi")).first()
-    lo, hi = float(stats["lo"] or 0.0), float(stats["hi"] or 0.0)
-    if hi <= lo:
-        hi = lo + 1.0
-    ranked = ranked_within(base, "_cls", proj, "_id", lo=lo, hi=hi)
+    ranked = ranked_within(base, "_cls", proj, "_id", buckets=64, by_quantiles=True)
     rows = ranked.withColumn("_bin", F.floor(F.col("_rank") / F.lit(bin_rows)).cast("long")).drop("_rank")
     # The search below reads these rows once per widening round: cut their lineage.
     rows = cut_lineage(rows)
