@@ -21,12 +21,62 @@ from limnos.constants import BUCKET_SECONDS, HORIZON, LOOKBACK, SENSORS
 from limnos.functions.forecast import time_to_unsafe
 from limnos.functions.parsing import bucket_index, bucket_index_start
 from limnos.functions.wqi import band, wqi
+from limnos.session import join_dimension
 
 UNBOUNDED_PRECEDING = Window.unboundedPreceding
 UNBOUNDED_FOLLOWING = Window.unboundedFollowing
 
 FILL_COLUMNS = ("ph", "temperature", "tds", "do_mg_l")
 
+# Rows one ordered chunk may hold before a station's chunks are split further.
+MAX_CHUNK_ROWS = 2_000_000
+# Finest split: the base chunk halved this many times (keeps widths whole microseconds).
+MAX_SPLITS = 9
+
+
+def chunk_splits(df: DataFrame, key: str, order: str, chunk_seconds: int, max_chunk_rows: int) -> DataFrame | None:
+    """Per key, how many times to halve its chunks so none holds over ``max_chunk_rows`` rows.
+
+    Returns a small table (key, _split) for keys that need splitting, or None
+    when no key does. Each key's busiest base chunk decides its split.
+    """
+    busiest = (
+        df.groupBy(key, bucket_index(order, chunk_seconds).alias("_b"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key)
+        .agg(F.max("_n").alias("_n"))
+        .where(F.col("_n") > max_chunk_rows)
+    )
+    splits = busiest.select(
+        key, F.least(F.ceil(F.log2(F.col("_n") / F.lit(float(max_chunk_rows)))), F.lit(MAX_SPLITS)).cast("int").alias("_split")
+    )
+    return splits if splits.limit(1).count() else None
+
+
+def with_chunks(
+    df: DataFrame, key: str, order: str, chunk_seconds: int, max_chunk_rows: int | None, sizing: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
+    """Add ``_chunk``: the base bucket, or a finer contiguous piece of it for hot keys.
+
+    Returns the frame and whether any key was split (then ``_chunk`` is no
+    longer the base bucket number). ``max_chunk_rows=None`` skips the check
+    (one extra pass over the key and time columns) where the input's cadence
+    already bounds chunk sizes. ``sizing`` (key and time columns) may count
+    rows from a cheaper source with at least as many rows, such as the raw
+    lines before de-duplication.
+    """
+    src = sizing if sizing is not None else df
+    splits = None if max_chunk_rows is None else chunk_splits(src, key, order, chunk_seconds, max_chunk_rows)
+    if splits is None:
+        return df.withColumn("_chunk", bucket_index(order, chunk_seconds)), False
+    step = F.lit(chunk_seconds * 1_000_000) / F.pow(F.lit(2.0), F.coalesce(F.col("_split"), F.lit(0)))
+    d = join_dimension(df, splits, key, "left")
+    # Chunk ids of a split key are base bucket x 2^9 + piece, so ids stay ordered in time.
+    piece = F.floor(F.pmod(F.unix_micros(order), F.lit(chunk_seconds * 1_000_000)) / step).cast("long")
+    scale = F.lit(1 << MAX_SPLITS)
+    chunk = bucket_index(order, chunk_seconds) * scale + piece * (scale / F.pow(F.lit(2.0), F.coalesce(F.col("_split"), F.lit(0)))).cast("long")
+    return d.withColumn("_chunk", chunk).drop("_split"), True
+
 
 def fill_gaps(
     df: DataFrame,
@@ -36,6 +86,8 @@ def fill_gaps(
     chunk_seconds: int = BUCKET_SECONDS,
     flag: tuple[str, str] | None = ("do_mg_l", "do_imputed"),
     keep_chunk: bool = False,
+    max_chunk_rows: int | None = MAX_CHUNK_ROWS,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Forward fill, then back fill, each column per ``key`` in ``order``, with no limit.
 
@@ -45,7 +97,7 @@ def fill_gaps(
     column was NULL and got a value (existing flags are kept).
     """
     part = [key, "_chunk"]
-    base = df.withColumn("_chunk", bucket_index(order, chunk_seconds))
+    base, split = with_chunks(df, key, order, chunk_seconds, max_chunk_rows, sizing)
     # Both directions are running frames (a frame ending at "unbounded following"
     # is re-aggregated per row, so the backward fill runs over the reversed order).
     fwd = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(UNBOUNDED_PRECEDING, 0)
@@ -82,6 +134,9 @@ def fill_gaps(
     out = out.withColumns(filled)
     keep = [c for c in df.columns] + ([flag[1]] if flag and flag[1] not in df.columns else [])
     if keep_chunk:
+        # The base bucket number, equal to the chunk unless hot keys were split.
+        bucket = F.floor(F.col("_chunk") / F.lit(1 << MAX_SPLITS)).cast("long") if split else F.col("_chunk")
+        out = out.withColumn("_chunk", bucket)
         keep = keep + ["_chunk"]
     return out.select(*keep)
 
@@ -138,14 +193,17 @@ def trailing_history(
     order=("ts", "entry_id"),
     items=("ts", *SENSORS),
     chunk_seconds: int = BUCKET_SECONDS,
+    max_chunk_rows: int | None = None,
 ) -> DataFrame:
     """Attach each row's last ``n`` rows of its key (itself included), oldest first.
 
     Adds ``history`` (array of structs of ``items``), ``have``, ``status``
-    ('ready' or 'insufficient_history') and ``required_readings``.
+    ('ready' or 'insufficient_history') and ``required_readings``. Live
+    entries arrive at their channel's poll cadence, so a three-hour chunk
+    stays small; pass ``max_chunk_rows`` to split the chunks of faster keys.
     """
     part = [key, "_chunk"]
-    d = df.withColumn("_chunk", bucket_index(order[0], chunk_seconds))
+    d, _ = with_chunks(df, key, order[0], chunk_seconds, max_chunk_rows)
     ordered = Window.partitionBy(*part).orderBy(*order)
     item = F.struct(*[F.col(c) for c in items])
     d = d.withColumn("_in", F.collect_list(item).over(ordered.rowsBetween(-(n - 1), 0)))

@@ -75,10 +75,15 @@ def wqi_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("station_id", "ts", wqi().alias("wqi")).withColumn("band", band("wqi"))
 
 
+def raw_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw line keys and times: counting them bounds the rows of any (station, chunk)."""
+    return read_table(spark, data_dir, "logger_readings").select("station_id", F.col("timestamp_utc").alias("ts"))
+
+
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor gaps filled from the same station's neighbouring readings; filled DO flagged."""
     r = logger_readings(spark, data_dir)
-    return tsops.fill_gaps(r).select("station_id", "ts", *SENSORS, "do_imputed")
+    return tsops.fill_gaps(r, sizing=raw_sizing(spark, data_dir)).select("station_id", "ts", *SENSORS, "do_imputed")
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +105,7 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ series
 
 
-def prepare_series(readings: DataFrame) -> DataFrame:
+def prepare_series(readings: DataFrame, sizing: DataFrame | None = None) -> DataFrame:
     """Readings to the gap-filled three-hourly series with WQI and band.
 
     Missing turbidity becomes 0.5; pH, temperature, TDS and DO are filled
@@ -109,13 +114,13 @@ def prepare_series(readings: DataFrame) -> DataFrame:
     the average share one partitioning by (station, bucket).
     """
     r = readings.withColumn("turbidity", F.coalesce(F.col("turbidity"), F.lit(DEFAULT_TURBIDITY)))
-    filled = tsops.fill_gaps(r, keep_chunk=True)
+    filled = tsops.fill_gaps(r, keep_chunk=True, sizing=sizing)
     complete = filled.dropna(subset=list(SENSORS))
     return tsops.resample(complete, chunk_col="_chunk")
 
 
 def series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_series(logger_readings(spark, data_dir))
+    return prepare_series(logger_readings(spark, data_dir), sizing=raw_sizing(spark, data_dir))
 
 
 def series_preparation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def series_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     q_model, _ = quality_model(spark, data_dir)
     readings = history.logger_readings(spark, data_dir)
     imputed = imputer.impute(readings, do_model).select(*readings.columns)
-    s = history.prepare_series(imputed)
+    s = history.prepare_series(imputed, sizing=history.raw_sizing(spark, data_dir))
     return classify_quality(s, q_model)
 
 

@@ -141,8 +141,12 @@ def test_fill_gaps_across_chunks_matches_brute_force(spark):
             rows.append((st, _ts(i * 0.7 + st), ph, 1.0, 1.0, 1.0, 1.0))
     rows.append((4, _ts(1), None, 1.0, 1.0, 1.0, 1.0))  # a station without any pH value
     df = spark.createDataFrame(rows, READING).repartition(5)
+    want = _brute_fill(rows, 2)
     got = {(r.station_id, r.ts): r.ph for r in tsops.fill_gaps(df, cols=("ph",), chunk_seconds=3600, flag=None).collect()}
-    assert got == _brute_fill(rows, 2)
+    assert got == want
+    # A tiny row budget splits every busy chunk into finer pieces; the answer must not change.
+    split = {(r.station_id, r.ts): r.ph for r in tsops.fill_gaps(df, cols=("ph",), chunk_seconds=10800, flag=None, max_chunk_rows=2).collect()}
+    assert split == want
 
 
 def test_trailing_history_matches_brute_force(spark):
@@ -156,6 +160,8 @@ def test_trailing_history_matches_brute_force(spark):
     schema = "station_id long, entry_id long, ts timestamp, ph double, turbidity double, tds double, do_mg_l double, temperature double, do_imputed int"
     df = spark.createDataFrame(rows, schema).repartition(4)
     got = {(r.station_id, r.entry_id): [h.ph for h in r.history] for r in tsops.trailing_history(df, chunk_seconds=3600).collect()}
+    split = {(r.station_id, r.entry_id): [h.ph for h in r.history] for r in tsops.trailing_history(df, chunk_seconds=10800, max_chunk_rows=2).collect()}
+    assert split == got
     for st in (1, 2):
         rs = sorted([r for r in rows if r[0] == st], key=lambda r: (r[2], r[1]))
         for i, r in enumerate(rs):
@@ -293,3 +299,15 @@ def test_canonicalize_first_alias_wins_and_optional_do(spark):
     assert [r.ph for r in clipped] == [5.5, None, 9.0]
     codes = encode_labels(spark.createDataFrame([("safe",), ("pipe_corrosion",), ("other",)], "t string"), "t", ["chemical_detergent", "microbial_sewage", "natural_sediment", "pipe_corrosion", "safe"]).collect()
     assert [r.t_code for r in codes] == [4, 3, None]
+
+
+def test_series_is_the_same_when_hot_stations_are_split(spark, small_dir):
+    from limnos.plans import history
+
+    readings = history.logger_readings(spark, small_dir).withColumn("turbidity", F.coalesce("turbidity", F.lit(0.5)))
+
+    def series(max_rows):
+        filled = tsops.fill_gaps(readings, keep_chunk=True, max_chunk_rows=max_rows).dropna(subset=["ph", "turbidity", "tds", "do_mg_l", "temperature"])
+        return sorted(tsops.resample(filled, chunk_col="_chunk").collect(), key=lambda r: (r.station_id, r.bucket_start))
+
+    assert series(2) == series(tsops.MAX_CHUNK_ROWS)
