@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm import bpe, exact_dedup, quality, url_filter
+from limnos.llm import bpe, decontaminate, exact_dedup, licenses, line_dedup, near_dedup, quality, url_filter
 
 URL_RULES = [
     ("allow", "com/"),
@@ -39,6 +39,26 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.group_exact_copies(_table(spark, sf_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of several lines that occurred before."""
+    return line_dedup.drop_repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share 85 % of their three-word shingles and mark the one of each group that stays."""
+    return near_dedup.group_near_copies(_table(spark, sf_dir, "documents"), words=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the benchmark items that documents contain, also with other numbers or names."""
+    return decontaminate.find_benchmark_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the licence notices in the documents."""
+    return licenses.scan_licenses(_table(spark, sf_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str, definition_path: str | None = None) -> DataFrame:
     """Encode and decode every document; count and digest its token ids and the text they give back."""
     definition = bpe.read_definition(definition_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
