@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm import bpe, decontaminate, exact_dedup, licenses, line_dedup, near_dedup, quality, url_filter
+from limnos.llm import bpe, decontaminate, exact_dedup, katz, licenses, line_dedup, near_dedup, quality, url_filter
 
 URL_RULES = [
     ("allow", "com/"),
@@ -44,6 +44,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_passages(_table(spark, sf_dir, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a word model of the others; a seventh of the documents is held out."""
+    return katz.score_texts(_table(spark, sf_dir, "documents"), held_out=id_checksum("id") % 7 == 2)
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents that share 85 % of their three-word shingles and mark the one of each group that stays."""
     return near_dedup.group_near_copies(_table(spark, sf_dir, "documents"), words=3, percent=85)
