@@ -57,19 +57,25 @@ class Codec:
         to_byte = _printable_bytes()
         ids = data["model"]["vocab"]
         self.spelling = {i: bytes(to_byte[c] for c in token) for token, i in ids.items()}
-        self.merge_rank: dict[tuple[int, int], int] = {}
+        # Pairs of tokens are looked up by one number, which is much faster than by a tuple.
+        self.width = width = max(self.spelling) + 1
+        self.merge_rank: dict[int, int] = {}
         # Per token: the rank of the merge that makes it, and its two parts.
-        self.made_by = dict.fromkeys(self.spelling, -1)
-        self.parts: dict[int, tuple[int, int]] = {}
+        self.made_by = [-1] * width
+        self.left_part, self.right_part = [0] * width, [0] * width
         for rank, merge in enumerate(data["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair, made = (ids[left], ids[right]), ids[left + right]
-            self.merge_rank[pair] = rank
+            made = ids[left + right]
+            self.merge_rank[ids[left] * width + ids[right]] = rank
             self.made_by[made] = rank
-            self.parts[made] = pair
+            self.left_part[made], self.right_part[made] = ids[left], ids[right]
         self.automaton = ahocorasick.Automaton()
-        for token, spelling in self.spelling.items():
-            self.automaton.add_word(spelling.decode("latin-1"), token)
+        self.ids = {spelling.decode("latin-1"): token for token, spelling in self.spelling.items()}
+        # The length of the longest token that starts with two given bytes.
+        self.reach: dict[str, int] = {}
+        for spelling, token in self.ids.items():
+            self.automaton.add_word(spelling, token)
+            self.reach[spelling[:2]] = max(len(spelling), self.reach.get(spelling[:2], 1))
         self.automaton.make_automaton()
         # The longest token that a token starts with, or -1.
         known = {spelling: token for token, spelling in self.spelling.items()}
@@ -77,7 +83,7 @@ class Codec:
         self.spelling |= {i: content.encode() for content, i in self.added.items()}
         self.split_added = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
         self.words = regex.compile(WORDS)
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.known: dict[str, array] = {}
         size = max(self.spelling) + 1
         self.sizes = [len(self.spelling.get(i, b"")) for i in range(size)]
@@ -95,30 +101,27 @@ class Codec:
         Undoes the merges next to the border, latest first. A merge across the
         border that ranks before the one undone would have come first.
         """
-        known = self.neighbours.get((left, right))
+        known = self.neighbours.get(left * self.width + right)
         if known is not None:
             return known
-        a, b, before = left, right, len(self.merge_rank) + 1
-        fits = True
-        while fits:
-            fits = self.merge_rank.get((a, b), before) >= before
-            rank_a, rank_b = self.made_by[a], self.made_by[b]
+        a, b, width, made_by = left, right, self.width, self.made_by
+        before = len(self.merge_rank) + 1
+        while fits := self.merge_rank.get(a * width + b, before) >= before:
+            rank_a, rank_b = made_by[a], made_by[b]
             if rank_a < 0 and rank_b < 0:
                 break
             if rank_a > rank_b:
-                before, a = rank_a, self.parts[a][1]
+                before, a = rank_a, self.right_part[a]
             else:  # of equal merges the left one comes first, so the border's does too
-                before, b = rank_b + 1, self.parts[b][0]
-        self.neighbours[left, right] = fits
+                before, b = rank_b + 1, self.left_part[b]
+        self.neighbours[left * width + right] = fits
         return fits
 
     def encode_word(self, word: str) -> array:
         raw = word.encode("utf-8", "replace").decode("latin-1")
         longest = [token for _, token in self.automaton.iter_long(raw)]
-        fits = self.neighbours.get
-        for pair in zip(longest, longest[1:]):
-            if not (self.may_meet(*pair) if (known := fits(pair)) is None else known):
-                return self.step_back(raw, longest)
+        if not all(map(self.may_meet, longest, longest[1:])):
+            return self.step_back(raw, longest)
         return array("i", longest)
 
     def step_back(self, raw: str, greedy: list[int]) -> array:
@@ -136,8 +139,8 @@ class Codec:
                 place = end
                 if place < size:
                     token = starting.get(place, -1)
-                    if token < 0:  # every byte is a token, so the next match starts here
-                        token = starting[place] = next(self.automaton.iter_long(raw, place))[1]
+                    if token < 0:
+                        token = starting[place] = self.longest_at(raw, place)
             elif shorter[token] >= 0:
                 token = shorter[token]
             else:
@@ -146,10 +149,20 @@ class Codec:
                 place -= sizes[token]
         return taken
 
+    def longest_at(self, raw: str, place: int) -> int:
+        """The longest token that starts at a place inside a word; every byte is one."""
+        length = min(len(raw) - place, self.reach.get(raw[place : place + 2], 1))
+        while (token := self.ids.get(raw[place : place + length])) is None:
+            length -= 1
+        return token
+
     def encode_run(self, run: str) -> array:
         """Encode white space, or other characters with at most one space before them."""
         ids = self.known.get(run)
         if ids is None:
+            letters = run[1:] if run[0] == " " else run
+            if letters.isalpha():
+                return self.remember(run, self.encode_word(run))
             ids = array("i")
             for word in self.words.findall(run):
                 own = self.known.get(word)
@@ -223,4 +236,5 @@ def decode_ids(ids: Column, definition: str) -> Column:
             pa.string(),
         )
 
-    return decoded(ids)
+    # Without an expression in between, Spark would encode again within the call that decodes.
+    return decoded(F.coalesce(ids, F.array().cast("array<int>")))

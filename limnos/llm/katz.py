@@ -85,33 +85,36 @@ class Block:
         self.pair_keys = (self.words[self.history] * _MIX ^ self.words[self.word]) * _MIX
         self.pair_keys ^= self.pair_keys >> np.uint64(31)
 
-    def answer(self, name: str, keys: np.ndarray, kind: str, partitions: int) -> np.ndarray:
+    def answer(self, name: str, keys: np.ndarray, kind: str) -> np.ndarray:
         """What the partitions answered to `_requests` with the same keys, in their order."""
         got = [_unpack(a["answer"], kind) for a in sorted(self.row[name], key=lambda a: a["part"])]
         out = np.empty(len(keys), kind)
-        out[np.argsort(keys % np.uint64(partitions), kind="stable")] = np.concatenate(got)
+        out[np.argsort(keys)] = np.concatenate(got)
         return out
 
 
 def _requests(block: int, keys: np.ndarray, values: np.ndarray, partitions: int) -> pa.RecordBatch:
-    part = keys % np.uint64(partitions)
-    order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(partitions + 1, dtype=np.uint64))
+    """Cut sorted keys into the partitions' ranges; their differences take less room than the keys."""
+    order = np.argsort(keys)
+    sorted_keys = keys[order]
+    starts = np.arange(partitions + 1, dtype=object) * 2**64 // partitions
+    ends = [*np.searchsorted(sorted_keys, starts[:-1].astype(np.uint64)), len(keys)]
     used = [p for p in range(partitions) if ends[p] < ends[p + 1]]
-    cut = [order[ends[p] : ends[p + 1]] for p in used]
+    cut = [slice(ends[p], ends[p + 1]) for p in used]
+    values = values[order]
     return pa.RecordBatch.from_arrays(
         [
             pa.array([block] * len(used), pa.int64()),
             pa.array(used, pa.int32()),
-            pa.array([keys[o].tobytes() for o in cut], pa.binary()),
-            pa.array([_pack(values[o]) for o in cut], pa.binary()),
+            pa.array([_pack(np.diff(sorted_keys[c], prepend=np.uint64(0))) for c in cut], pa.binary()),
+            pa.array([_pack(values[c]) for c in cut], pa.binary()),
         ],
         ["block", "part", "keys", "values"],
     )
 
 
 def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> tuple[DataFrame, DataFrame]:
-    """Let every block ask, add up per key, and give each block its answers in a column ``name``.
+    """Let every block ask, add up per key, and return each block's answers in a column ``name``.
 
     ``ask`` turns a `Block` into requests. ``reply`` takes the values of all requests of a partition,
     the number of each one's key and the number of keys; it returns an answer per request and a row
@@ -124,7 +127,7 @@ def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> t
                 yield ask(Block(row))
 
     def replied(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        keys = [np.cumsum(_unpack(k, "u8"), dtype=np.uint64) for k in table["keys"].to_pylist()]
         key = np.unique(np.concatenate(keys), return_inverse=True)[1]
         answers, totals = reply(table["values"].to_pylist(), key, int(key.max()) + 1)
         cuts = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
@@ -143,7 +146,7 @@ def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> t
     )
     sums = replies.select(F.posexplode("totals").alias("place", "total")).groupBy("place").agg(F.sum("total").alias("total"))
     own = replies.groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias(name))
-    return blocks.join(own, "block"), sums
+    return own, sums
 
 
 def _count(values: list[bytes], key: np.ndarray, keys: int) -> tuple[np.ndarray, list[int]]:
@@ -215,10 +218,10 @@ def _ask_pairs(block: Block, partitions: int) -> pa.RecordBatch:
 def _counted(block: Block, model: Model, texts: int) -> None:
     """Fill in the training counts of the block's words, histories and pairs."""
     block.pairs()
-    block.count = np.abs(block.answer("word_counts", block.words, "i4", model.partitions))
+    block.count = np.abs(block.answer("word_counts", block.words, "i4"))
     block.history_count = block.count.copy()
     block.history_count[_START] = texts
-    signed = block.answer("pair_counts", block.pair_keys, "i4", model.partitions)
+    signed = block.answer("pair_counts", block.pair_keys, "i4")
     block.first, block.pair_count = signed < 0, np.abs(signed)
     block.after = model.after(block.pair_count, block.history_count[block.history])
 
@@ -233,7 +236,7 @@ def _ask_histories(block: Block, model: Model, texts: int) -> pa.RecordBatch:
 
 def _score(block: Block, model: Model, texts: int) -> list:
     _counted(block, model, texts)
-    sums = block.answer("followers", block.words, "f4,f4", model.partitions)
+    sums = block.answer("followers", block.words, "f4,f4")
     seen_after, seen_alone = sums["f0"].astype(float), sums["f1"].astype(float)
     # Something is always left for words that never followed.
     left = np.where(seen_after > 0, np.maximum(1 - seen_after, 1 / (block.history_count + 1)), 1)
@@ -283,11 +286,12 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     def totals(sums: DataFrame) -> list[int]:
         return [row.total for row in sums.orderBy("place").collect()] or [0] * (DISCOUNTED + 3)
 
-    blocks, sums = _exchange(blocks, partial(_ask_words, partitions=partitions), _count, "word_counts")
+    words, sums = _exchange(blocks, partial(_ask_words, partitions=partitions), _count, "word_counts")
     model.set_words(*totals(sums))
-    blocks, sums = _exchange(blocks, partial(_ask_pairs, partitions=partitions), _count, "pair_counts")
+    pairs, sums = _exchange(blocks, partial(_ask_pairs, partitions=partitions), _count, "pair_counts")
     model.pair_factors = good_turing(totals(sums)[2:])
-    blocks, _ = _exchange(blocks, partial(_ask_histories, model=model, texts=texts), _weigh, "followers")
+    counted = blocks.join(words, "block").join(pairs, "block")
+    followers, _ = _exchange(counted, partial(_ask_histories, model=model, texts=texts), _weigh, "followers")
 
     def scored(batches):
         for batch in batches:
@@ -308,4 +312,4 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                 )
 
     columns = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.mapInArrow(scored, f"id {kind}, {columns}").withColumnRenamed("id", doc_id)
+    return counted.join(followers, "block").mapInArrow(scored, f"id {kind}, {columns}").withColumnRenamed("id", doc_id)
