@@ -34,13 +34,10 @@ def parse_decimal(text) -> Column:
 def parse_utc_instant(text) -> Column:
     """ISO-8601 text with an optional trailing 'Z', read as UTC; NULL if unreadable.
 
-    The text is parsed as a wall-clock time in the session zone and shifted
-    so that the result is that wall-clock time in UTC, whatever the session
-    zone is.
+    The zone is parsed with the text, so the session's zone doesn't matter.
     """
-    t = F.regexp_replace(F.trim(_col(text)), "[Zz]$", "")
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in ISO_FORMATS])
-    return F.to_utc_timestamp(parsed, F.current_timezone())
+    t = F.concat(F.regexp_replace(F.trim(_col(text)), "[Zz]$", ""), F.lit("Z"))
+    return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt + "XXX")) for fmt in ISO_FORMATS])
 
 
 def bucket_start(ts, seconds: int) -> Column:

@@ -83,13 +83,19 @@ def quality_split(spark, data_dir: str, seed: int = 42):
     return cut_lineage(with_wqi(train)), cut_lineage(with_wqi(test))
 
 
-def train_quality(spark, data_dir: str, seed: int = 42):
-    """Fit and evaluate the pollution-level forest. Returns (model, metrics, tables)."""
+def train_quality(spark, data_dir: str, seed: int = 42, fitted=None, evaluate: bool = True):
+    """Fit and evaluate the pollution-level forest. Returns (model, metrics, tables).
+
+    A model that is already ``fitted`` is only evaluated; without ``evaluate`` there are no metrics.
+    """
     train, test = quality_split(spark, data_dir, seed)
     keyed_train = cut_lineage(common.keyed(train))
 
     def fit_all():
-        return fit_quality(train, seed)
+        return fitted or fit_quality(train, seed)
+
+    if not evaluate:
+        return fit_all(), None, {}
 
     def cv():
         return common.cross_validate(
@@ -146,7 +152,8 @@ def type_code(col: str = "contamination_type"):
     return (F.array_position(arr, F.col(col)) - 1).cast("int")
 
 
-def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob_trees: int | None = None):
+def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob_trees: int | None = None, fitted=None, evaluate: bool = True):
+    """Fit and evaluate the contamination forest; ``fitted`` and ``evaluate`` as in `train_quality`."""
     rows = sets.contamination_training_set(spark, data_dir, n).withColumn("type_code", type_code())
     split = cut_lineage(sampling.stratified_split(rows, "ts", "type_code", 0.2, seed))
     train = split.where(F.col("split") == "train")
@@ -154,7 +161,10 @@ def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob
     trees = 100
 
     def fit_all():
-        return contamination_pipeline(train, seed).fit(train)
+        return fitted or contamination_pipeline(train, seed).fit(train)
+
+    if not evaluate:
+        return fit_all(), None, {}
 
     def cv():
         return common.cross_validate(
@@ -233,11 +243,15 @@ def disease_split(spark, data_dir: str, seed: int = 42):
     return cut_lineage(common.keyed(train)), cut_lineage(test), med
 
 
-def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None = None):
+def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None = None, fitted=None, evaluate: bool = True):
+    """Fit and evaluate the outbreak-risk forest; ``fitted`` and ``evaluate`` as in `train_quality`."""
     train, test, med = disease_split(spark, data_dir, seed)
 
     def fit_all():
-        return fit_disease(train, seed)
+        return fitted or fit_disease(train, seed)
+
+    if not evaluate:
+        return fit_all(), None, {"medians": med}
 
     def cv():
         return common.cross_validate(
@@ -273,7 +287,6 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
     ]
     tables = evaluation_tables(pred, "disease_label", list(DISEASE_NAMES))
     tables["importances"] = _importance_table(spark, model.stages[-1], DISEASE_COLS)
-    tables["medians"] = med
     return model, common.metric_rows(spark, metrics), tables
 
 

@@ -236,3 +236,36 @@ def importances(model, names: list[str]) -> list[tuple[str, float]]:
     """Impurity importances, descending."""
     imp = model.featureImportances.toArray().tolist()
     return sorted(zip(names, imp), key=lambda t: -t[1])
+
+
+def save_pipeline(model, path: str) -> None:
+    model.write().overwrite().save(f"{path}/model")
+
+
+def load_pipeline(path: str) -> PipelineModel:
+    return PipelineModel.load(f"{path}/model")
+
+
+def load_or_fit(spark, path: str, fit_fn, save_fn, load_fn):
+    """Load the model saved in ``path``; fit and save it first when absent.
+
+    ``fit_fn`` returns the model and tables that scoring needs. The marker is
+    written last, so a stopped run never leaves half a model.
+    """
+    if not path_exists(spark, f"{path}/fitted/_SUCCESS"):
+        model, tables = fit_fn()
+        save_fn(model, path)
+        for name, table in tables.items():
+            table.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/fitted")
+    return load_fn(path)
+
+
+def load_or_evaluate(spark, path: str, evaluate_fn) -> DataFrame:
+    """Load the metrics saved in ``path``; compute and save them and their tables first when absent."""
+    if not path_exists(spark, f"{path}/metrics/_SUCCESS"):
+        metrics, tables = evaluate_fn()
+        for name, table in tables.items():
+            table.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
+        metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
+    return spark.read.parquet(f"{path}/metrics")

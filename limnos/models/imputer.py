@@ -54,10 +54,18 @@ def regression_scores(pred: DataFrame) -> dict[str, float]:
     return {"mae": float(row["mae"]), "r2": float(r2)}
 
 
-def train_and_evaluate(rows: DataFrame, params: dict | None = None, seed: int = 42, folds: int = 5):
+def train_and_evaluate(
+    rows: DataFrame,
+    params: dict | None = None,
+    seed: int = 42,
+    folds: int = 5,
+    fitted: PipelineModel | None = None,
+    evaluate: bool = True,
+):
     """Hold out a seeded 20 %, fit, score, and cross-validate R squared on the training part.
 
-    Returns (model fitted on the training part, metric rows).
+    Returns (model fitted on the training part, metric rows). A model that is
+    already ``fitted`` is only evaluated; without ``evaluate`` there are no metrics.
     """
     spark = rows.sparkSession
     data = common.keyed(rows.select(*REGRESSORS, TARGET, *[c for c in rows.columns if c not in (*REGRESSORS, TARGET)]))
@@ -66,7 +74,10 @@ def train_and_evaluate(rows: DataFrame, params: dict | None = None, seed: int =
     test = split.where(F.col("split") == "test").drop("split")
 
     def fit_train():
-        return fit(train, params, seed)
+        return fitted or fit(train, params, seed)
+
+    if not evaluate:
+        return fit_train(), None
 
     def cv():
         return common.cross_validate(
@@ -103,11 +114,22 @@ def impute(df: DataFrame, model: PipelineModel, overwrite: bool = False) -> Data
     return out.drop(PREDICTION)
 
 
-def load_or_train(spark: SparkSession, data_dir: str, rows_fn, params: dict | None = None) -> tuple[PipelineModel, DataFrame]:
-    """The imputer saved for ``data_dir`` (with its metrics), training and saving it first if absent."""
-    path = common.model_dir(spark, data_dir, "do_imputer")
-    if not common.path_exists(spark, f"{path}/metrics/_SUCCESS"):
-        model, metrics = train_and_evaluate(rows_fn(), params)
-        model.write().overwrite().save(f"{path}/model")
-        metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
-    return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/metrics")
+def load_or_fit(spark: SparkSession, data_dir: str, rows_fn, params: dict | None = None) -> PipelineModel:
+    """The imputer saved for ``data_dir``, fitted and saved first if absent."""
+    return common.load_or_fit(
+        spark,
+        common.model_dir(spark, data_dir, "do_imputer"),
+        lambda: (train_and_evaluate(rows_fn(), params, evaluate=False)[0], {}),
+        common.save_pipeline,
+        common.load_pipeline,
+    )
+
+
+def load_or_evaluate(spark: SparkSession, data_dir: str, rows_fn, params: dict | None = None) -> DataFrame:
+    """The saved imputer's metrics, computed and saved first if absent."""
+    model = load_or_fit(spark, data_dir, rows_fn, params)
+    return common.load_or_evaluate(
+        spark,
+        common.model_dir(spark, data_dir, "do_imputer"),
+        lambda: (train_and_evaluate(rows_fn(), params, fitted=model)[1], {}),
+    )

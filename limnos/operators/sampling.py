@@ -72,8 +72,9 @@ def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.2
     all_rows = Window.partitionBy()
     q = sizes.withColumn("_n", F.sum("n_c").over(all_rows))
     q = q.withColumn("_t", F.ceil(F.lit(float(test_size)) * F.col("_n")))
-    exact = F.col("_t") * F.col("n_c") / F.col("_n")
-    q = q.withColumn("_base", F.floor(exact)).withColumn("_rem", exact - F.floor(exact))
+    # Whole numbers, so that equal remainders are equal.
+    q = q.withColumn("_rem", (F.col("_t") * F.col("n_c")) % F.col("_n"))
+    q = q.withColumn("_base", F.floor((F.col("_t") * F.col("n_c") - F.col("_rem")) / F.col("_n")))
     by_rem = Window.orderBy(F.col("_rem").desc(), F.col(label))
     q = q.withColumn("_extra_rank", F.row_number().over(by_rem)).withColumn("_short", F.col("_t") - F.sum("_base").over(all_rows))
     q = q.select(label, (F.col("_base") + F.when(F.col("_extra_rank") <= F.col("_short"), 1).otherwise(0)).alias("_quota"))

@@ -147,8 +147,12 @@ EXACT_MEAN_TYPE = "decimal(24,12)"
 
 
 def exact_mean(c: str):
-    """Mean of a double column from an exact decimal sum; order-independent."""
-    return F.avg(F.col(c).cast(EXACT_MEAN_TYPE)).cast("double")
+    """Mean of a double column from an exact decimal sum; order-independent.
+
+    A group with a value too large for the decimals has its plain mean.
+    """
+    exact = F.avg(F.col(c).try_cast(EXACT_MEAN_TYPE)).cast("double")
+    return F.when(F.max(F.abs(F.col(c))) < 1e12, exact).otherwise(F.avg(c))
 
 
 def resample(

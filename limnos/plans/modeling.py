@@ -29,42 +29,39 @@ from limnos.session import cut_lineage, join_dimension
 # ----------------------------------------------------------------- storage
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str, train_fn, save_fn, load_fn):
-    """Load a saved model and its metrics, training and saving them first when absent."""
-    path = common.model_dir(spark, data_dir, name)
-    if not common.path_exists(spark, f"{path}/metrics/_SUCCESS"):
-        model, metrics, tables = train_fn()
-        save_fn(model, path)
-        for tname, t in tables.items():
-            t.coalesce(1).write.mode("overwrite").parquet(f"{path}/{tname}")
-        metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
-    return load_fn(path), spark.read.parquet(f"{path}/metrics")
+def _fitted(spark: SparkSession, data_dir: str, name: str, train_fn):
+    """The saved model ``name``, fitted and saved first when absent; never evaluated here."""
 
+    def fit():
+        model, _, tables = train_fn(spark, data_dir, evaluate=False)
+        return model, tables
 
-def _save_pipeline(model, path: str) -> None:
-    model.write().overwrite().save(f"{path}/model")
+    path = common.model_dir(spark, data_dir, name)
+    return common.load_or_fit(spark, path, fit, common.save_pipeline, common.load_pipeline)
 
 
-def _load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")
+def _metrics(spark: SparkSession, data_dir: str, name: str, train_fn) -> DataFrame:
+    """The saved metrics of model ``name``, which is saved before it is evaluated."""
+    model = _fitted(spark, data_dir, name, train_fn)
+    path = common.model_dir(spark, data_dir, name)
+    return common.load_or_evaluate(spark, path, lambda: train_fn(spark, data_dir, fitted=model)[1:])
 
 
 # -------------------------------------------------------------- DO imputer
 
 
 def do_imputer(spark: SparkSession, data_dir: str):
-    return imputer.load_or_train(spark, data_dir, lambda: sets.do_training_set(spark, data_dir))
+    return imputer.load_or_fit(spark, data_dir, lambda: sets.do_training_set(spark, data_dir))
 
 
 def do_imputer_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the DO imputer; its held-out and cross-validated scores."""
-    _, metrics = do_imputer(spark, data_dir)
-    return metrics
+    return imputer.load_or_evaluate(spark, data_dir, lambda: sets.do_training_set(spark, data_dir))
 
 
 def do_gap_imputation(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
     """Logger lines with missing DO predicted by the imputer and flagged."""
-    model, _ = do_imputer(spark, data_dir)
+    model = do_imputer(spark, data_dir)
     lines = history.logger_lines(spark, data_dir)
     return imputer.impute(lines, model, overwrite).select(*lines.columns)
 
@@ -73,12 +70,12 @@ def do_gap_imputation(spark: SparkSession, data_dir: str, overwrite: bool = Fals
 
 
 def quality_model(spark: SparkSession, data_dir: str):
-    return _stored(spark, data_dir, "quality", lambda: clf.train_quality(spark, data_dir), _save_pipeline, _load_pipeline)
+    return _fitted(spark, data_dir, "quality", clf.train_quality)
 
 
 def quality_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the pollution-level classifier; its evaluation metrics."""
-    return quality_model(spark, data_dir)[1]
+    return _metrics(spark, data_dir, "quality", clf.train_quality)
 
 
 def classify_quality(df: DataFrame, model: PipelineModel) -> DataFrame:
@@ -98,7 +95,7 @@ def classify_quality(df: DataFrame, model: PipelineModel) -> DataFrame:
 
 def quality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every three-hour period classified by the pollution-level model."""
-    model, _ = quality_model(spark, data_dir)
+    model = quality_model(spark, data_dir)
     s = history.series(spark, data_dir)
     out = classify_quality(s, model)
     return out.select(
@@ -109,8 +106,8 @@ def quality_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-hourly series with model-imputed DO (imputed before gaps are filled) and model labels."""
-    do_model, _ = do_imputer(spark, data_dir)
-    q_model, _ = quality_model(spark, data_dir)
+    do_model = do_imputer(spark, data_dir)
+    q_model = quality_model(spark, data_dir)
     readings = history.logger_readings(spark, data_dir)
     imputed = imputer.impute(readings, do_model).select(*readings.columns)
     s = history.prepare_series(imputed, sizing=history.raw_sizing(spark, data_dir))
@@ -121,12 +118,12 @@ def series_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_model(spark: SparkSession, data_dir: str):
-    return _stored(spark, data_dir, "contamination", lambda: clf.train_contamination(spark, data_dir), _save_pipeline, _load_pipeline)
+    return _fitted(spark, data_dir, "contamination", clf.train_contamination)
 
 
 def contamination_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the contamination-source classifier; its evaluation metrics."""
-    return contamination_model(spark, data_dir)[1]
+    return _metrics(spark, data_dir, "contamination", clf.train_contamination)
 
 
 def classify_contamination(df: DataFrame, model: PipelineModel) -> DataFrame:
@@ -148,14 +145,14 @@ def classify_contamination(df: DataFrame, model: PipelineModel) -> DataFrame:
 
 def imputed_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings with DO filled once by the imputer."""
-    do_model, _ = do_imputer(spark, data_dir)
+    do_model = do_imputer(spark, data_dir)
     r = feeds.live_readings(spark, data_dir)
     return imputer.impute(r, do_model).select(*r.columns)
 
 
 def contamination_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely contamination source of every live reading."""
-    model, _ = contamination_model(spark, data_dir)
+    model = contamination_model(spark, data_dir)
     scored = classify_contamination(imputed_live_readings(spark, data_dir), model)
     return scored.select(
         "station_id", "entry_id", "contamination_type", "confidence", "probabilities", "severity", "description", "do_imputed"
@@ -165,17 +162,13 @@ def contamination_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- disease
 
 
-def _save_disease(model, path):
-    _save_pipeline(model, path)
-
-
 def disease_model(spark: SparkSession, data_dir: str):
-    return _stored(spark, data_dir, "disease", lambda: clf.train_disease(spark, data_dir), _save_disease, _load_pipeline)
+    return _fitted(spark, data_dir, "disease", clf.train_disease)
 
 
 def disease_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the outbreak-risk forest; its evaluation metrics."""
-    return disease_model(spark, data_dir)[1]
+    return _metrics(spark, data_dir, "disease", clf.train_disease)
 
 
 def disease_medians_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +217,7 @@ def predict_disease(df: DataFrame, model: PipelineModel, medians: DataFrame) ->
 
 
 def disease_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = disease_model(spark, data_dir)
+    model = disease_model(spark, data_dir)
     return predict_disease(imputed_live_readings(spark, data_dir), model, disease_medians_stored(spark, data_dir))
 
 
@@ -268,9 +261,14 @@ def _load_ensemble(path):
 
 def disease_ensemble_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the forest + boosted ensemble; its metrics against both members."""
-    return _stored(
-        spark, data_dir, "disease_ensemble", lambda: clf.train_disease_ensemble(spark, data_dir), _save_ensemble, _load_ensemble
-    )[1]
+    path = common.model_dir(spark, data_dir, "disease_ensemble")
+
+    def train():
+        models, metrics, tables = clf.train_disease_ensemble(spark, data_dir)
+        _save_ensemble(models, path)
+        return metrics, tables
+
+    return common.load_or_evaluate(spark, path, train)
 
 
 def disease_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,10 +399,10 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
 
 def batch_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live reading assessed by all models, with its forecast report."""
-    do_model, _ = do_imputer(spark, data_dir)
-    quality, _ = quality_model(spark, data_dir)
-    contamination, _ = contamination_model(spark, data_dir)
-    disease, _ = disease_model(spark, data_dir)
+    do_model = do_imputer(spark, data_dir)
+    quality = quality_model(spark, data_dir)
+    contamination = contamination_model(spark, data_dir)
+    disease = disease_model(spark, data_dir)
     fmodel, _ = forecaster(spark, data_dir)
     readings = feeds.live_readings(spark, data_dir)
     a = assess(readings, do_model, quality, contamination, disease, disease_medians_stored(spark, data_dir), fmodel)

@@ -3,7 +3,8 @@
 Lines are merged in batches of their ``loaded_at`` time (one day by default).
 The target is a Parquet table partitioned by the reading's date, so a batch
 rewrites only the dates its lines touch (dynamic partition overwrite), and a
-log of merged batch ids lets a stopped job resume where it left off.
+log of merged batches with their line counts lets a stopped job resume where it
+left off. A batch that has got more lines since is merged again.
 
 Per (station_id, ts) the stored row is the winner of
 :func:`limnos.operators.logger.latest_per_key`; merging is therefore
@@ -32,13 +33,12 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")))
 
 
-def merged_batches(spark: SparkSession, target: str) -> set[int]:
-    """Batch ids already merged into ``target``, read from its log."""
-    try:
-        rows = spark.read.schema("batch_id long").parquet(f"{target}/{LOG_FOLDER}").collect()
-    except Exception:  # no log yet: nothing merged
-        return set()
-    return {r.batch_id for r in rows}
+def merged_batches(spark: SparkSession, target: str) -> dict[int, int]:
+    """Batch ids already merged into ``target``, with the lines each had then, read from its log."""
+    if not _exists(spark, f"{target}/{LOG_FOLDER}"):
+        return {}
+    log = spark.read.schema("batch_id long, lines long").parquet(f"{target}/{LOG_FOLDER}")
+    return {r.batch_id: r.lines for r in log.groupBy("batch_id").agg(F.max("lines").alias("lines")).collect()}
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -55,8 +55,8 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", target).parquet(f"{target}/{PARTITION_COLUMN}=*")
 
 
-def merge_batch(spark: SparkSession, lines: DataFrame, target: str, batch_ids: list[int]) -> None:
-    """Merge the given lines (one or more batches) into ``target`` and log the batch ids."""
+def merge_batch(spark: SparkSession, lines: DataFrame, target: str, batches: dict[int, int]) -> None:
+    """Merge the given lines (one or more batches) into ``target`` and log each batch id with its line count."""
     lines = _with_partition(lines.select(*LOGGER_COLUMNS))
     dates = [r[0] for r in lines.select(PARTITION_COLUMN).distinct().collect()]
     if dates:
@@ -65,7 +65,9 @@ def merge_batch(spark: SparkSession, lines: DataFrame, target: str, batch_ids: l
         if reads_target:
             existing = read_target(spark, target).where(F.col(PARTITION_COLUMN).isin(dates))
             merged = existing.unionByName(lines)
-        winners = _with_partition(latest_per_key(merged.drop(PARTITION_COLUMN))).repartition(PARTITION_COLUMN)
+        winners = _with_partition(latest_per_key(merged.drop(PARTITION_COLUMN)))
+        # Few files per date, and a date with many readings is spread over several tasks.
+        winners = winners.hint("rebalance", PARTITION_COLUMN)
         if reads_target:
             # Cut the read of the target out of the plan before overwriting its dates.
             winners = cut_lineage(winners)
@@ -75,7 +77,7 @@ def merge_batch(spark: SparkSession, lines: DataFrame, target: str, batch_ids: l
             .partitionBy(PARTITION_COLUMN)
             .parquet(target)
         )
-    log = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id long")
+    log = spark.createDataFrame(list(batches.items()), "batch_id long, lines long")
     log.coalesce(1).write.mode("append").parquet(f"{target}/{LOG_FOLDER}")
 
 
@@ -95,19 +97,24 @@ def upsert_logger(
     the target table.
     """
     lines = lines.withColumn("_batch", _batch_id("loaded_at", batch_seconds))
-    all_batches = sorted(r[0] for r in lines.select("_batch").distinct().collect())
+    counts = {r["_batch"]: r["count"] for r in lines.groupBy("_batch").count().collect()}
     done = merged_batches(spark, target)
-    pending = [b for b in all_batches if b not in done]
+    pending = sorted(b for b, count in counts.items() if count != done.get(b))
     size = batches_per_commit or max(len(pending), 1)
     commits = [pending[i : i + size] for i in range(0, len(pending), size)]
     if max_commits is not None:
         commits = commits[:max_commits]
     for group in commits:
         batch = lines.where(F.col("_batch").between(group[0], group[-1])).where(F.col("_batch").isin(group))
-        merge_batch(spark, batch.drop("_batch"), target, group)
+        merge_batch(spark, batch.drop("_batch"), target, {b: counts[b] for b in group})
     return read_target(spark, target).select(*LOGGER_COLUMNS) if _has_data(spark, target) else _empty(spark)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _has_data(spark: SparkSession, target: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(target)

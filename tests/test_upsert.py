@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 import datetime as dt
 
 from compare import row_set
@@ -41,7 +42,7 @@ def test_batches_stop_resume_and_replay(spark, scratch):
     assert row_set(got) == want
     # Replaying an already merged batch changes nothing.
     first_day = lines.where("loaded_at < timestamp'2024-05-02 00:00:00'")
-    upsert.merge_batch(spark, first_day.select(*LOGGER_COLUMNS), target, [0])
+    upsert.merge_batch(spark, first_day.select(*LOGGER_COLUMNS), target, {0: first_day.count()})
     assert row_set(upsert.read_target(spark, target).select(*LOGGER_COLUMNS).collect()) == want
 
 
@@ -51,3 +52,14 @@ def test_one_merge_equals_daily_merges(spark, scratch):
     assert row_set(whole) == row_set(latest_per_key(lines).collect())
     winner = [r for r in whole if r.ts == T0 + dt.timedelta(days=1, hours=2)][0]
     assert winner.ph == 7.3
+
+
+def test_lines_that_land_later_on_a_merged_day_are_merged_too(spark, scratch):
+    schema = "station_id long, ts timestamp, ph double, turbidity double, tds double, do_mg_l double, temperature double, do_imputed int, loaded_at timestamp"
+
+    def line(hour):
+        return (1, datetime(2024, 1, 1, hour), 7.0, 1.0, 100.0, 8.0, 15.0, 0, datetime(2024, 1, 2, hour))
+
+    target = f"{scratch}/late"
+    assert upsert.upsert_logger(spark, spark.createDataFrame([line(1)], schema), target).count() == 1
+    assert upsert.upsert_logger(spark, spark.createDataFrame([line(1), line(2)], schema), target).count() == 2
