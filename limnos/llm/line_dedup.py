@@ -1,9 +1,9 @@
 """Removal of repeated passages of several lines, by content-defined line chunks.
 
-A text's lines are grouped into chunks that end where a hash over the last two
-lines' hashes meets a condition. Lines inserted or lost elsewhere don't shift
-these ends, so a passage is cut alike in every document that holds it. Chunks of
-two or more lines whose fingerprint occurs again are compared byte by byte with
+A hash rolls over each two neighbouring lines' hashes, and a chunk ends where it is
+lower than just before and after. So chunks have two lines at least and three on
+average, and lines inserted or lost elsewhere don't shift their ends: a passage
+is cut alike in every document that holds it. Chunks of two or more lines whose fingerprint occurs again are compared byte by byte with
 the first of them, and removed where they are equal to it.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def line_chunks(text: Column, mean_lines: int) -> Column:
+def line_chunks(text: Column) -> Column:
     """The chunks of a text as arrays of lines; in order they hold every line once."""
     lines = F.split(text, "\n")
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
@@ -23,8 +23,8 @@ def line_chunks(text: Column, mean_lines: int) -> Column:
         count = F.size(p["lines"])
 
         def ends_here(line: Column) -> Column:
-            rolled = F.xxhash64(F.get(p["hashes"], line - 2), F.get(p["hashes"], line - 1))
-            return (line == count) | (F.pmod(rolled, F.lit(mean_lines)) == 0)
+            rolled = [F.xxhash64(F.get(p["hashes"], i - 1), F.get(p["hashes"], i)) for i in (line - 2, line - 1, line)]
+            return (line == count) | ((line > 1) & (rolled[1] < rolled[0]) & (rolled[1] < rolled[2]))
 
         ends = F.filter(F.sequence(F.lit(1), count), ends_here)
         return F.transform(
@@ -37,9 +37,7 @@ def line_chunks(text: Column, mean_lines: int) -> Column:
     return F.flatten(F.transform(F.array(parts), cut))
 
 
-def drop_repeated_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mean_lines: int = 2
-) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove passages of several lines that occurred before, in any document.
 
     Of equal passages the one in the document with the smallest id stays, and
@@ -53,7 +51,7 @@ def drop_repeated_passages(
     their bytes.
     """
     cut = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).select(
-        "id", F.xxhash64("text").alias("version"), line_chunks(F.col("text"), mean_lines).alias("chunks")
+        "id", F.xxhash64("text").alias("version"), line_chunks(F.col("text")).alias("chunks")
     )
     passages = (
         cut.select("id", "version", F.posexplode("chunks").alias("place", "chunk"))
