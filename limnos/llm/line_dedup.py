@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnos.session import cut_lineage
+
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text as arrays of lines; in order they hold every line once."""
@@ -66,7 +68,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         .where("times > 1")
         .drop("times")
     )
-    found = passages.join(repeated, "print")
+    # Few passages are repeated: keep them, instead of cutting all texts again for each use.
+    found = cut_lineage(passages.join(repeated, "print"))
     originals = found.where(here == F.col("first")).groupBy("print").agg(F.first("chunk").alias("original"))
     removed = (
         found.where(here != F.col("first"))
