@@ -33,9 +33,10 @@ WORDS = (
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-# Runs and words whose ids a Python worker remembers, and the longest of them.
-REMEMBERED_RUNS = 400_000
+# Runs and words whose ids a Python worker remembers, the longest of them, and pairs of tokens.
+REMEMBERED_RUNS = 250_000
 REMEMBERED_LENGTH = 60
+REMEMBERED_PAIRS = 500_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -114,6 +115,8 @@ class Codec:
                 before, a = rank_a, self.right_part[a]
             else:  # of equal merges the left one comes first, so the border's does too
                 before, b = rank_b + 1, self.left_part[b]
+        if len(self.neighbours) >= REMEMBERED_PAIRS:
+            self.neighbours.clear()
         self.neighbours[left * width + right] = fits
         return fits
 

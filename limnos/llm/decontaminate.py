@@ -44,7 +44,7 @@ WINDOW = T.ArrayType(
 )
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=50_000)
 def word_code(word: str) -> int:
     folded = word.lower()
     kind = 0

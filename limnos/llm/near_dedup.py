@@ -34,7 +34,7 @@ _FACTORS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTHS[-1], dtype
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=400_000)
+@lru_cache(maxsize=50_000)
 def _word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word)
 
