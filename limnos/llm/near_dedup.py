@@ -7,7 +7,8 @@ they differ. Nodes with few documents compare all of them. Larger nodes branch
 on; besides, all their documents are compared with the node's most central one,
 and those that share a value that is rare in the node with each other. This
 links the many slightly edited copies of one text without comparing each with
-each. Candidates that look alike in a sketch are confirmed on their full
+each: central documents come first, and small nodes then compare only documents
+that are not connected yet. Candidates that look alike in a sketch are confirmed on their full
 shingle sets, and linked documents get the smallest id that they can reach.
 """
 
@@ -103,12 +104,13 @@ def _agreeing(x: Column, y: Column) -> Column:
 
 
 def _with_common(large: DataFrame) -> DataFrame:
-    """Add each node's commonest minwise value for every place of ``others``."""
-    seen = large.select("node", "doc", F.posexplode("others").alias("place", "value"))
-    votes = seen.groupBy("node", "place", "value").count()
-    common = votes.groupBy("node", "place").agg(F.max_by("value", "count").alias("common"))
-    common = common.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "common"))).alias("common"))
-    return large.join(common.select("node", F.col("common.common").alias("common")), "node")
+    """Add the commonest minwise value of each node for every place of ``others``.
+
+    Values are counted in sketches of fixed size, which hold every value that a
+    sixteenth of the node's documents share.
+    """
+    common = [F.expr(f"approx_top_k(others[{place}], 1, 64)[0].item") for place in range(DEPTHS[-1])]
+    return large.join(large.groupBy("node").agg(F.array(*common).alias("common")), "node")
 
 
 def _centre_pairs(large: DataFrame) -> DataFrame:
@@ -119,34 +121,27 @@ def _centre_pairs(large: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"))
 
 
-def _pairs_within(rows: DataFrame) -> DataFrame:
-    """Every pair of documents in the same node."""
-    return (
-        rows.withColumnRenamed("doc", "a").join(rows.withColumnRenamed("doc", "b"), "node").where("a < b").select("a", "b")
-    )
-
-
 def _small_nodes(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("node").count()
     return rows.join(sizes.where(F.col("count").between(2, SMALL_NODE)).select("node"), "node")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that share a small node, or a node that one of them is the centre of."""
-    longest = DEPTHS[-1]
-
-    def node(tree: Column, minima: Column, depth: int) -> Column:
-        return F.xxhash64(tree, F.slice(minima, tree * longest + 1, depth))
+def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Send every document down its paths.
 
+    Returns the pairs ``a`` < ``b`` of a large node's centre with its other
+    documents, and the members (``node``, ``doc``) of all small nodes.
+    """
+    longest = DEPTHS[-1]
     rows = sets.select("doc", "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     # A tree's own values are alike within a node, so the next tree's tell its documents apart.
     own = F.slice("minima", F.col("tree") * longest + 1, longest)
     others = F.slice("minima", (F.col("tree") + 1) % TREES * longest + 1, longest)
     rows = rows.select("doc", "tree", own.alias("own"), others.alias("others"))
-    pairs = []
+    pairs, members = [], []
     for depth in DEPTHS:
         rows = rows.withColumn("node", F.xxhash64("tree", F.slice("own", 1, depth)))
-        pairs.append(_pairs_within(_small_nodes(rows.select("node", "doc"))))
+        members.append(_small_nodes(rows.select("node", "doc")))
         large = rows.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node")
         rows = cut_lineage(_with_common(rows.join(large, "node")))
         pairs.append(_centre_pairs(rows))
@@ -155,9 +150,44 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
             F.zip_with("others", "common", lambda value, usual: F.when(value != usual, value)), lambda v: v.isNotNull()
         )
         edited = rows.select("doc", "node", F.explode(rare).alias("value"))
-        pairs.append(_pairs_within(_small_nodes(edited.select("doc", F.xxhash64("node", "value").alias("node")).distinct())))
+        members.append(_small_nodes(edited.select(F.xxhash64("node", "value").alias("node"), "doc").distinct()))
         rows = rows.drop("common")
-    return reduce(DataFrame.unionByName, pairs).distinct()
+    return reduce(DataFrame.unionByName, pairs).distinct(), reduce(DataFrame.unionByName, members)
+
+
+def pairs_between(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents in the same node that ``groups`` doesn't connect yet."""
+    group = F.coalesce("component", "doc")
+    members = cut_lineage(members.join(groups, "doc", "left").select("node", "doc", group.alias("group")))
+    x = members.select("node", F.col("doc").alias("a"), F.col("group").alias("group_a"))
+    y = members.select("node", F.col("doc").alias("b"), F.col("group").alias("group_b"))
+    return x.join(y, "node").where("a < b and group_a != group_b").select("a", "b").distinct()
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough; ``texts`` has the columns ``id`` and ``text``."""
+    sketches = sets.select("doc", "n", F.slice("minima", 1, SKETCHED).alias("sketch"))
+    pairs = pairs.join(
+        sketches.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a"
+    ).join(sketches.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
+    alike = _agreeing(F.col("sketch_a"), F.col("sketch_b"))
+    possible = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
+        alike >= SKETCHED * (percent / 100 - SKETCH_MARGIN)
+    )
+    pairs = cut_lineage(pairs.where(possible).select("a", "b", "n_a", "n_b"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    full = cut_lineage(
+        join_dimension(texts, needed, "id", "inner")
+        .select("id", _set_column(F.col("text"), words).alias("set"))
+        .dropDuplicates(["id"])
+    )
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return (
+        pairs.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+        .join(full.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
+        .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
+        .select("a", "b")
+    )
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -213,29 +243,11 @@ def group_near_copies(
         .groupBy("digest")
         .agg(F.min("id").alias("doc"), F.first("n_shingles").alias("n"), F.first("minima").alias("minima"))
     )
-    sketches = sets.select("doc", "n", F.slice("minima", 1, SKETCHED).alias("sketch"))
-    pairs = (
-        candidate_pairs(sets)
-        .join(sketches.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
-    )
-    alike = _agreeing(F.col("sketch_a"), F.col("sketch_b"))
-    possible = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
-        alike >= SKETCHED * (percent / 100 - SKETCH_MARGIN)
-    )
-    pairs = cut_lineage(pairs.where(possible).select("a", "b", "n_a", "n_b"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = cut_lineage(
-        join_dimension(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), needed, "id", "inner")
-        .select("id", _set_column(F.col("text"), words).alias("set"))
-        .dropDuplicates(["id"])
-    )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    links = (
-        pairs.join(full.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-        .join(full.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-        .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
-        .select("a", "b")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    centred, members = branch(sets)
+    near_centres = smallest_reachable(confirmed(centred, sets, texts, words, percent))
+    links = confirmed(pairs_between(members, near_centres), sets, texts, words, percent).unionByName(
+        near_centres.select(F.col("component").alias("a"), F.col("doc").alias("b"))
     )
     groups = sets.join(smallest_reachable(links), "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component")
