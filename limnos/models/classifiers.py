@@ -8,6 +8,7 @@ training rows only, then evaluates on the held-out rows.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -373,28 +374,59 @@ GRID = {
 }
 
 
+def features_per_split(strategy: str, features: int) -> int:
+    """How many features a forest looks at for each split."""
+    return max(1, math.ceil(math.sqrt(features) if strategy == "sqrt" else math.log2(features)))
+
+
+def forest_accuracies(train: DataFrame, test: DataFrame, sizes: list[int], depth: int, min_leaf: int, subset: str, seed: int) -> dict[int, float]:
+    """Accuracy on ``test`` of forests of several ``sizes``, where each forest extends the next smaller one.
+
+    Trees vote independently, so the votes of blocks of trees add up to those of the whole forest.
+    """
+    votes, scored = F.array(*[F.lit(0.0)] * len(DISEASE_NAMES)), test
+    for block, (size, smaller) in enumerate(zip(sizes, [0, *sizes])):
+        rf = common.forest("disease_label", size - smaller, depth, min_leaf, seed + block, subset=subset)
+        rf = rf.setRawPredictionCol(f"_raw{size}").setProbabilityCol("").setPredictionCol("")
+        scored = rf.fit(train).transform(scored)
+        votes = F.zip_with(votes, vector_to_array(f"_raw{size}"), lambda x, y: x + y)
+        scored = scored.withColumn(f"_votes{size}", votes)
+        votes = F.col(f"_votes{size}")
+    hit = {n: F.array_position(f"_votes{n}", F.array_max(f"_votes{n}")) - 1 == F.col("disease_label") for n in sizes}
+    row = scored.agg(*[F.avg(h.cast("double")).alias(str(n)) for n, h in hit.items()]).first()
+    return {n: row[str(n)] for n in sizes}
+
+
 def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None, folds: int = 5):
-    """Five-fold accuracy for every grid point (unweighted); the best point refitted on all rows."""
+    """Five-fold accuracy for every grid point (unweighted); the best point refitted on all rows.
+
+    Points that differ only in the number of trees share trees, and strategies
+    that look at equally many features share forests.
+    """
     g = grid or GRID
     train, _, _ = disease_split(spark, data_dir, seed)
     folded = cut_lineage(sampling.assign_folds(train, "_key", folds, "disease_label", seed))
     points = list(itertools.product(g["num_trees"], g["max_depth"], g["min_split"], g["min_leaf"], g["max_features"]))
+    sizes = sorted(set(g["num_trees"]))
+    width = {strategy: features_per_split(strategy, len(DISEASE_COLS)) for strategy in g["max_features"]}
 
-    def task(p, i):
-        trees, depth, _, leaf, feats = p
+    def prepared(i: int):
+        rows = folded.where(F.col("fold") != i)
+        prep = Pipeline(stages=disease_pipeline(rows, seed).getStages()[:-1]).fit(rows)
+        return cut_lineage(prep.transform(folded).select("features", "disease_label", "fold"))
 
-        def run():
-            fit_rows = folded.where(F.col("fold") != i)
-            model = disease_pipeline(fit_rows, seed, trees, depth, leaf, weighted=False, subset=feats).fit(fit_rows)
-            return common.accuracy(common.decode(model.transform(folded.where(F.col("fold") == i)), list(DISEASE_NAMES)), "disease_label")
+    data = common.run_parallel([lambda i=i: prepared(i) for i in range(folds)])
+    forests = list(itertools.product(g["max_depth"], g["min_leaf"], sorted(set(width.values())), range(folds)))
 
-        return run
+    def task(depth: int, leaf: int, features: int, i: int):
+        fit_rows, held = data[i].where(F.col("fold") != i), data[i].where(F.col("fold") == i)
+        return lambda: forest_accuracies(fit_rows, held, sizes, depth, leaf, str(features), seed)
 
-    scores = common.run_parallel([task(p, i) for p in points for i in range(folds)])
+    scores = dict(zip(forests, common.run_parallel([task(*f) for f in forests])))
     rows = []
-    for j, p in enumerate(points):
-        mean, std = common.mean_std(scores[j * folds : (j + 1) * folds])
-        rows.append((p, mean, std))
+    for p in points:
+        trees, depth, _, leaf, strategy = p
+        rows.append((p, *common.mean_std([scores[depth, leaf, width[strategy], i][trees] for i in range(folds)])))
     best = max(range(len(rows)), key=lambda j: (rows[j][1], -j))
     trees, depth, _, leaf, feats = rows[best][0]
     best_model = disease_pipeline(train, seed, trees, depth, leaf, weighted=False, subset=feats).fit(train)

@@ -217,7 +217,8 @@ def predict_disease(df: DataFrame, model: PipelineModel, medians: DataFrame) ->
 
 
 def disease_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = disease_model(spark, data_dir)
+    # Both are fitted side by side when absent; the readings then load the saved imputer.
+    model, _ = common.run_parallel([lambda: disease_model(spark, data_dir), lambda: do_imputer(spark, data_dir)])
     return predict_disease(imputed_live_readings(spark, data_dir), model, disease_medians_stored(spark, data_dir))
 
 
@@ -397,13 +398,18 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
     return rep
 
 
+def assessment_models(spark: SparkSession, data_dir: str) -> list:
+    """The DO imputer, the three classifiers and the forecaster with its metrics.
+
+    Those that are absent are fitted side by side: a fit is a long chain of small jobs, which leave cores idle.
+    """
+    loaders = [do_imputer, quality_model, contamination_model, disease_model, forecaster]
+    return common.run_parallel([lambda load=load: load(spark, data_dir) for load in loaders])
+
+
 def batch_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live reading assessed by all models, with its forecast report."""
-    do_model = do_imputer(spark, data_dir)
-    quality = quality_model(spark, data_dir)
-    contamination = contamination_model(spark, data_dir)
-    disease = disease_model(spark, data_dir)
-    fmodel, _ = forecaster(spark, data_dir)
+    do_model, quality, contamination, disease, (fmodel, _) = assessment_models(spark, data_dir)
     readings = feeds.live_readings(spark, data_dir)
     a = assess(readings, do_model, quality, contamination, disease, disease_medians_stored(spark, data_dir), fmodel)
     return a.select(

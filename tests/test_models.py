@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from limnos.constants import CONTAMINATION_TYPES
+from limnos.constants import CONTAMINATION_TYPES, DISEASE_NAMES
 from limnos.models import classifiers as clf
 from limnos.models import common, imputer
 from limnos.plans import training as sets
@@ -69,3 +70,14 @@ def test_disease_table_tops_up_classes(spark, small_dir):
             assert n >= 1200 and (n == 1200 or synth == 0)
         else:
             assert synth == 0
+
+
+def test_forests_of_several_sizes_share_their_trees(spark):
+    x, y = (F.col("id") % 20).cast("double"), (F.col("id") % 7).cast("double")
+    noisy = F.when(F.col("id") % 11 == 0, 3).otherwise((x / 5).cast("int"))
+    rows = spark.range(600).select(array_to_vector(F.array(x, y)).alias("features"), noisy.alias("disease_label")).coalesce(1).persist()
+    scores = clf.forest_accuracies(rows, rows, [3, 8], 4, 1, "2", 5)
+    small = common.forest("disease_label", 3, 4, 1, 5, subset="2").fit(rows).transform(rows)
+    assert scores[3] == common.accuracy(common.decode(small, list(DISEASE_NAMES)), "disease_label")
+    assert set(scores) == {3, 8} and scores[8] > 0.9
+    assert [clf.features_per_split(s, 10) for s in ("sqrt", "log2")] == [4, 4]
