@@ -504,7 +504,7 @@ def disease_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "\n",
     )
     first = F.array_join(F.transform(F.slice("actions", 1, 5), lambda a, i: F.format_string("  %d. %s", i + 1, a)), "\n")
-    more = F.when(F.size("actions") > 5, F.format_string("\n  ... and %d more", F.size("actions") - 5)).otherwise(F.lit(""))
+    more = F.when(F.size("actions") > 5, F.format_string("\n  (%d further actions)", F.size("actions") - 5)).otherwise(F.lit(""))
     msg = F.concat(
         F.format_string("[%s] Disease risk: %s", F.col("severity"), F.col("predicted_disease")),
         F.format_string("\nConfidence: %s%%", F.format_string("%.1f", F.round(F.col("confidence") * 100, 1) + F.lit(0.0))),
