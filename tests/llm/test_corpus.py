@@ -110,6 +110,19 @@ def test_repeated_passages_stay_once(spark):
     assert line_dedup.drop_repeated_passages(documents(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("line_count", [1, 2, 3, 4, 5])
+def test_short_passages_go_whole_between_other_neighbours(spark, line_count):
+    sentences = [prose(s, 11).capitalize() + "." for s in range(5)]
+    passage = sentences[0] + "".join((" " if i > line_count - 1 else "\n") + s for i, s in enumerate(sentences[1:], 1))
+    around = [(f"{prose(20 + i, 9)}.", f"{prose(40 + i, 9)}.") for i in range(4)]
+    rows = [(i, f"{a}\n{passage}\n{b}") for i, (a, b) in enumerate(around[:3])]
+    rows += [(3, f"{around[3][0]} {passage} {around[3][1]}"), (4, "Again. " * 60), (5, "a\nb"), (6, "a\nb\nc")]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(documents(spark, rows)).collect()}
+    assert out[0] == rows[0][1] and out[5] == "a\nb" and out[6] == "c"
+    assert [out[i] for i in (1, 2, 3)] == ["\n".join(around[1]), "\n".join(around[2]), " ".join(around[3])]
+    assert 150 <= len(out[4]) < 170 and set(out[4].split()) == {"Again."}
+
+
 # ------------------------------------------------------------ word model
 
 
