@@ -5,11 +5,15 @@ units turn into typed slots, other words are lower-cased. Windows of template
 words are hash-joined between documents and items. Windows at the same distance
 belong to one occurrence; it counts when its slots are consistent, so that each
 value of the item stands for one value of the document, and the other way round.
+
+Short items and those made mostly of slots have no template that tells them from
+others. They are looked up as a whole, with their own values and operators.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limnos.session import join_dimension
+from limnos.session import cut_lineage, join_dimension
 
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l litre "
@@ -27,6 +31,8 @@ UNITS = frozenset(
     "year years cent cents dollar dollars euro euros percent degree degrees".split()
 )
 TOKEN = re.compile(r"[.!?\n]+|\d+(?:[.,]\d+)*|[^\W\d_]+(?:'[^\W\d_]+)*")
+# What counts in an item that is looked up as a whole: all but white space and the marks of a sentence.
+LITERAL = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:'[^\W\d_]+)*|[^\w\s.,;:!?'\"]|_")
 
 # The last bits of a word's code say what it can be; the rest is a hash of the lower-cased word.
 NUMBER, NAME, UNIT, END = 1, 2, 4, 8
@@ -103,6 +109,64 @@ def _windows(text: Column, size: int) -> Column:
     return windows(text)
 
 
+# Odd, so it has an inverse modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
+
+@lru_cache(maxsize=50_000)
+def _literal_hash(token: str) -> int:
+    return xxhash.xxh64_intdigest(token)
+
+
+def literal_prints(text: str, lengths: Iterable[int] | None = None) -> list[np.ndarray]:
+    """For each of ``lengths``, the fingerprints of all runs of so many tokens; by default that of the whole text."""
+    hashes = np.fromiter(map(_literal_hash, LITERAL.findall(text.lower())), np.uint64)
+    count = len(hashes)
+    # Sums of hashes weighted by place; dividing by the first weight makes them the same at any place.
+    weights = np.multiply.accumulate(np.full(count, _BASE, np.uint64))
+    shifts = np.multiply.accumulate(np.full(count, _INVERSE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * weights, dtype=np.uint64)])
+    return [
+        ((sums[n:] - sums[: count + 1 - n]) * shifts[: count + 1 - n]).view(np.int64) if 0 < n <= count else np.empty(0, np.int64)
+        for n in ([count] if lengths is None else lengths)
+    ]
+
+
+def _find_literally(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame | None:
+    """Pairs of ``doc`` and ``item`` for the items without template windows; None if there are no such items.
+
+    Both tables have an id and ``text``. The fingerprints of these items go to every task.
+    """
+
+    @F.arrow_udf("struct<length:int,print:bigint>")
+    def whole(texts: pa.Array) -> pa.Array:
+        rows = []
+        for t in texts:
+            text = t.as_py() or ""
+            prints = [] if len(template_windows(text, size)[0]) else literal_prints(text)[0]
+            rows.append({"length": len(LITERAL.findall(text.lower())), "print": int(prints[0])} if len(prints) else None)
+        return pa.array(rows, pa.struct([("length", pa.int32()), ("print", pa.int64())]))
+
+    items = cut_lineage(benchmark.select("item", whole("text").alias("w")).where("w is not null").distinct())
+    wanted: dict[int, list[int]] = {}
+    for row in items.select("w.*").distinct().collect():
+        wanted.setdefault(row["length"], []).append(row["print"])
+    if not wanted:
+        return None
+    known = {length: np.array(prints) for length, prints in wanted.items()}
+
+    @F.arrow_udf("array<struct<length:int,print:bigint>>")
+    def held(texts: pa.Array) -> pa.Array:
+        rows = []
+        for t in texts:
+            runs = zip(known, literal_prints(t.as_py() or "", known))
+            rows.append([{"length": n, "print": int(p)} for n, prints in runs for p in np.intersect1d(prints, known[n])])
+        return pa.array(rows, pa.list_(pa.struct([("length", pa.int32()), ("print", pa.int64())])))
+
+    return docs.select("doc", F.explode(held("text")).alias("w")).join(items, "w").select("doc", "item").distinct()
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -119,8 +183,10 @@ def find_benchmark_items(
     ``coverage``, the share of the item's windows found in the document in
     consistent occurrences, from ``min_coverage`` on.
 
-    NULL and empty texts match nothing, nor do items of fewer than ``words``
-    words. Repeated rows count as one document or item, and ids may be NULL.
+    Items of fewer than ``words`` words, and those where more than half of every
+    window are numbers, names or units, are found only as a whole and with their
+    own values; letter case and punctuation don't matter. NULL and empty texts
+    match nothing. Repeated rows count as one document or item, and ids may be NULL.
     Empty tables give no rows; other columns are ignored.
     """
     known = (
@@ -142,7 +208,7 @@ def find_benchmark_items(
     one_to_one = (F.size("slots") == F.size(F.array_distinct("slots.item"))) & (
         F.size("slots") == F.size(F.array_distinct("slots.doc"))
     )
-    return (
+    found = (
         occurrences.where(one_to_one)
         .select("doc", "item", F.explode("at").alias("at"))
         .groupBy("doc", "item")
@@ -150,5 +216,14 @@ def find_benchmark_items(
         .join(sizes.withColumnRenamed("item", "of"), F.col("item").eqNullSafe(F.col("of")))
         .withColumn("coverage", F.col("found") / F.col("windows"))
         .where(F.col("coverage") >= min_coverage)
-        .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "coverage")
+        .select("doc", "item", "coverage")
+    )
+    literal = _find_literally(
+        docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")),
+        benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")),
+        words,
     )
+    if literal is not None:
+        found = found.unionByName(literal.withColumn("coverage", F.lit(1.0)))
+        found = found.groupBy("doc", "item").agg(F.max("coverage").alias("coverage"))
+    return found.select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "coverage")

@@ -200,6 +200,15 @@ def test_reworded_benchmark_questions(spark):
     assert decontaminate.find_benchmark_items(documents(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_short_and_number_heavy_items_are_found_verbatim(spark):
+    items = [(1, "What is 12 * 7 + 3?"), (2, "Define osmosis."), (3, "?!"), (4, "12 13 14 15 16 17 18")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    rows = [*ODD, (30, "First. what is 12 * 7 + 3? Easy."), (31, "What is 12 + 7 * 3?"), (32, "What is 12 * 7 + 4?")]
+    rows += [(33, "Please define osmosis now"), (34, "11 12 13 14 15 16 17 18 19"), (35, "12 13 14 15 16 17 19")]
+    found = decontaminate.find_benchmark_items(documents(spark, rows), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(30, 1, 1.0), (33, 2, 1.0), (34, 4, 1.0)]
+
+
 # ------------------------------------------------------------------- BPE
 
 
