@@ -10,6 +10,10 @@ links the many slightly edited copies of one text without comparing each with
 each: central documents come first, and small nodes then compare only documents
 that are not connected yet. Candidates that look alike in a sketch are confirmed on their full
 shingle sets, and linked documents get the smallest id that they can reach.
+
+Large nodes also hold documents that share much of one template without being
+copies of each other, and paths hardly tell the copies among them. So what is
+not connected in the end is joined exactly on each document's rarest shingles.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from limnos.session import cut_lineage, join_dimension
 TREES = 12
 DEPTHS = (3, 6, 12)  # path lengths at which nodes are looked at
 SMALL_NODE = 40  # most documents that are compared each with each
+KINDS = 2**20  # groups of shingles that are counted to tell rare from common
 SKETCHED = 96
 SKETCH_MARGIN = 0.2  # about five standard errors of the sketch's estimate
 
@@ -126,11 +131,12 @@ def _small_nodes(rows: DataFrame) -> DataFrame:
     return rows.join(sizes.where(F.col("count").between(2, SMALL_NODE)).select("node"), "node")
 
 
-def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Send every document down its paths.
 
     Returns the pairs ``a`` < ``b`` of a large node's centre with its other
-    documents, and the members (``node``, ``doc``) of all small nodes.
+    documents, the members (``node``, ``doc``) of all small nodes, and each ``doc``
+    that was in a large node.
     """
     longest = DEPTHS[-1]
     rows = sets.select("doc", "minima", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
@@ -138,12 +144,14 @@ def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = F.slice("minima", F.col("tree") * longest + 1, longest)
     others = F.slice("minima", (F.col("tree") + 1) % TREES * longest + 1, longest)
     rows = rows.select("doc", "tree", own.alias("own"), others.alias("others"))
-    pairs, members = [], []
+    pairs, members, crowded = [], [], None
     for depth in DEPTHS:
         rows = rows.withColumn("node", F.xxhash64("tree", F.slice("own", 1, depth)))
         members.append(_small_nodes(rows.select("node", "doc")))
         large = rows.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node")
         rows = cut_lineage(_with_common(rows.join(large, "node")))
+        # Deeper nodes are parts of these.
+        crowded = rows.select("doc").distinct() if crowded is None else crowded
         pairs.append(_centre_pairs(rows))
         # Copies of an edited copy share values that are rare among the node's other documents.
         rare = F.filter(
@@ -152,7 +160,7 @@ def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         edited = rows.select("doc", "node", F.explode(rare).alias("value"))
         members.append(_small_nodes(edited.select(F.xxhash64("node", "value").alias("node"), "doc").distinct()))
         rows = rows.drop("common")
-    return reduce(DataFrame.unionByName, pairs).distinct(), reduce(DataFrame.unionByName, members)
+    return reduce(DataFrame.unionByName, pairs).distinct(), reduce(DataFrame.unionByName, members), crowded
 
 
 def pairs_between(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -164,6 +172,57 @@ def pairs_between(members: DataFrame, groups: DataFrame) -> DataFrame:
     return x.join(y, "node").where("a < b and group_a != group_b").select("a", "b").distinct()
 
 
+def pairs_by_rare_shingles(
+    crowded: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """A superset of all similar pairs ``a`` < ``b`` of ``crowded`` documents that ``groups`` doesn't connect.
+
+    With shingles ordered from the rarest on, two similar sets share one so early
+    in both that enough others can follow. The smaller set needs fewer
+    places for that, which seldom reach the shingles of a common template.
+    """
+    full = join_dimension(texts, crowded.withColumnRenamed("doc", "id"), "id", "inner").dropDuplicates(["id"])
+    full = cut_lineage(full.select(F.col("id").alias("doc"), _set_column(F.col("text"), words).alias("set")))
+    # Any order serves that is the same for all; counts of groups of shingles need no table of all shingles.
+    kind = F.col("shingle").bitwiseAND(F.lit(KINDS - 1)).cast("int")
+    kinds = full.select(F.explode("set").alias("shingle")).select(kind.alias("kind"))
+    counted = kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("times")).toArrow()
+    times = np.zeros(KINDS, np.int64)
+    times[counted["kind"].to_numpy()] = counted["times"].to_numpy()
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rarest(sets: pa.Array) -> pa.Array:
+        rows = []
+        for row in sets:
+            shingles = row.values.to_numpy(zero_copy_only=False)
+            places = len(shingles) + percent * len(shingles) // -100 + 1
+            rows.append(shingles[np.lexsort((shingles, times[shingles & (KINDS - 1)]))][:places])
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    early = (
+        full.select("doc", F.size("set").alias("n"), rarest("set").alias("early"))
+        .join(groups, "doc", "left")
+        .select("doc", "n", F.coalesce("component", "doc").alias("group"), F.posexplode("early").alias("place", "shingle"))
+    )
+    early = cut_lineage(early)
+    between = early.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    early = cut_lineage(join_dimension(early, cut_lineage(between.select("shingle")), "shingle", "left_semi"))
+    x = early.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent) - 1e-6))
+    x, y = (
+        side.withColumnsRenamed({c: f"{c}_{name}" for c in ("doc", "n", "group", "place")})
+        for side, name in ((x, "x"), (early, "y"))
+    )
+    both = F.col("n_x") + F.col("n_y")
+    can_follow = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
+    return (
+        x.join(y, "shingle")
+        .where("group_x != group_y and (n_x < n_y or n_x = n_y and doc_x < doc_y)")
+        .where((100 + percent) * can_follow >= percent * both)
+        .select(F.least("doc_x", "doc_y").alias("a"), F.greatest("doc_x", "doc_y").alias("b"))
+        .distinct()
+    )
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough; ``texts`` has the columns ``id`` and ``text``."""
     sketches = sets.select("doc", "n", F.slice("minima", 1, SKETCHED).alias("sketch"))
@@ -244,12 +303,19 @@ def group_near_copies(
         .agg(F.min("id").alias("doc"), F.first("n_shingles").alias("n"), F.first("minima").alias("minima"))
     )
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    centred, members = branch(sets)
+    centred, members, crowded = branch(sets)
     near_centres = smallest_reachable(confirmed(centred, sets, texts, words, percent))
     links = confirmed(pairs_between(members, near_centres), sets, texts, words, percent).unionByName(
         near_centres.select(F.col("component").alias("a"), F.col("doc").alias("b"))
     )
-    groups = sets.join(smallest_reachable(links), "doc", "left").select(
+    connected = smallest_reachable(links)
+    if not crowded.isEmpty():
+        rest = pairs_by_rare_shingles(crowded, connected, texts, words, percent)
+        rest = cut_lineage(confirmed(rest, sets, texts, words, percent))
+        if not rest.isEmpty():
+            known = connected.select(F.col("component").alias("a"), F.col("doc").alias("b"))
+            connected = smallest_reachable(rest.unionByName(known))
+    groups = sets.join(connected, "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component")
     )
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))

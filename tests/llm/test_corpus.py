@@ -186,6 +186,20 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_dedup.group_near_copies(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_near_copies_within_a_template_family(spark):
+    # All share 183 of 200 words, which is just too little; every tenth and its successor share two more.
+    shared = [f"t{i}" for i in range(183)]
+    sets = {}
+    for i in range(600):
+        pair = i // 10 if i % 10 < 2 else f"x{i}"
+        sets[i] = {*shared, f"p{pair}", f"q{pair}", *(f"own{i}-{j}" for j in range(15))}
+    alike = {(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert alike == {(i + 1, i) for i in range(0, 600, 10)}
+    docs = documents(spark, [(i, " ".join(sorted(words))) for i, words in sets.items()])
+    out = near_dedup.group_near_copies(docs, words=1, percent=85).collect()
+    assert {(r.doc_id, r.component_id) for r in out if not r.kept} == alike and len(out) == 600
+
+
 # ------------------------------------------------------- benchmark leaks
 
 
