@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm import bpe, decontaminate, exact_dedup, katz, licenses, line_dedup, near_dedup, quality, url_filter
+from limnos.llm import bpe, decontaminate, exact_dedup, katz, licenses, line_dedup, near_dedup, quality, span_bpe, url_filter
 
 URL_RULES = [
     ("allow", "com/"),
@@ -76,6 +76,18 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, definition_path: str | None
     )
 
 
+def ranked_bpe_round_trip(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode every document by token ranks and put its tokens back; count and digest the ids and the bytes."""
+    ranks = span_bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", span_bpe.encode_text(F.col("text"), ranks).alias("encoded"))
+    return encoded.select(
+        "doc_id",
+        F.size("encoded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("encoded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(span_bpe.decode_tokens(F.col("encoded"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by listed rules, and by its host's path templates where none fits."""
     return url_filter.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)
