@@ -79,12 +79,12 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, definition_path: str | None
 def ranked_bpe_round_trip(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document by token ranks and put its tokens back; count and digest the ids and the bytes."""
     ranks = span_bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = _table(spark, sf_dir, "documents").select("doc_id", span_bpe.encode_text(F.col("text"), ranks).alias("encoded"))
+    encoded = span_bpe.encode_documents(_table(spark, sf_dir, "documents"), ranks)
     return encoded.select(
         "doc_id",
-        F.size("encoded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("encoded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(span_bpe.decode_tokens(F.col("encoded"), ranks), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

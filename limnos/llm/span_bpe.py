@@ -13,12 +13,13 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +35,14 @@ WHITE_SPACE = "\t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u200
 
 # Characters that are cut into words at once, and distinct words that a Python worker remembers.
 BLOCK_CHARS = 1_000_000
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 # Words up to these lengths in bytes are merged side by side; longer ones alone.
 SHORT_WORDS = (8, 16, 32)
 
+# What encoding a table returns.
+FIELDS = ["doc_id", "ids", "offsets", "decoded"]
+
 # Stands for pairs that make no token.
 NO_RANK = np.int32(2**31 - 1)
 
@@ -301,10 +305,10 @@ class RankedCodec:
         places = inside[picked] + np.repeat(byte_starts, per_word) - np.repeat(text_starts, per_text)
         return ids[picked], places.astype(np.int32), per_text
 
-    def decode(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def decode(self, ids: np.ndarray, places: np.ndarray) -> bytes:
         """The bytes of tokens that are to stand at the given places, which leave no gaps."""
         lengths = self.lengths[ids]
-        return self.bytes[np.repeat(self.places[ids] - places, lengths) + np.arange(lengths.sum())]
+        return self.bytes[np.repeat(self.places[ids] - places, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -319,54 +323,53 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def blocks(texts: pa.Array):
-    """The texts in lists of about ``BLOCK_CHARS`` characters, longer texts alone; NULL counts as empty."""
+def blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Lists of about ``BLOCK_CHARS`` characters and where they start, longer texts alone; NULL counts as empty."""
     block, size = [], 0
-    for text in texts:
+    for place, text in enumerate(texts):
         text = text.as_py() or ""
         if block and size + len(text) > BLOCK_CHARS:
-            yield block
+            yield place - len(block), block
             block, size = [], 0
         block.append(text)
         size += len(text)
     if block:
-        yield block
-
-
-ENCODED = T.StructType(
-    [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("offsets", T.ArrayType(T.IntegerType()))]
-)
+        yield len(texts) - len(block), block
 
 
-def encode_text(text: Column, ranks: bytes) -> Column:
-    """Token ids of whole texts and the byte offset of each token in its text; none for a NULL or empty text.
+def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Token ids of whole texts, the byte offset of each token in its text, and the bytes they give back.
 
-    Names of special tokens in a text are ordinary text.
+    Returns ``doc_id``, ``ids``, ``offsets`` and ``decoded``, one row for each row
+    of ``docs``. A NULL text counts as empty and has no tokens. Names of special
+    tokens in a text are ordinary text. Results leave a Python worker in blocks of
+    about ``BLOCK_CHARS`` characters, which bounds what it holds.
     """
 
-    @F.arrow_udf(ENCODED)
-    def encoded(texts: pa.Array) -> pa.Array:
-        parts = [codec(ranks).encode(block) for block in blocks(texts)] or [(np.empty(0, np.int32),) * 3]
-        ids, offsets, counts = (np.concatenate(part) for part in zip(*parts))
-        ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (ids, offsets)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(ranks)
+        for batch in batches:
+            for start, texts in blocks(batch["text"]):
+                ids, offsets, counts = own.encode(texts)
+                ends = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (ids, offsets)]
+                by_text = zip(*(np.split(values, ends[1:-1]) for values in (ids, offsets)))
+                decoded = pa.array([own.decode(i, o) for i, o in by_text], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(texts)), *lists, decoded], FIELDS)
 
-    return encoded(text)
+    types = [docs.schema["doc_id"].dataType.simpleString(), "array<int>", "array<int>", "binary"]
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(encoded, ", ".join(map(" ".join, zip(FIELDS, types))))
 
 
-def decode_tokens(encoded: Column, ranks: bytes) -> Column:
-    """The bytes that ``encode_text`` has read, from its ids and offsets; empty for NULL or no ids."""
+def decode_tokens(ids: Column, offsets: Column, ranks: bytes) -> Column:
+    """The bytes of stored tokens, from their ids and offsets; empty for NULL or no ids."""
 
     @F.arrow_udf(T.BinaryType())
     def decoded(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         own = codec(ranks)
-        texts = []
-        for tokens, places in zip(ids, offsets):
-            known = tokens.is_valid and len(tokens)
-            texts.append(own.decode(tokens.values.to_numpy(), places.values.to_numpy()).tobytes() if known else b"")
-        return pa.array(texts, pa.binary())
-
-    # Without an expression in between, Spark would encode again within the call that decodes.
-    none = F.array().cast("array<int>")
-    return decoded(F.coalesce(encoded["ids"], none), F.coalesce(encoded["offsets"], none))
+        rows = zip(ids, offsets)
+        known = ((i.values.to_numpy(), o.values.to_numpy()) if i.is_valid and len(i) else None for i, o in rows)
+        return pa.array([own.decode(*row) if row else b"" for row in known], pa.binary())
+
+    return decoded(ids, offsets)

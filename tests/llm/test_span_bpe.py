@@ -59,9 +59,8 @@ def test_word_starts_do_not_depend_on_where_a_scan_is_cut(ranks):
 def test_round_trip_of_a_table(spark, ranks, reference):
     rows = [(1, None), (2, ""), (3, "don't  stop"), (3, "don't  stop"), (None, "é\n\n x"), (5, "long 'll " * 150_000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, ids string")
-    encoded = docs.withColumn("encoded", span_bpe.encode_text(F.col("text"), ranks))
-    out = encoded.withColumn("bytes", span_bpe.decode_tokens(F.col("encoded"), ranks))
-    for r in out.collect():
-        assert r.encoded.ids == reference.encode_ordinary(r.text or "") and bytes(r.bytes) == (r.text or "").encode()
-    assert out.limit(0).count() == 0
-    assert docs.where("doc_id > 9").select(span_bpe.encode_text(F.col("text"), ranks)).collect() == []
+    encoded = span_bpe.encode_documents(docs, ranks)
+    out = encoded.withColumn("again", span_bpe.decode_tokens(F.col("ids"), F.col("offsets"), ranks)).collect()
+    assert sorted((str(r.doc_id), r.decoded.decode()) for r in out) == sorted((str(i), t or "") for i, t in rows)
+    assert all(r.ids == reference.encode_ordinary(r.decoded.decode()) and r.again == r.decoded for r in out)
+    assert span_bpe.encode_documents(docs.limit(0), ranks).collect() == []
