@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnos.llm import bpe, decontaminate, exact_dedup, katz, licenses, line_dedup, near_dedup, quality, span_bpe, url_filter
+from limnos.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    katz,
+    lexical_search,
+    licenses,
+    line_dedup,
+    near_dedup,
+    quality,
+    span_bpe,
+    url_filter,
+)
 
 URL_RULES = [
     ("allow", "com/"),
@@ -88,6 +100,11 @@ def ranked_bpe_round_trip(spark: SparkSession, sf_dir: str, ranks_path: str | No
     )
 
 
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that share the rarest words with it."""
+    return lexical_search.search_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by listed rules, and by its host's path templates where none fits."""
     return url_filter.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)
