@@ -16,9 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnos.constants import CONTAMINATION_TYPES, DISEASE_BASELINE_ACCURACY, DISEASE_FEATURES, DISEASE_NAMES, POLLUTION_LEVELS, SENSORS
+from limnos.constants import CONTAMINATION_TYPES, DISEASE_BASELINE_ACCURACY, DISEASE_FEATURES, DISEASE_NAMES, POLLUTION_LEVELS, SENSORS, WQI_PARAMETERS
 from limnos.functions.wqi import wqi
 from limnos.models import common
+from limnos.models.stages import ClassNames, DiseaseInputs, MemberMean, ModelInputs, WaterQualityIndex, fitted_stages
 from limnos.operators import evaluation as ev
 from limnos.operators import profiling as prof
 from limnos.operators import sampling
@@ -50,15 +51,22 @@ def gap_label(gap: float, bands: list[tuple[float, str]], last: str) -> str:
     return last
 
 
+def standardised(stats: dict[str, tuple[float, float]], features: list[str], suffix: str | None = None) -> ModelInputs:
+    means, scales = ([stats[c][i] for c in features] for i in (0, 1))
+    return ModelInputs(features=features, means=means, scales=scales, suffix=suffix)
+
+
 # ------------------------------------------------------------- quality
 
 
 def quality_pipeline(train: DataFrame, seed: int = 42, trees: int = 150, depth: int = 15, min_leaf: int = 4) -> Pipeline:
     stats = common.standard_stats(train, QUALITY_FEATURES)
+    weights, lows, highs = (list(v) for v in zip(*(WQI_PARAMETERS[c] for c in SENSORS)))
     stages = [
-        common.scale_stage(stats),
-        common.assembler([f"{c}_z" for c in QUALITY_FEATURES]),
+        WaterQualityIndex(sensors=list(SENSORS), weights=weights, lows=lows, highs=highs),
+        standardised(stats, QUALITY_FEATURES),
         common.forest("pollution_level", trees, depth, min_leaf, seed, weight="_w"),
+        ClassNames(names=list(POLLUTION_LEVELS)),
     ]
     return Pipeline(stages=stages)
 
@@ -87,7 +95,8 @@ def quality_split(spark, data_dir: str, seed: int = 42):
 def train_quality(spark, data_dir: str, seed: int = 42, fitted=None, evaluate: bool = True):
     """Fit and evaluate the pollution-level forest. Returns (model, metrics, tables).
 
-    A model that is already ``fitted`` is only evaluated; without ``evaluate`` there are no metrics.
+    A model that is already ``fitted`` is only evaluated; without ``evaluate`` the number of
+    training rows comes in place of metrics.
     """
     train, test = quality_split(spark, data_dir, seed)
     keyed_train = cut_lineage(common.keyed(train))
@@ -96,19 +105,19 @@ def train_quality(spark, data_dir: str, seed: int = 42, fitted=None, evaluate: b
         return fitted or fit_quality(train, seed)
 
     if not evaluate:
-        return fit_all(), None, {}
+        return fit_all(), train.count(), {}
 
     def cv():
         return common.cross_validate(
             keyed_train, "_key", "pollution_level",
             lambda d: fit_quality(d, seed),
-            lambda m, d: common.accuracy(common.decode(m.transform(d), list(POLLUTION_LEVELS)), "pollution_level"),
+            lambda m, d: common.accuracy(m.transform(d), "pollution_level"),
         )
 
     model, cv_scores = common.run_parallel([fit_all, cv], 2)
-    pred = common.decode(model.transform(test), list(POLLUTION_LEVELS))
+    pred = model.transform(test)
     m = common.weighted_metrics(pred, "pollution_level")
-    train_acc = common.accuracy(common.decode(model.transform(train), list(POLLUTION_LEVELS)), "pollution_level")
+    train_acc = common.accuracy(model.transform(train), "pollution_level")
     gap = train_acc - m["accuracy"]
     cv_mean, cv_std = common.mean_std(cv_scores)
     metrics = [
@@ -124,7 +133,7 @@ def train_quality(spark, data_dir: str, seed: int = 42, fitted=None, evaluate: b
         ("cv_accuracy_std", cv_std, None),
     ]
     tables = evaluation_tables(pred, "pollution_level", list(POLLUTION_LEVELS))
-    tables["importances"] = _importance_table(spark, model.stages[-1], QUALITY_FEATURES)
+    tables["importances"] = _importance_table(spark, fitted_stages(model)[0], QUALITY_FEATURES)
     return model, common.metric_rows(spark, metrics), tables
 
 
@@ -141,9 +150,9 @@ CONTAMINATION_SENSORS = list(SENSORS)
 def contamination_pipeline(train: DataFrame, seed: int = 42, trees: int = 100, depth: int = 15, min_leaf: int = 5) -> Pipeline:
     med = {r["feature"]: r["median"] for r in prof.exact_medians(train, CONTAMINATION_SENSORS).collect()}
     stages = [
-        common.fill_stage(med, "_f"),
-        common.assembler([f"{c}_f" for c in CONTAMINATION_SENSORS]),
+        ModelInputs(features=CONTAMINATION_SENSORS, medians=[med[c] for c in CONTAMINATION_SENSORS]),
         common.forest("type_code", trees, depth, min_leaf, seed),
+        ClassNames(names=list(CONTAMINATION_TYPES)),
     ]
     return Pipeline(stages=stages)
 
@@ -165,21 +174,21 @@ def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob
         return fitted or contamination_pipeline(train, seed).fit(train)
 
     if not evaluate:
-        return fit_all(), None, {}
+        return fit_all(), train.count(), {}
 
     def cv():
         return common.cross_validate(
             train, "ts", "type_code",
             lambda d: contamination_pipeline(d, seed).fit(d),
-            lambda m, d: common.accuracy(common.decode(m.transform(d), list(CONTAMINATION_TYPES)), "type_code"),
+            lambda m, d: common.accuracy(m.transform(d), "type_code"),
         )
 
     def oob():
-        prep = contamination_pipeline(train, seed).getStages()[:-1]
+        prep = common.preparation(contamination_pipeline(train, seed))
         return common.oob_accuracy(train, "ts", "type_code", prep, "features", oob_trees or trees, 15, 5, len(CONTAMINATION_TYPES), seed)
 
     model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
-    pred = common.decode(model.transform(test), list(CONTAMINATION_TYPES))
+    pred = model.transform(test)
     m = common.weighted_metrics(pred, "type_code")
     cv_mean, cv_std = common.mean_std(cv_scores)
     metrics = [
@@ -195,7 +204,7 @@ def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob
         ("oob_gap", oob_acc - m["accuracy"], None),
     ]
     tables = evaluation_tables(pred, "type_code", list(CONTAMINATION_TYPES))
-    tables["importances"] = _importance_table(spark, model.stages[-1], CONTAMINATION_SENSORS)
+    tables["importances"] = _importance_table(spark, fitted_stages(model)[0], CONTAMINATION_SENSORS)
     tables["roc"] = _one_vs_rest_roc(pred, "type_code", list(CONTAMINATION_TYPES))
     return model, common.metric_rows(spark, metrics, with_label=False), tables
 
@@ -217,16 +226,37 @@ def _one_vs_rest_roc(pred: DataFrame, label: str, names: list[str]) -> DataFrame
 DISEASE_COLS = list(DISEASE_FEATURES)
 
 
-def disease_pipeline(train: DataFrame, seed: int = 42, trees: int = 150, depth: int = 10, min_leaf: int = 6, weighted: bool = True, subset: str = "sqrt") -> Pipeline:
+def sensor_medians(medians: DataFrame) -> dict[str, float]:
+    """What stands for a sensor without a value, from the medians of the reports' measurements."""
+    m = {r["feature"]: float(r["median"]) for r in medians.collect()}
+    tds = min(max(m["contaminant_ppm"] * 100.0 + 150.0, 50.0), 2000.0)
+    return {"ph": m["ph"], "turbidity": m["turbidity_ntu"], "tds": tds, "do_mg_l": m["do_mg_l"], "temperature": m["temperature_c"]}
+
+
+def disease_inputs(train: DataFrame, medians: dict[str, float]) -> list:
+    """Stages from sensor columns to the standardised inputs of the disease models."""
     stats = common.standard_stats(train, DISEASE_COLS)
-    stages = [common.scale_stage(stats), common.assembler([f"{c}_z" for c in DISEASE_COLS])]
-    stages.append(common.forest("disease_label", trees, depth, min_leaf, seed, weight="_w" if weighted else None, subset=subset))
-    return Pipeline(stages=stages)
+    filled = DiseaseInputs(sensors=list(medians), medians=list(medians.values()))
+    return [filled, standardised(stats, DISEASE_COLS, "_in")]
+
 
+def disease_pipeline(
+    train: DataFrame,
+    medians: dict[str, float],
+    seed: int = 42,
+    trees: int = 150,
+    depth: int = 10,
+    min_leaf: int = 6,
+    weighted: bool = True,
+    subset: str = "sqrt",
+) -> Pipeline:
+    forest = common.forest("disease_label", trees, depth, min_leaf, seed, weight="_w" if weighted else None, subset=subset)
+    return Pipeline(stages=[*disease_inputs(train, medians), forest, ClassNames(names=list(DISEASE_NAMES))])
 
-def fit_disease(rows: DataFrame, seed: int = 42) -> PipelineModel:
+
+def fit_disease(rows: DataFrame, medians: dict[str, float], seed: int = 42) -> PipelineModel:
     """Scale on ``rows``, weight classes n / (k n_c) and fit the forest."""
-    return disease_pipeline(rows, seed).fit(with_weights(rows, "disease_label"))
+    return disease_pipeline(rows, medians, seed).fit(with_weights(rows, "disease_label"))
 
 
 def disease_split(spark, data_dir: str, seed: int = 42):
@@ -241,7 +271,7 @@ def disease_split(spark, data_dir: str, seed: int = 42):
     train = sets.build_disease_table(train_reports, med, seed=seed)
     test = samples.disease_rows(test_reports, med)
     # Training rows feed many fits: cut their lineage once in the shared checkpoint folder.
-    return cut_lineage(common.keyed(train)), cut_lineage(test), med
+    return cut_lineage(common.keyed(train)), cut_lineage(test), sensor_medians(med)
 
 
 def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None = None, fitted=None, evaluate: bool = True):
@@ -249,27 +279,27 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
     train, test, med = disease_split(spark, data_dir, seed)
 
     def fit_all():
-        return fitted or fit_disease(train, seed)
+        return fitted or fit_disease(train, med, seed)
 
     if not evaluate:
-        return fit_all(), None, {"medians": med}
+        return fit_all(), train.count(), {}
 
     def cv():
         return common.cross_validate(
             train, "_key", "disease_label",
-            lambda d: fit_disease(d, seed),
-            lambda m, d: common.accuracy(common.decode(m.transform(d), list(DISEASE_NAMES)), "disease_label"),
+            lambda d: fit_disease(d, med, seed),
+            lambda m, d: common.accuracy(m.transform(d), "disease_label"),
         )
 
     def oob():
-        prep = disease_pipeline(train, seed).getStages()[:-1]
+        prep = disease_inputs(train, med)
         weighted = with_weights(train, "disease_label")
         return common.oob_accuracy(weighted, "_key", "disease_label", prep, "features", oob_trees or 150, 10, 6, len(DISEASE_NAMES), seed, base_weight="_w")
 
     model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
-    pred = common.decode(model.transform(test), list(DISEASE_NAMES)).persist()
+    pred = model.transform(test).persist()
     m = common.weighted_metrics(pred, "disease_label")
-    train_acc = common.accuracy(common.decode(model.transform(train), list(DISEASE_NAMES)), "disease_label")
+    train_acc = common.accuracy(model.transform(train), "disease_label")
     gap = train_acc - m["accuracy"]
     cv_mean, cv_std = common.mean_std(cv_scores)
     metrics = [
@@ -287,7 +317,7 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
         ("cv_accuracy_std", cv_std, None),
     ]
     tables = evaluation_tables(pred, "disease_label", list(DISEASE_NAMES))
-    tables["importances"] = _importance_table(spark, model.stages[-1], DISEASE_COLS)
+    tables["importances"] = _importance_table(spark, fitted_stages(model)[0], DISEASE_COLS)
     return model, common.metric_rows(spark, metrics), tables
 
 
@@ -295,59 +325,48 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
 BOOSTED = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8}
 
 
-def boosted_members(train: DataFrame, seed: int = 42, params: dict | None = None) -> list[PipelineModel]:
-    """One binary boosted model per disease class (this class against the rest)."""
-    p = {**BOOSTED, **(params or {})}
-    stats = common.standard_stats(train, DISEASE_COLS)
-    prep = [common.scale_stage(stats), common.assembler([f"{c}_z" for c in DISEASE_COLS])]
-
-    def one(c: int):
-        def run():
-            d = train.withColumn("_is", (F.col("disease_label") == c).cast("double"))
-            gbt = GBTClassifier(featuresCol="features", labelCol="_is", seed=seed, **p)
-            return Pipeline(stages=[*prep, gbt]).fit(d)
-
-        return run
+def fit_disease_ensemble(train: DataFrame, medians: dict[str, float], seed: int = 42, boosted_params: dict | None = None) -> PipelineModel:
+    """A forest and one boosted model for each class against the rest, averaged with equal weight, as one model."""
+    prep = disease_inputs(train, medians)
+    ready = cut_lineage(Pipeline(stages=prep).fit(train).transform(with_weights(train, "disease_label")))
+    forest = common.forest("disease_label", 150, 10, 6, seed, weight="_w")
+    forest = forest.setProbabilityCol("_p").setRawPredictionCol("_raw").setPredictionCol("_class")
+    classes = range(len(DISEASE_NAMES))
 
-    return common.run_parallel([one(c) for c in range(len(DISEASE_NAMES))], len(DISEASE_NAMES))
+    def boosted(c: int):
+        gbt = GBTClassifier(labelCol="_is", predictionCol=f"_class{c}", seed=seed, **{**BOOSTED, **(boosted_params or {})})
+        gbt = gbt.setProbabilityCol(f"_p{c}").setRawPredictionCol(f"_raw{c}")
+        return lambda: gbt.fit(ready.withColumn("_is", (F.col("disease_label") == c).cast("double")))
 
+    members = common.run_parallel([lambda: forest.fit(ready), *[boosted(c) for c in classes]])
+    mean = MemberMean(members=["forest", "boosted"], weights=[0.5, 0.5], forest="_p", boosted=[f"_p{c}" for c in classes])
+    return PipelineModel(stages=[*prep, *members, mean, ClassNames(names=list(DISEASE_NAMES), probabilities="mean_probs")])
 
-def boosted_probabilities(members: list[PipelineModel], df: DataFrame, key: str) -> DataFrame:
-    """Per row of ``df`` (which holds the features): the members' positive-class
-    probabilities, normalised to sum to 1, as ``_boost_probs``."""
-    out = df.select(key)
-    for c, m in enumerate(members):
-        scored = m.transform(df).select(key, vector_to_array("probability")[1].alias(f"_b{c}"))
-        out = out.join(scored, key)
-    total = sum(F.col(f"_b{c}") for c in range(len(members)))
-    arr = F.array(*[F.when(total > 0, F.col(f"_b{c}") / total).otherwise(F.lit(1.0 / len(members))) for c in range(len(members))])
-    return out.withColumn("_boost_probs", arr).drop(*[f"_b{c}" for c in range(len(members))])
 
-
-def train_disease_ensemble(spark, data_dir: str, seed: int = 42, boosted_params: dict | None = None):
-    """Forest and boosted members averaged with equal weight; metrics against both members."""
-    train, test, _ = disease_split(spark, data_dir, seed)
-    forest_model, members = common.run_parallel(
-        [lambda: fit_disease(train, seed), lambda: boosted_members(train, seed, boosted_params)], 2
-    )
-    test = test.withColumn("_tkey", F.col("record_id"))
-    fp = forest_model.transform(test).select("_tkey", "disease_label", vector_to_array("probability").alias("_forest_probs"))
-    both = fp.join(boosted_probabilities(members, test, "_tkey"), "_tkey")
-    avg = F.zip_with("_forest_probs", "_boost_probs", lambda a, b: (a + b) / F.lit(2.0))
-    ens = common.decode(both.withColumn("_ens", avg), list(DISEASE_NAMES), prob_col="_ens")
-    m = common.weighted_metrics(ens, "disease_label")
-    forest_acc = common.accuracy(common.decode(both, list(DISEASE_NAMES), prob_col="_forest_probs"), "disease_label")
-    boosted_acc = common.accuracy(common.decode(both, list(DISEASE_NAMES), prob_col="_boost_probs"), "disease_label")
+def train_disease_ensemble(spark, data_dir: str, seed: int = 42, boosted_params: dict | None = None, fitted=None, evaluate: bool = True):
+    """Fit the ensemble and compare it with both members; ``fitted`` and ``evaluate`` as in `train_quality`."""
+    train, test, med = disease_split(spark, data_dir, seed)
+    model = fitted or fit_disease_ensemble(train, med, seed, boosted_params)
+    if not evaluate:
+        return model, train.count(), {}
+    pred = model.transform(test).persist()
+    m = common.weighted_metrics(pred, "disease_label")
+    alone = {
+        member: common.accuracy(common.decode(pred, list(DISEASE_NAMES), f"{member}_probs"), "disease_label")
+        for member in ("forest", "boosted")
+    }
+    pred.unpersist()
     metrics = [
         ("accuracy", m["accuracy"], None),
         ("precision_w", m["precision_w"], None),
         ("recall_w", m["recall_w"], None),
         ("f1_w", m["f1_w"], None),
-        ("forest_accuracy", forest_acc, None),
-        ("boosted_accuracy", boosted_acc, None),
+        ("forest_accuracy", alone["forest"], None),
+        ("boosted_accuracy", alone["boosted"], None),
     ]
-    imp = _ensemble_importances(spark, forest_model.stages[-1], [m.stages[-1] for m in members])
-    return (forest_model, members), common.metric_rows(spark, metrics, with_label=False), {"importances": imp}
+    forest, *boosted = fitted_stages(model)
+    imp = _ensemble_importances(spark, forest, boosted)
+    return model, common.metric_rows(spark, metrics, with_label=False), {"importances": imp}
 
 
 def _ensemble_importances(spark, forest_model, boosted, k: int = 10) -> DataFrame:
@@ -404,7 +423,7 @@ def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None,
     that look at equally many features share forests.
     """
     g = grid or GRID
-    train, _, _ = disease_split(spark, data_dir, seed)
+    train, _, med = disease_split(spark, data_dir, seed)
     folded = cut_lineage(sampling.assign_folds(train, "_key", folds, "disease_label", seed))
     points = list(itertools.product(g["num_trees"], g["max_depth"], g["min_split"], g["min_leaf"], g["max_features"]))
     sizes = sorted(set(g["num_trees"]))
@@ -412,7 +431,7 @@ def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None,
 
     def prepared(i: int):
         rows = folded.where(F.col("fold") != i)
-        prep = Pipeline(stages=disease_pipeline(rows, seed).getStages()[:-1]).fit(rows)
+        prep = Pipeline(stages=disease_inputs(rows, med)).fit(rows)
         return cut_lineage(prep.transform(folded).select("features", "disease_label", "fold"))
 
     data = common.run_parallel([lambda i=i: prepared(i) for i in range(folds)])
@@ -429,7 +448,7 @@ def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None,
         rows.append((p, *common.mean_std([scores[depth, leaf, width[strategy], i][trees] for i in range(folds)])))
     best = max(range(len(rows)), key=lambda j: (rows[j][1], -j))
     trees, depth, _, leaf, feats = rows[best][0]
-    best_model = disease_pipeline(train, seed, trees, depth, leaf, weighted=False, subset=feats).fit(train)
+    best_model = disease_pipeline(train, med, seed, trees, depth, leaf, weighted=False, subset=feats).fit(train)
     table = spark.createDataFrame(
         [(p[0], p[1], p[2], p[3], p[4], m, s, j == best) for j, (p, m, s) in enumerate(rows)],
         "num_trees int, max_depth int, min_split int, min_leaf int, max_features string, mean_accuracy double, std_accuracy double, is_best boolean",

@@ -1,13 +1,9 @@
-"""Shared model plumbing: fitted SQL stages, probability decoding, storage,
-parallel cross-validation and out-of-bag accuracy.
-
-Fitted statistics (medians, means and scales) become ``SQLTransformer``
-stages of the saved ``PipelineModel``, so a reloaded model applies exactly
-the preprocessing it was trained with.
-"""
+"""Shared model plumbing: training statistics, parallel cross-validation,
+out-of-bag accuracy and metric tables."""
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
 from collections.abc import Callable
@@ -15,15 +11,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnos.functions.draws import uniform
+from limnos.models.stages import ClassNames, SettingsStage
 from limnos.operators import evaluation as ev
 from limnos.operators import sampling
-from limnos.session import checkpoint_root, cut_lineage, work_path
+from limnos.session import checkpoint_root, cut_lineage
 
 # Concurrent fits when cross-validating or bagging (each fit is a chain of small jobs).
 FIT_PARALLELISM = 8
@@ -38,32 +34,6 @@ def keyed(rows: DataFrame, out: str = "_key") -> DataFrame:
     return rows.withColumn("_occ", occ).withColumn(out, F.xxhash64(*[F.col(c) for c in cols], F.col("_occ"))).drop("_occ")
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of a model trained from ``data_dir``, under the checkpoint folder."""
-    return work_path(spark, "models", data_dir.rstrip("/"), name)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def fill_stage(values: dict[str, float], suffix: str = "_f") -> SQLTransformer:
-    """Stage adding ``<col><suffix>`` = col, or the stored value when NULL."""
-    cols = ", ".join(f"COALESCE(`{c}`, CAST({float(v)!r} AS DOUBLE)) AS `{c}{suffix}`" for c, v in values.items())
-    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
-
-
-def scale_stage(stats: dict[str, tuple[float, float]], source_suffix: str = "", suffix: str = "_z") -> SQLTransformer:
-    """Stage adding ``<col><suffix>`` = (x - mean) / scale for each stored (mean, scale)."""
-    cols = ", ".join(
-        f"(`{c}{source_suffix}` - CAST({float(m)!r} AS DOUBLE)) / CAST({float(s)!r} AS DOUBLE) AS `{c}{suffix}`"
-        for c, (m, s) in stats.items()
-    )
-    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
-
-
 def standard_stats(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     """Training mean and population std per column (std 0 scales by 1)."""
     row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
@@ -74,10 +44,6 @@ def standard_stats(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, flo
     return out
 
 
-def assembler(cols: list[str], out: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep")
-
-
 def forest(
     label: str,
     trees: int,
@@ -103,17 +69,13 @@ def forest(
 
 
 def decode(pred: DataFrame, names: list[str], prob_col: str = "probability") -> DataFrame:
-    """Add ``probs`` (array), ``code`` (arg-max, first on ties), ``confidence``, ``name`` and ``prob_map``."""
-    arr = vector_to_array(F.col(prob_col)) if prob_col == "probability" else F.col(prob_col)
-    d = pred.withColumn("probs", arr)
-    code = (F.array_position(F.col("probs"), F.array_max(F.col("probs"))) - 1).cast("int")
-    name_arr = F.array(*[F.lit(n) for n in names])
-    return (
-        d.withColumn("code", code)
-        .withColumn("confidence", F.array_max("probs"))
-        .withColumn("name", F.element_at(name_arr, F.col("code") + 1))
-        .withColumn("prob_map", F.map_from_arrays(name_arr, F.col("probs")))
-    )
+    """Decode class probabilities of a model without stored class names."""
+    return ClassNames(names=list(names), probabilities=prob_col).transform(pred)
+
+
+def preparation(pipeline: Pipeline) -> list:
+    """The stages of an unfitted pipeline before the first one that learns."""
+    return list(itertools.takewhile(lambda stage: isinstance(stage, SettingsStage), pipeline.getStages()))
 
 
 def run_parallel(tasks: list[Callable[[], object]], parallelism: int = FIT_PARALLELISM) -> list:
@@ -236,36 +198,3 @@ def importances(model, names: list[str]) -> list[tuple[str, float]]:
     """Impurity importances, descending."""
     imp = model.featureImportances.toArray().tolist()
     return sorted(zip(names, imp), key=lambda t: -t[1])
-
-
-def save_pipeline(model, path: str) -> None:
-    model.write().overwrite().save(f"{path}/model")
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")
-
-
-def load_or_fit(spark, path: str, fit_fn, save_fn, load_fn):
-    """Load the model saved in ``path``; fit and save it first when absent.
-
-    ``fit_fn`` returns the model and tables that scoring needs. The marker is
-    written last, so a stopped run never leaves half a model.
-    """
-    if not path_exists(spark, f"{path}/fitted/_SUCCESS"):
-        model, tables = fit_fn()
-        save_fn(model, path)
-        for name, table in tables.items():
-            table.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-        spark.range(1).write.mode("overwrite").parquet(f"{path}/fitted")
-    return load_fn(path)
-
-
-def load_or_evaluate(spark, path: str, evaluate_fn) -> DataFrame:
-    """Load the metrics saved in ``path``; compute and save them and their tables first when absent."""
-    if not path_exists(spark, f"{path}/metrics/_SUCCESS"):
-        metrics, tables = evaluate_fn()
-        for name, table in tables.items():
-            table.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
-        metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
-    return spark.read.parquet(f"{path}/metrics")

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnos.models import common
+from limnos.models.stages import ModelInputs
 from limnos.operators import profiling as prof
 from limnos.operators import sampling
 from limnos.session import cut_lineage
@@ -33,13 +34,12 @@ def fit(rows: DataFrame, params: dict | None = None, seed: int = 42, loss: str =
         featuresCol="_do_x", labelCol=TARGET, predictionCol=PREDICTION, lossType=loss, seed=seed,
         maxIter=p["maxIter"], maxDepth=p["maxDepth"], stepSize=p["stepSize"], subsamplingRate=p["subsamplingRate"],
     )
-    stages = [common.fill_stage(medians, "_do_f"), common.assembler([f"{c}_do_f" for c in REGRESSORS], "_do_x"), gbt]
-    return Pipeline(stages=stages).fit(rows)
+    inputs = ModelInputs(features=REGRESSORS, medians=[medians[c] for c in REGRESSORS], outputCol="_do_x")
+    return Pipeline(stages=[inputs, gbt]).fit(rows)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    out = model.transform(df)
-    return out.drop("_do_x", *[f"{c}_do_f" for c in REGRESSORS])
+    return model.transform(df).drop("_do_x")
 
 
 def regression_scores(pred: DataFrame) -> dict[str, float]:
@@ -65,7 +65,8 @@ def train_and_evaluate(
     """Hold out a seeded 20 %, fit, score, and cross-validate R squared on the training part.
 
     Returns (model fitted on the training part, metric rows). A model that is
-    already ``fitted`` is only evaluated; without ``evaluate`` there are no metrics.
+    already ``fitted`` is only evaluated; without ``evaluate`` the number of
+    training rows comes in place of metrics.
     """
     spark = rows.sparkSession
     data = common.keyed(rows.select(*REGRESSORS, TARGET, *[c for c in rows.columns if c not in (*REGRESSORS, TARGET)]))
@@ -77,7 +78,7 @@ def train_and_evaluate(
         return fitted or fit(train, params, seed)
 
     if not evaluate:
-        return fit_train(), None
+        return fit_train(), train.count()
 
     def cv():
         return common.cross_validate(
@@ -112,24 +113,3 @@ def impute(df: DataFrame, model: PipelineModel, overwrite: bool = False) -> Data
     out = scored.withColumn("do_imputed", F.when(fill, F.lit(1)).otherwise(F.col("do_imputed")).cast("int"))
     out = out.withColumn(TARGET, F.when(fill, F.col(PREDICTION)).otherwise(F.col(TARGET)))
     return out.drop(PREDICTION)
-
-
-def load_or_fit(spark: SparkSession, data_dir: str, rows_fn, params: dict | None = None) -> PipelineModel:
-    """The imputer saved for ``data_dir``, fitted and saved first if absent."""
-    return common.load_or_fit(
-        spark,
-        common.model_dir(spark, data_dir, "do_imputer"),
-        lambda: (train_and_evaluate(rows_fn(), params, evaluate=False)[0], {}),
-        common.save_pipeline,
-        common.load_pipeline,
-    )
-
-
-def load_or_evaluate(spark: SparkSession, data_dir: str, rows_fn, params: dict | None = None) -> DataFrame:
-    """The saved imputer's metrics, computed and saved first if absent."""
-    model = load_or_fit(spark, data_dir, rows_fn, params)
-    return common.load_or_evaluate(
-        spark,
-        common.model_dir(spark, data_dir, "do_imputer"),
-        lambda: (train_and_evaluate(rows_fn(), params, fitted=model)[1], {}),
-    )

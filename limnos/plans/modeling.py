@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnos.constants import CONTAMINATION_TYPES, DISEASE_NAMES, POLLUTION_LEVELS, SENSORS, UNSAFE_WQI
+from limnos.constants import DISEASE_NAMES, SENSORS, UNSAFE_WQI
 from limnos.functions import advice
 from limnos.functions import disease as dz
 from limnos.functions.forecast import time_to_unsafe, timeline, trend
@@ -20,43 +20,42 @@ from limnos.functions.wqi import band, wqi
 from limnos.models import classifiers as clf
 from limnos.models import common
 from limnos.models import forecaster as fc
-from limnos.models import imputer
+from limnos.models import imputer, store
+from limnos.models.stages import stored_settings
 from limnos.operators import timeseries as tsops
 from limnos.plans import feeds, history
 from limnos.plans import training as sets
-from limnos.session import cut_lineage, join_dimension
+from limnos.session import cut_lineage, join_dimension, path_exists
 
 # ----------------------------------------------------------------- storage
 
 
-def _fitted(spark: SparkSession, data_dir: str, name: str, train_fn):
-    """The saved model ``name``, fitted and saved first when absent; never evaluated here."""
-
-    def fit():
-        model, _, tables = train_fn(spark, data_dir, evaluate=False)
-        return model, tables
-
-    path = common.model_dir(spark, data_dir, name)
-    return common.load_or_fit(spark, path, fit, common.save_pipeline, common.load_pipeline)
+def _fitted(spark: SparkSession, data_dir: str, name: str, train_fn, refit: bool = False) -> store.StoredModel:
+    """The stored model ``name``, fitted and saved first when absent; never evaluated here."""
+    path = store.model_dir(spark, data_dir, name)
+    return store.load_or_fit(spark, path, lambda: train_fn(spark, data_dir, evaluate=False)[:2], refit)
 
 
 def _metrics(spark: SparkSession, data_dir: str, name: str, train_fn) -> DataFrame:
-    """The saved metrics of model ``name``, which is saved before it is evaluated."""
-    model = _fitted(spark, data_dir, name, train_fn)
-    path = common.model_dir(spark, data_dir, name)
-    return common.load_or_evaluate(spark, path, lambda: train_fn(spark, data_dir, fitted=model)[1:])
+    """The metrics of the stored model ``name``, which is saved before it is evaluated."""
+    stored = _fitted(spark, data_dir, name, train_fn)
+    return store.load_or_evaluate(spark, stored, lambda: train_fn(spark, data_dir, fitted=stored.model)[1:])
 
 
 # -------------------------------------------------------------- DO imputer
 
 
-def do_imputer(spark: SparkSession, data_dir: str):
-    return imputer.load_or_fit(spark, data_dir, lambda: sets.do_training_set(spark, data_dir))
+def _train_do_imputer(spark: SparkSession, data_dir: str, **options):
+    return *imputer.train_and_evaluate(sets.do_training_set(spark, data_dir), **options), {}
+
+
+def do_imputer(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return _fitted(spark, data_dir, "do_imputer", _train_do_imputer).model
 
 
 def do_imputer_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the DO imputer; its held-out and cross-validated scores."""
-    return imputer.load_or_evaluate(spark, data_dir, lambda: sets.do_training_set(spark, data_dir))
+    return _metrics(spark, data_dir, "do_imputer", _train_do_imputer)
 
 
 def do_gap_imputation(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
@@ -70,7 +69,7 @@ def do_gap_imputation(spark: SparkSession, data_dir: str, overwrite: bool = Fals
 
 
 def quality_model(spark: SparkSession, data_dir: str):
-    return _fitted(spark, data_dir, "quality", clf.train_quality)
+    return _fitted(spark, data_dir, "quality", clf.train_quality).model
 
 
 def quality_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +79,9 @@ def quality_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_quality(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Add WQI (if absent), pollution level, status, confidence and the three probabilities."""
-    d = df if "wqi" in df.columns else df.withColumn("wqi", wqi())
-    pred = common.decode(model.transform(d), list(POLLUTION_LEVELS))
-    return pred.select(
-        *d.columns,
+    return model.transform(df).select(
+        *df.columns,
+        *([] if "wqi" in df.columns else ["wqi"]),
         F.col("code").alias("pollution_level"),
         F.col("name").alias("status"),
         "confidence",
@@ -118,7 +116,7 @@ def series_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_model(spark: SparkSession, data_dir: str):
-    return _fitted(spark, data_dir, "contamination", clf.train_contamination)
+    return _fitted(spark, data_dir, "contamination", clf.train_contamination).model
 
 
 def contamination_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +127,7 @@ def contamination_model_training(spark: SparkSession, data_dir: str) -> DataFram
 def classify_contamination(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Add type, confidence, probabilities, severity and description (DO must be filled first)."""
     spark = df.sparkSession
-    pred = common.decode(model.transform(df), list(CONTAMINATION_TYPES))
-    out = pred.select(
+    out = model.transform(df).select(
         *df.columns,
         F.col("name").alias("contamination_type"),
         "confidence",
@@ -163,7 +160,7 @@ def contamination_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disease_model(spark: SparkSession, data_dir: str):
-    return _fitted(spark, data_dir, "disease", clf.train_disease)
+    return _fitted(spark, data_dir, "disease", clf.train_disease).model
 
 
 def disease_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,35 +168,14 @@ def disease_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, data_dir, "disease", clf.train_disease)
 
 
-def disease_medians_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    disease_model(spark, data_dir)
-    return spark.read.parquet(common.model_dir(spark, data_dir, "disease") + "/medians")
-
-
-def predict_disease(df: DataFrame, model: PipelineModel, medians: DataFrame) -> DataFrame:
+def predict_disease(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Disease, code, confidence, probabilities, severity, warning and actions per reading.
 
     The ten inputs come from the reading's own sensors (its own TDS); gaps
-    take the stored training medians.
+    take the training medians stored with the model.
     """
     spark = df.sparkSession
-    m = {r["feature"]: r["median"] for r in medians.collect()}
-    fill = {"ph": m["ph"], "turbidity": m["turbidity_ntu"], "do_mg_l": m["do_mg_l"], "temperature": m["temperature_c"]}
-    tds_fill = float(min(max(m["contaminant_ppm"] * 100.0 + 150.0, 50.0), 2000.0))
-    base = df.select(
-        "*", *[F.coalesce(F.col(c), F.lit(float(v))).alias(f"_in_{c}") for c, v in fill.items()],
-        F.coalesce(F.col("tds"), F.lit(tds_fill)).alias("_in_tds"),
-    )
-    eng = dz.engineered("_in_ph", "_in_turbidity", "_in_tds", "_in_do_mg_l", "_in_temperature")
-    feats = base.select(
-        *df.columns,
-        *[F.col(f"_in_{c}").alias(f"_feat_{c}") for c in ("ph", "turbidity", "do_mg_l", "temperature", "tds")],
-        *[v.alias(f"_feat_{k}") for k, v in eng.items()],
-    )
-    ready = feats.select("*", *[F.col(f"_feat_{c}").alias(c) for c in clf.DISEASE_COLS if c not in df.columns])
-    # The pipeline reads the ten features by name; sensor columns already hold the filled inputs.
-    ready = ready.withColumns({c: F.col(f"_feat_{c}") for c in clf.DISEASE_COLS})
-    pred = common.decode(model.transform(ready), list(DISEASE_NAMES))
+    pred = model.transform(df)
     out = pred.select(
         *df.columns,
         F.col("code").alias("disease_code"),
@@ -219,7 +195,7 @@ def predict_disease(df: DataFrame, model: PipelineModel, medians: DataFrame) ->
 def disease_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both are fitted side by side when absent; the readings then load the saved imputer.
     model, _ = common.run_parallel([lambda: disease_model(spark, data_dir), lambda: do_imputer(spark, data_dir)])
-    return predict_disease(imputed_live_readings(spark, data_dir), model, disease_medians_stored(spark, data_dir))
+    return predict_disease(imputed_live_readings(spark, data_dir), model)
 
 
 def disease_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,35 +223,15 @@ def disease_class_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _save_ensemble(models, path):
-    forest_model, members = models
-    forest_model.write().overwrite().save(f"{path}/model/forest")
-    for c, m in enumerate(members):
-        m.write().overwrite().save(f"{path}/model/boosted_{c}")
-
-
-def _load_ensemble(path):
-    forest_model = PipelineModel.load(f"{path}/model/forest")
-    members = [PipelineModel.load(f"{path}/model/boosted_{c}") for c in range(len(DISEASE_NAMES))]
-    return forest_model, members
-
-
 def disease_ensemble_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the forest + boosted ensemble; its metrics against both members."""
-    path = common.model_dir(spark, data_dir, "disease_ensemble")
-
-    def train():
-        models, metrics, tables = clf.train_disease_ensemble(spark, data_dir)
-        _save_ensemble(models, path)
-        return metrics, tables
-
-    return common.load_or_evaluate(spark, path, train)
+    return _metrics(spark, data_dir, "disease_ensemble", clf.train_disease_ensemble)
 
 
 def disease_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid search of forest settings by five-fold accuracy; the best refitted and saved."""
-    path = common.model_dir(spark, data_dir, "disease_tuning")
-    if not common.path_exists(spark, f"{path}/grid/_SUCCESS"):
+    path = store.model_dir(spark, data_dir, "disease_tuning")
+    if not path_exists(spark, f"{path}/grid/_SUCCESS"):
         best, table = clf.tune_disease(spark, data_dir)
         best.write().overwrite().save(f"{path}/model")
         table.coalesce(1).write.mode("overwrite").parquet(f"{path}/grid")
@@ -285,28 +241,30 @@ def disease_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- forecaster
 
 
-def forecaster(spark: SparkSession, data_dir: str):
-    path = common.model_dir(spark, data_dir, "forecaster")
-    if not common.path_exists(spark, f"{path}/metrics/_SUCCESS"):
-        seqs = cut_lineage(history.sequences(spark, data_dir))
-        scaling = cut_lineage(history.scaling_stats(seqs))
-        model = fc.fit(seqs, scaling)
-        base = {r["split"]: r["mae"] for r in history.ev.forecast_error(seqs.withColumn("forecast", F.array_repeat("anchor_wqi", 4))).collect()}
-        metrics = common.metric_rows(spark, fc.evaluate(model, seqs, base.get("test")))
-        fc.save(spark, model, scaling, metrics, path)
-    return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/metrics")
+def _train_forecaster(spark: SparkSession, data_dir: str, fitted: PipelineModel | None = None, evaluate: bool = True):
+    seqs = cut_lineage(history.sequences(spark, data_dir))
+    model = fitted or fc.fit(seqs, history.scaling_stats(seqs))
+    if not evaluate:
+        return model, seqs.where(F.col("split") == "train").count(), {}
+    repeated = history.ev.forecast_error(seqs.withColumn("forecast", F.array_repeat("anchor_wqi", 4)))
+    baseline = {r["split"]: r["mae"] for r in repeated.collect()}
+    return model, common.metric_rows(spark, fc.evaluate(model, seqs, baseline.get("test"))), {}
+
+
+def forecaster(spark: SparkSession, data_dir: str) -> PipelineModel:
+    return _fitted(spark, data_dir, "forecaster", _train_forecaster).model
 
 
 def forecaster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the WQI forecaster; errors, crossings, readiness and baseline."""
-    return forecaster(spark, data_dir)[1]
+    return _metrics(spark, data_dir, "forecaster", _train_forecaster)
 
 
 def forecast_reports(rows: DataFrame, model: PipelineModel, ts_col: str, threshold: float = UNSAFE_WQI) -> DataFrame:
     """Forecast fields for rows carrying ``history`` (four readings) and ``have``."""
     ready = rows.where(F.col("have") == 4)
     waiting = rows.where(F.col("have") < 4).withColumn("forecast", F.lit(None).cast("array<double>"))
-    scored = fc.forecast(model, ready).select(*rows.columns, "forecast").unionByName(waiting)
+    scored = model.transform(ready).select(*rows.columns, "forecast").unionByName(waiting)
     t = time_to_unsafe("forecast", ts_col, threshold)
     return scored.select(
         "*",
@@ -329,7 +287,7 @@ def forecast_reports(rows: DataFrame, model: PipelineModel, ts_col: str, thresho
 
 def wqi_forecast_scoring(spark: SparkSession, data_dir: str, threshold: float = UNSAFE_WQI) -> DataFrame:
     """Every three-hour period with the next twelve hours forecast and a time to unsafe."""
-    model, _ = forecaster(spark, data_dir)
+    model = forecaster(spark, data_dir)
     s = history.series(spark, data_dir)
     w = Window.partitionBy("station_id").orderBy("bucket_start")
     item = F.struct(*[F.col(c) for c in SENSORS])
@@ -345,41 +303,46 @@ def wqi_forecast_scoring(spark: SparkSession, data_dir: str, threshold: float =
 # ------------------------------------------------------------------ report
 
 
+TRAINED = {
+    "do_imputer": _train_do_imputer,
+    "quality": clf.train_quality,
+    "contamination": clf.train_contamination,
+    "disease": clf.train_disease,
+    "disease_ensemble": clf.train_disease_ensemble,
+    "forecaster": _train_forecaster,
+}
+
+
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training-set sizes and evaluation metrics of every fitted model in one table."""
-    parts = {
-        "do_imputer": do_imputer_training(spark, data_dir).withColumn("label", F.lit(None).cast("string")),
-        "quality": quality_model_training(spark, data_dir),
-        "contamination": contamination_model_training(spark, data_dir).withColumn("label", F.lit(None).cast("string")),
-        "disease": disease_model_training(spark, data_dir),
-        "disease_ensemble": disease_ensemble_training(spark, data_dir).withColumn("label", F.lit(None).cast("string")),
-        "forecaster": forecaster_training(spark, data_dir),
-    }
-    sizes = {
-        "do_imputer": "train_rows", "quality": "train_rows", "contamination": "train_rows", "disease": "train_rows",
-        "disease_ensemble": "train_rows",
-    }
+    """Training-set sizes and evaluation metrics of every fitted model in one table.
+
+    All values belong to the run that made the stored model: its size is in the
+    log of runs, its metrics lie in the run's folder.
+    """
     out = None
-    for name, m in parts.items():
-        rows = m.select(F.lit(name).alias("model"), "metric", "value", "label")
-        if name in sizes:
-            src = parts["disease"] if name == "disease_ensemble" else m
-            size = src.where(F.col("metric") == sizes[name]).select(
-                F.lit(name).alias("model"), F.lit("training_rows").alias("metric"), "value", F.lit(None).cast("string").alias("label")
-            )
-            rows = rows.unionByName(size)
+    for name, train_fn in TRAINED.items():
+        metrics = _metrics(spark, data_dir, name, train_fn)
+        size = common.metric_rows(spark, [("training_rows", _fitted(spark, data_dir, name, train_fn).training_rows, None)])
+        rows = size.unionByName(metrics, allowMissingColumns=True).select(F.lit(name).alias("model"), "metric", "value", "label")
         out = rows if out is None else out.unionByName(rows)
-    seqs = history.sequences(spark, data_dir)
-    fc_rows = seqs.where(F.col("split") == "train").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.lit("forecaster").alias("model"), F.lit("training_rows").alias("metric"), "value", F.lit(None).cast("string").alias("label")
-    )
-    return out.unionByName(fc_rows)
+    return out
+
+
+def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings stored with every fitted model: inputs, medians, scales, class names, ranges and weights.
+
+    All of them are read back from the stored models, which need nothing else to score readings.
+    """
+    fits = [lambda name=name, fn=fn: _fitted(spark, data_dir, name, fn).model for name, fn in TRAINED.items()]
+    models = dict(zip(TRAINED, common.run_parallel(fits)))
+    rows = [(name, *setting) for name, model in models.items() for setting in stored_settings(model)]
+    return spark.createDataFrame(rows, "model string, setting string, name string, value double")
 
 
 # -------------------------------------------------------------- assessment
 
 
-def assess(readings: DataFrame, do_model, quality, contamination, disease, disease_medians, forecast_model, threshold: float = UNSAFE_WQI) -> DataFrame:
+def assess(readings: DataFrame, do_model, quality, contamination, disease, forecast_model, threshold: float = UNSAFE_WQI) -> DataFrame:
     """All models on every reading in one pass: DO imputed once, then quality,
     contamination, disease and the forecast report from the last four readings."""
     r = imputer.impute(readings, do_model).select(*readings.columns)
@@ -388,7 +351,7 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
     c = classify_contamination(q, contamination).withColumnRenamed("confidence", "contamination_confidence").withColumnRenamed(
         "probabilities", "contamination_probabilities"
     ).withColumnRenamed("severity", "contamination_severity")
-    d = predict_disease(c, disease, disease_medians)
+    d = predict_disease(c, disease)
     d = d.withColumnRenamed("confidence", "disease_confidence").withColumnRenamed("probabilities", "disease_probabilities").withColumnRenamed(
         "severity", "disease_severity"
     )
@@ -399,7 +362,7 @@ def assess(readings: DataFrame, do_model, quality, contamination, disease, disea
 
 
 def assessment_models(spark: SparkSession, data_dir: str) -> list:
-    """The DO imputer, the three classifiers and the forecaster with its metrics.
+    """The DO imputer, the three classifiers and the forecaster.
 
     Those that are absent are fitted side by side: a fit is a long chain of small jobs, which leave cores idle.
     """
@@ -409,9 +372,7 @@ def assessment_models(spark: SparkSession, data_dir: str) -> list:
 
 def batch_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live reading assessed by all models, with its forecast report."""
-    do_model, quality, contamination, disease, (fmodel, _) = assessment_models(spark, data_dir)
-    readings = feeds.live_readings(spark, data_dir)
-    a = assess(readings, do_model, quality, contamination, disease, disease_medians_stored(spark, data_dir), fmodel)
+    a = assess(feeds.live_readings(spark, data_dir), *assessment_models(spark, data_dir))
     return a.select(
         "station_id", "entry_id", "ts", *SENSORS, "do_imputed", "wqi", "wqi_band", "pollution_level", F.col("quality_status").alias("status"),
         "quality_confidence", "contamination_type", "contamination_confidence", "contamination_severity", "description",
@@ -460,7 +421,7 @@ def publish_alerts(spark: SparkSession, data_dir: str, sender=None, endpoint: st
 
     alerts = alert_feed(spark, data_dir)
     sent = work_path(spark, "alerts_sent", data_dir.rstrip("/"))
-    if common.path_exists(spark, f"{sent}/_SUCCESS"):
+    if path_exists(spark, f"{sent}/_SUCCESS"):
         alerts = alerts.join(spark.read.parquet(sent), ["station_id", "entry_id"], "left_anti")
     alerts = alerts.persist()
     publish(alerts, sender or http_sender(endpoint))
@@ -519,7 +480,7 @@ def disease_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The human-readable forecast alert of every period with a forecast."""
-    model, _ = forecaster(spark, data_dir)
+    model = forecaster(spark, data_dir)
     s = history.series(spark, data_dir)
     w = Window.partitionBy("station_id").orderBy("bucket_start")
     item = F.struct(*[F.col(c) for c in SENSORS])

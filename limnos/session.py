@@ -28,7 +28,7 @@ RECOMMENDED_CONF = {
 
 # Version of the layout of job state (stream state, saved models, merge logs).
 # Changing a state schema bumps it, so old checkpoints are never restarted.
-STATE_LAYOUT_VERSION = "2"
+STATE_LAYOUT_VERSION = "3"
 
 # Largest dimension (in rows) that a job broadcasts to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -63,6 +63,13 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/v{STATE_LAYOUT_VERSION}-{key}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)

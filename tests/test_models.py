@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from limnos.constants import CONTAMINATION_TYPES, DISEASE_NAMES
+from limnos.constants import DISEASE_NAMES
 from limnos.models import classifiers as clf
 from limnos.models import common, imputer
 from limnos.plans import training as sets
@@ -36,7 +36,7 @@ def test_contamination_forest_beats_majority_and_probabilities_sum_to_one(spark,
     train = rows.where(F.dayofmonth("ts") % 5 != 0)
     test = rows.where(F.dayofmonth("ts") % 5 == 0)
     model = clf.contamination_pipeline(train, trees=20).fit(train)
-    pred = common.decode(model.transform(test), list(CONTAMINATION_TYPES))
+    pred = model.transform(test)
     acc = common.accuracy(pred, "type_code")
     majority = test.groupBy("type_code").count().agg(F.max("count")).first()[0] / test.count()
     assert acc > majority
