@@ -8,7 +8,7 @@ the station's field map, parsed strictly and validated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnos.functions.parsing import parse_decimal, parse_utc_instant
@@ -30,17 +30,18 @@ def feed_elements(envelopes: DataFrame) -> DataFrame:
         "envelope_id",
         "landed_at",
         F.col("channel.id").alias("channel_id"),
+        F.col("channel.name").alias("channel_name"),
         F.explode("feeds").alias("e"),
-    ).select("envelope_id", "landed_at", "channel_id", "e.*")
+    ).select("envelope_id", "landed_at", "channel_id", "channel_name", "e.*")
 
 
-def distinct_entries(elements: DataFrame) -> DataFrame:
-    """One row per (channel_id, entry_id) with its fields, copy count and landing times.
+def distinct_entries(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (channel_id, entry_id) with its fields, those in ``keep``, copy count and landing times.
 
     Repeats of an entry should be identical; if not, the copy from the
     earliest landed envelope is kept, so the choice is deterministic.
     """
-    payload = F.struct("created_at", *FIELDS)
+    payload = F.struct("created_at", *FIELDS, *keep)
     return (
         elements.groupBy("channel_id", "entry_id")
         .agg(
@@ -77,8 +78,14 @@ def map_fields(entries: DataFrame, stations: DataFrame) -> DataFrame:
     return mapped.withColumn("reason", reason)
 
 
-def to_readings(mapped: DataFrame) -> DataFrame:
-    """Accepted candidates in the canonical reading layout."""
+def raw_columns() -> list[Column]:
+    """The channel and the feed entry as they landed."""
+    channel = F.struct(F.col("channel_id").alias("id"), F.col("channel_name").alias("name"))
+    return [channel.alias("raw_channel"), F.struct("entry_id", "created_at", *FIELDS).alias("raw_feed")]
+
+
+def to_readings(mapped: DataFrame, *more: Column | str) -> DataFrame:
+    """Accepted candidates in the canonical reading layout, with ``more`` columns behind it."""
     turb = F.col("_turbidity")
     cond = F.col("_conductivity")
     return mapped.where(F.col("reason").isNull()).select(
@@ -91,13 +98,14 @@ def to_readings(mapped: DataFrame) -> DataFrame:
         F.col("_dissolved_oxygen").alias("do_mg_l"),
         F.col("_temperature").alias("temperature"),
         F.lit(0).alias("do_imputed"),
+        *more,
     )
 
 
-def to_rejects(mapped: DataFrame) -> DataFrame:
+def to_rejects(mapped: DataFrame, *more: str) -> DataFrame:
     """Rejected candidates with their reason and raw fields, for quarantine."""
     return mapped.where(F.col("reason").isNotNull()).select(
-        "channel_id", "entry_id", "reason", "created_at", *FIELDS, "first_landed_at"
+        "channel_id", "entry_id", "reason", "created_at", *FIELDS, "first_landed_at", *more
     )
 
 
