@@ -109,10 +109,14 @@ def to_rejects(mapped: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def ingest_feed(envelopes: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Canonical readings, one per accepted (station_id, entry_id), and the rejects."""
-    mapped = map_fields(distinct_entries(feed_elements(envelopes)), stations)
-    return to_readings(mapped), to_rejects(mapped)
+def ingest_feed(envelopes: DataFrame, stations: DataFrame, raw: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Canonical readings, one per accepted (station_id, entry_id), and the rejects.
+
+    With ``raw``, readings keep their channel and feed entry as they landed.
+    """
+    entries = distinct_entries(feed_elements(envelopes), ("channel_name",) if raw else ())
+    mapped = map_fields(entries, stations)
+    return to_readings(mapped, *(raw_columns() if raw else ())), to_rejects(mapped)
 
 
 def reject_summary(envelopes: DataFrame, stations: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations")
 
 
-def live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted live readings, one per (station_id, entry_id)."""
-    readings, _ = feedops.ingest_feed(envelopes(spark, data_dir), stations(spark, data_dir))
+def live_readings(spark: SparkSession, data_dir: str, raw: bool = False) -> DataFrame:
+    """Accepted live readings, one per (station_id, entry_id); with ``raw``, the channel and feed entry as landed too."""
+    readings, _ = feedops.ingest_feed(envelopes(spark, data_dir), stations(spark, data_dir), raw)
     return readings
 
 

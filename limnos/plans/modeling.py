@@ -8,8 +8,10 @@ that needs a model loads it, training and saving it first when absent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnos.constants import DISEASE_NAMES, SENSORS, UNSAFE_WQI
@@ -25,7 +27,8 @@ from limnos.models.stages import stored_settings
 from limnos.operators import timeseries as tsops
 from limnos.plans import feeds, history
 from limnos.plans import training as sets
-from limnos.session import cut_lineage, join_dimension, path_exists
+from limnos.session import cut_lineage, join_dimension, path_exists, work_path
+from limnos.sources.publish import deliver, http_sender
 
 # ----------------------------------------------------------------- storage
 
@@ -125,7 +128,7 @@ def contamination_model_training(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def classify_contamination(df: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add type, confidence, probabilities, severity and description (DO must be filled first)."""
+    """Add type, confidence, probabilities, severity, description and action (DO must be filled first)."""
     spark = df.sparkSession
     out = model.transform(df).select(
         *df.columns,
@@ -133,11 +136,10 @@ def classify_contamination(df: DataFrame, model: PipelineModel) -> DataFrame:
         "confidence",
         F.col("prob_map").alias("probabilities"),
     )
-    dim = advice.contamination_advice(spark).select("contamination_type", "severity", "description")
+    dim = advice.contamination_advice(spark)
     out = join_dimension(out, dim, "contamination_type", "left")
-    return out.withColumn("severity", F.coalesce("severity", F.lit(advice.UNKNOWN_CONTAMINATION[0]))).withColumn(
-        "description", F.coalesce("description", F.lit(advice.UNKNOWN_CONTAMINATION[1]))
-    )
+    unknown = zip(("severity", "description", "action"), advice.UNKNOWN_CONTAMINATION)
+    return out.withColumns({c: F.coalesce(c, F.lit(text)) for c, text in unknown})
 
 
 def imputed_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +210,18 @@ def disease_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disease_class_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four disease classes of every scored reading, most probable first."""
-    s = disease_scored(spark, data_dir)
-    ranked = F.array_sort(
-        F.transform("_probs", lambda p, i: F.struct((-p).alias("neg"), i.alias("code"), p.alias("p")))
-    )
-    out = s.select("station_id", "entry_id", F.posexplode(ranked).alias("pos", "r"))
+    return rank_diseases(disease_scored(spark, data_dir))
+
+
+def ranked_probabilities() -> Column:
+    """Codes and probabilities, most probable first and the lower code first on ties."""
+    return F.array_sort(F.transform("_probs", lambda p, i: F.struct((-p).alias("neg"), i.alias("code"), p.alias("p"))))
+
+
+def rank_diseases(scored: DataFrame) -> DataFrame:
+    """One row for each disease class of each reading."""
+    ranked = ranked_probabilities()
+    out = scored.select("station_id", "entry_id", F.posexplode(ranked).alias("pos", "r"))
     return out.select(
         "station_id",
         "entry_id",
@@ -342,23 +351,28 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- assessment
 
 
-def assess(readings: DataFrame, do_model, quality, contamination, disease, forecast_model, threshold: float = UNSAFE_WQI) -> DataFrame:
-    """All models on every reading in one pass: DO imputed once, then quality,
-    contamination, disease and the forecast report from the last four readings."""
-    r = imputer.impute(readings, do_model).select(*readings.columns)
-    r = r.withColumn("wqi", wqi()).withColumn("wqi_band", band("wqi"))
-    q = classify_quality(r, quality).withColumnRenamed("confidence", "quality_confidence").withColumnRenamed("status", "quality_status")
-    c = classify_contamination(q, contamination).withColumnRenamed("confidence", "contamination_confidence").withColumnRenamed(
-        "probabilities", "contamination_probabilities"
-    ).withColumnRenamed("severity", "contamination_severity")
-    d = predict_disease(c, disease)
-    d = d.withColumnRenamed("confidence", "disease_confidence").withColumnRenamed("probabilities", "disease_probabilities").withColumnRenamed(
-        "severity", "disease_severity"
+def assess(readings: DataFrame, quality, contamination, disease, forecast_model, threshold: float = UNSAFE_WQI) -> DataFrame:
+    """All models on readings with filled DO and their station's last four as ``history``, ``have`` of them."""
+    h = readings.withColumn("history", F.transform("history", lambda x: x.dropFields("ts")))
+    q = classify_quality(h.withColumn("wqi", wqi()).withColumn("wqi_band", band("wqi")), quality)
+    c = classify_contamination(q.withColumnRenamed("confidence", "quality_confidence"), contamination)
+    c = c.withColumnsRenamed(
+        {name: f"contamination_{name}" for name in ("confidence", "probabilities", "severity")} | {"action": "contamination_action"}
+    )
+    d = predict_disease(c, disease).withColumnsRenamed({name: f"disease_{name}" for name in ("confidence", "probabilities", "severity")})
+    report = forecast_reports(d, forecast_model, "ts", threshold)
+    return report.select(
+        "station_id", "entry_id", "ts", *SENSORS, "do_imputed", *[c for c in ("raw_channel", "raw_feed") if c in readings.columns],
+        "wqi", "wqi_band", "pollution_level", "status", "quality_confidence", "contamination_type", "contamination_confidence",
+        "contamination_severity", "contamination_action", "description", "disease_code", "predicted_disease", "disease_confidence",
+        "disease_severity", "health_warning", "actions", F.col("_probs").alias("disease_probs"), "disease_probabilities",
+        "contamination_probabilities", "prob_safe", "prob_degrading", "prob_unsafe",
+        F.struct(
+            F.col("forecast").isNotNull().alias("available"), F.col("forecast_status").alias("status"),
+            "forecast", "required_readings", "min_wqi", "max_wqi", "trend", "confidence", "will_become_unsafe",
+            "hours_to_unsafe", "alert_level", "estimated_unsafe_time", "unsafe_wqi", "final_wqi", "outlook", "timeline",
+        ).alias("degradation"),
     )
-    h = tsops.trailing_history(d).drop("status", "required_readings")
-    h = h.withColumn("history", F.transform("history", lambda x: x.dropFields("ts")))
-    rep = forecast_reports(h, forecast_model, "ts", threshold)
-    return rep
 
 
 def assessment_models(spark: SparkSession, data_dir: str) -> list:
@@ -372,66 +386,61 @@ def assessment_models(spark: SparkSession, data_dir: str) -> list:
 
 def batch_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live reading assessed by all models, with its forecast report."""
-    a = assess(feeds.live_readings(spark, data_dir), *assessment_models(spark, data_dir))
-    return a.select(
-        "station_id", "entry_id", "ts", *SENSORS, "do_imputed", "wqi", "wqi_band", "pollution_level", F.col("quality_status").alias("status"),
-        "quality_confidence", "contamination_type", "contamination_confidence", "contamination_severity", "description",
-        "disease_code", "predicted_disease", "disease_confidence", "disease_severity", "health_warning", "actions",
-        F.col("_probs").alias("disease_probs"), "disease_probabilities",
-        "contamination_probabilities", "prob_safe", "prob_degrading", "prob_unsafe",
-        F.struct(
-            F.col("forecast").isNotNull().alias("available"), F.col("forecast_status").alias("status"),
-            "forecast", "required_readings", "min_wqi", "max_wqi", "trend", "confidence", "will_become_unsafe",
-            "hours_to_unsafe", "alert_level", "estimated_unsafe_time", "unsafe_wqi", "final_wqi", "outlook", "timeline",
-        ).alias("degradation"),
-    )
+    do_model, *models = assessment_models(spark, data_dir)
+    readings = feeds.live_readings(spark, data_dir, raw=True)
+    filled = imputer.impute(readings, do_model).select(*readings.columns)
+    return assess(tsops.trailing_history(filled).drop("status", "required_readings"), *models)
 
 
 # ------------------------------------------------------------------ alerts
 
+ALERT_KEYS = ["station_id", "entry_id"]
 
-def alerts_from(contamination: DataFrame, disease: DataFrame, readings: DataFrame) -> DataFrame:
-    """Alerts where contamination is present and not safe, or disease severity is HIGH or CRITICAL."""
-    j = contamination.select("station_id", "entry_id", "contamination_type", F.col("severity").alias("c_sev"), "description").join(
-        disease.select("station_id", "entry_id", F.col("severity").alias("d_sev"), "health_warning"), ["station_id", "entry_id"]
-    ).join(readings.select("station_id", "entry_id", "ts"), ["station_id", "entry_id"])
-    contaminated = F.col("contamination_type").isNotNull() & (F.col("contamination_type") != "safe")
-    risky = F.col("d_sev").isin("HIGH", "CRITICAL")
-    cause = F.when(contaminated, "contamination").otherwise("disease")
-    level = F.when(contaminated, F.col("c_sev")).otherwise(F.col("d_sev"))
-    detail = F.when(contaminated, F.coalesce("description", F.lit(advice.DEFAULT_ALERT_DETAIL))).otherwise(
-        F.coalesce("health_warning", F.lit(advice.DEFAULT_ALERT_DETAIL))
-    )
-    return j.where(contaminated | risky).select("station_id", "entry_id", "ts", cause.alias("cause"), level.alias("level"), detail.alias("detail"))
 
+def alerts_of(scored: DataFrame) -> DataFrame:
+    """Alerts of readings whose contamination is known and not safe, or whose disease severity is HIGH or CRITICAL.
 
-def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for assessed live readings showing contamination or high disease risk."""
-    return alerts_from(contamination_scoring(spark, data_dir), disease_risk_scoring(spark, data_dir), feeds.live_readings(spark, data_dir))
+    Contamination goes before disease where both hold.
+    """
+    contaminated = F.col("contamination_type").isNotNull() & (F.col("contamination_type") != "safe")
+    risky = F.col("disease_severity").isin("HIGH", "CRITICAL")
+    kind, kept = F.when(contaminated, "contamination").otherwise("disease"), scored.where(contaminated | risky)
+    return kept.select(
+        "station_id",
+        "entry_id",
+        "ts",
+        kind.alias("cause"),
+        F.when(contaminated, F.col("contamination_severity")).otherwise(F.col("disease_severity")).alias("level"),
+        F.coalesce(F.when(contaminated, F.col("description")).otherwise(F.col("health_warning")), F.lit(advice.DEFAULT_ALERT_DETAIL)).alias("detail"),
+    )
 
 
-def publish_alerts(spark: SparkSession, data_dir: str, sender=None, endpoint: str | None = None) -> DataFrame:
-    """Send every alert not sent before (10-second timeout per POST); failures are logged.
+def alert_feed(spark: SparkSession, data_dir: str, sender: Callable[[dict], None] | None = None) -> DataFrame:
+    """Alerts for assessed live readings showing contamination or high disease risk.
 
-    Sent keys are appended to a table in the checkpoint folder, so a rerun
-    publishes only new alerts. Returns the alerts sent in this run.
+    Each is sent once to ``sender``, or to the address in the session's
+    ``spark.limnos.alerts.endpoint``; without either, alerts are only returned.
     """
-    from limnos.sources.publish import http_sender, publish
-    from limnos.session import work_path
-
-    alerts = alert_feed(spark, data_dir)
-    sent = work_path(spark, "alerts_sent", data_dir.rstrip("/"))
-    if path_exists(spark, f"{sent}/_SUCCESS"):
-        alerts = alerts.join(spark.read.parquet(sent), ["station_id", "entry_id"], "left_anti")
-    alerts = alerts.persist()
-    publish(alerts, sender or http_sender(endpoint))
-    alerts.select("station_id", "entry_id").write.mode("append").parquet(sent)
+    contamination, disease, _ = common.run_parallel(
+        [lambda load=load: load(spark, data_dir) for load in (contamination_model, disease_model, do_imputer)]
+    )
+    scored = classify_contamination(imputed_live_readings(spark, data_dir), contamination)
+    scored = scored.withColumnRenamed("severity", "contamination_severity").drop("confidence", "probabilities")
+    alerts = alerts_of(predict_disease(scored, disease).withColumnRenamed("severity", "disease_severity"))
+    endpoint = spark.conf.get("spark.limnos.alerts.endpoint", None)
+    if sender or endpoint:
+        alerts = cut_lineage(alerts)
+        deliver(alerts, ALERT_KEYS, sender or http_sender(endpoint), work_path(spark, "alert_log", data_dir.rstrip("/")))
     return alerts
 
 
 def station_risk_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station (latest assessed reading): contamination, disease and forecast states."""
-    a = batch_assessment(spark, data_dir)
+    return risk_states(batch_assessment(spark, data_dir))
+
+
+def risk_states(a: DataFrame) -> DataFrame:
+    """The states of each station by its newest reading in an assessment."""
     latest = a.groupBy("station_id").agg(F.max_by(F.struct(*[c for c in a.columns if c != "station_id"]), F.struct("ts", "entry_id")).alias("r")).select("station_id", "r.*")
     contamination_state = F.when(F.col("contamination_type").isNull() | (F.col("contamination_type") == "safe"), "safe").otherwise("alert")
     disease_state = F.when(F.col("disease_severity").isin("HIGH", "CRITICAL"), "alert").when(F.col("disease_severity") == "MEDIUM", "warning").otherwise("safe")
@@ -457,8 +466,12 @@ def _two(c) -> F.Column:
 
 def disease_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The human-readable disease alert of every assessed reading."""
-    s = disease_scored(spark, data_dir)
-    ranked = F.array_sort(F.transform("_probs", lambda p, i: F.struct((-p).alias("neg"), i.alias("code"), p.alias("p"))))
+    return disease_messages(disease_scored(spark, data_dir))
+
+
+def disease_messages(s: DataFrame) -> DataFrame:
+    """Severity, likelihood of each disease, warning and the first actions of scored readings as text."""
+    ranked = ranked_probabilities()
     names = F.array(*[F.lit(n) for n in DISEASE_NAMES])
     ranking = F.array_join(
         F.transform(ranked, lambda r, i: F.format_string("  %d. %s: %s%%", i + 1, F.element_at(names, r["code"] + 1), F.format_string("%.1f", F.round(r["p"] * 100, 1) + F.lit(0.0)))),
@@ -485,7 +498,12 @@ def forecast_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("station_id").orderBy("bucket_start")
     item = F.struct(*[F.col(c) for c in SENSORS])
     h = s.withColumn("history", F.collect_list(item).over(w.rowsBetween(-3, 0))).withColumn("have", F.size("history"))
-    rep = forecast_reports(h, model, "bucket_start").where(F.col("forecast_status") == "ok")
+    return forecast_messages(forecast_reports(h, model, "bucket_start"))
+
+
+def forecast_messages(reports: DataFrame) -> DataFrame:
+    """Time to unsafe water, trend and the four steps of each period with a forecast as text."""
+    rep = reports.where(F.col("forecast_status") == "ok")
     lines = F.array_join(
         F.transform(
             "timeline",
@@ -508,21 +526,34 @@ def forecast_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.select("station_id", "bucket_start", "alert_level", msg.alias("message"))
 
 
-def result_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def packets_of(assessed: DataFrame) -> DataFrame:
     """Each assessed reading as the nested JSON packet kept as latest state and sent to subscribers."""
-    a = batch_assessment(spark, data_dir)
-    sensors = F.struct(*[F.col(c) for c in SENSORS], (F.col("do_imputed") == 1).alias("do_imputed"))
+    imputed = (F.col("do_imputed") == 1).alias("do_imputed")
+    levels = F.create_map(F.lit("Safe"), "prob_safe", F.lit("Degrading"), "prob_degrading", F.lit("Unsafe"), "prob_unsafe")
     packet = F.struct(
         F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
-        sensors.alias("sensor_values"),
-        F.struct(F.col("wqi").alias("wqi_score"), "pollution_level", "status",
-                 F.create_map(F.lit("Safe"), "prob_safe", F.lit("Degrading"), "prob_degrading", F.lit("Unsafe"), "prob_unsafe").alias("probabilities")).alias("wqi"),
-        F.struct("contamination_type", F.col("contamination_confidence").alias("confidence"),
-                 F.col("contamination_probabilities").alias("all_probabilities"), F.col("contamination_severity").alias("severity"),
-                 "description", (F.col("do_imputed") == 1).alias("do_imputed")).alias("contamination"),
-        F.struct("predicted_disease", "disease_code", F.col("disease_confidence").alias("confidence"),
-                 F.col("disease_probabilities").alias("all_probabilities"), F.col("disease_severity").alias("severity"),
-                 "health_warning", F.col("actions").alias("recommendations"), (F.col("do_imputed") == 1).alias("do_imputed")).alias("disease"),
-        F.col("degradation"),
+        F.struct(*SENSORS, imputed).alias("sensor_values"),
+        F.struct(
+            F.col("wqi").alias("wqi_score"), "pollution_level", "status", F.col("quality_confidence").alias("confidence"),
+            levels.alias("probabilities"),
+        ).alias("wqi"),
+        F.struct(
+            "contamination_type", F.col("contamination_confidence").alias("confidence"),
+            F.col("contamination_probabilities").alias("all_probabilities"), F.col("contamination_severity").alias("severity"),
+            "description", F.col("contamination_action").alias("action"), imputed,
+        ).alias("contamination"),
+        F.struct(
+            "predicted_disease", "disease_code", F.col("disease_confidence").alias("confidence"),
+            F.col("disease_probabilities").alias("all_probabilities"), F.col("disease_severity").alias("severity"),
+            "health_warning", F.col("actions").alias("recommendations"), imputed,
+        ).alias("disease"),
+        "degradation",
+        "raw_channel",
+        "raw_feed",
     )
-    return a.select("station_id", "entry_id", "ts", F.to_json(packet).alias("packet"))
+    return assessed.select("station_id", "entry_id", "ts", F.to_json(packet).alias("packet"))
+
+
+def result_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result packet of every live reading."""
+    return packets_of(batch_assessment(spark, data_dir))
