@@ -7,13 +7,12 @@ reading with gaps still gets a prediction.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnos.models import common
-from limnos.models.stages import ModelInputs
+from limnos.models.boosting import fit_boosted
 from limnos.operators import profiling as prof
 from limnos.operators import sampling
 from limnos.session import cut_lineage
@@ -22,24 +21,14 @@ REGRESSORS = ["ph", "temperature", "tds"]
 TARGET = "do_mg_l"
 PREDICTION = "_do_pred"
 # Boosting settings: trees, depth, learning rate, row subsample.
-DEFAULT_PARAMS = {"maxIter": 600, "maxDepth": 3, "stepSize": 0.05, "subsamplingRate": 0.8}
+DEFAULT_PARAMS = {"rounds": 600, "depth": 3, "rate": 0.05, "subsample": 0.8, "loss": "huber"}
 
 
-def fit(rows: DataFrame, params: dict | None = None, seed: int = 42, loss: str = "squared") -> PipelineModel:
-    """Fit the imputer pipeline (median fill, assemble, boosted trees)."""
-    p = {**DEFAULT_PARAMS, **(params or {})}
-    med = prof.exact_medians(rows, REGRESSORS).collect()
-    medians = {r["feature"]: r["median"] for r in med}
-    gbt = GBTRegressor(
-        featuresCol="_do_x", labelCol=TARGET, predictionCol=PREDICTION, lossType=loss, seed=seed,
-        maxIter=p["maxIter"], maxDepth=p["maxDepth"], stepSize=p["stepSize"], subsamplingRate=p["subsamplingRate"],
-    )
-    inputs = ModelInputs(features=REGRESSORS, medians=[medians[c] for c in REGRESSORS], outputCol="_do_x")
-    return Pipeline(stages=[inputs, gbt]).fit(rows)
-
-
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    return model.transform(df).drop("_do_x")
+def fit(rows: DataFrame, params: dict | None = None, seed: int = 42) -> PipelineModel:
+    """Fit the boosted trees; gaps take the medians of ``rows``."""
+    medians = {r["feature"]: r["median"] for r in prof.exact_medians(rows, REGRESSORS).collect()}
+    settings = {**DEFAULT_PARAMS, **(params or {})}
+    return PipelineModel(stages=[fit_boosted(rows, REGRESSORS, [medians[c] for c in REGRESSORS], TARGET, PREDICTION, seed=seed, **settings)])
 
 
 def regression_scores(pred: DataFrame) -> dict[str, float]:
@@ -82,11 +71,11 @@ def train_and_evaluate(
 
     def cv():
         return common.cross_validate(
-            train, "_key", None, lambda d: fit(d, params, seed), lambda m, d: regression_scores(predict(m, d))["r2"], folds, seed
+            train, "_key", None, lambda d: fit(d, params, seed), lambda m, d: regression_scores(m.transform(d))["r2"], folds, seed
         )
 
     model, cv_scores = common.run_parallel([fit_train, cv], 2)
-    held = regression_scores(predict(model, test))
+    held = regression_scores(model.transform(test))
     cv_mean, cv_std = common.mean_std(cv_scores)
     metrics = [
         ("train_rows", train.count(), None),
@@ -108,7 +97,7 @@ def impute(df: DataFrame, model: PipelineModel, overwrite: bool = False) -> Data
     d = df if TARGET in df.columns else df.withColumn(TARGET, F.lit(None).cast("double"))
     if "do_imputed" not in d.columns:
         d = d.withColumn("do_imputed", F.lit(0))
-    scored = predict(model, d)
+    scored = model.transform(d)
     fill = F.lit(True) if overwrite else F.col(TARGET).isNull()
     out = scored.withColumn("do_imputed", F.when(fill, F.lit(1)).otherwise(F.col("do_imputed")).cast("int"))
     out = out.withColumn(TARGET, F.when(fill, F.col(PREDICTION)).otherwise(F.col(TARGET)))

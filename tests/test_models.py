@@ -15,7 +15,7 @@ from limnos.sources.tables import read_table
 
 def test_imputer_fills_flags_and_reloads(spark, small_dir, scratch):
     rows = sets.do_training_set(spark, small_dir)
-    model = imputer.fit(rows, {"maxIter": 5})
+    model = imputer.fit(rows, {"rounds": 5})
     probe = spark.createDataFrame(
         [(7.0, 20.0, 300.0, None, 0), (7.0, 20.0, 300.0, None, 0), (None, None, None, None, 0), (7.5, 18.0, 200.0, 9.1, 0)],
         "ph double, temperature double, tds double, do_mg_l double, do_imputed int",
