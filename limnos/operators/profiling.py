@@ -2,9 +2,9 @@
 
 Exact quantiles at scale: Spark's exact ``percentile`` merges every distinct
 value of a group in one task. Here a mergeable sketch (``percentile_approx``)
-first brackets each wanted rank, then only the few values inside the
-bracket are ranked exactly. Brackets are verified with exact counts; a
-group whose bracket misses falls back to ranking all its values.
+first brackets each wanted rank. Then the rows below the bracket are counted
+and those inside it are counted per value, so running totals over few counts
+find the rank, however often a value repeats.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limnos.session import join_dimension
+from limnos.session import cut_lineage, join_dimension
 
 # Sketch accuracy: rank error at most n / accuracy.
 SKETCH_ACCURACY = 100_000
@@ -41,55 +41,35 @@ def exact_quantiles(
     Returns groups..., ``n``, any ``extra_aggs`` (computed in the same pass as
     the sketch) and one column ``q_<i>`` per probability. NULL values must
     already be removed.
+
+    A sketch is off by at most n / accuracy ranks, so brackets reach three times
+    as far. Groups of up to ``accuracy`` rows have no bracket: all their values count.
     """
-    eps = 3.0 / accuracy
-    lo_p = [max(0.0, p - eps) for p in probs]
-    hi_p = [min(1.0, p + eps) for p in probs]
-    extra = list(extra_aggs or [])
-    stats = long.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, lo_p, accuracy).alias("_lo"),
-        F.percentile_approx(value, hi_p, accuracy).alias("_hi"),
-        *extra,
-    ).persist()
-    wanted = stats.select(
+    reach = 3.0 / accuracy
+    bounds = [[min(1.0, max(0.0, p + side * reach)) for p in probs] for side in (-1, 1)]
+    sketches = [F.percentile_approx(value, at, accuracy).alias(name) for at, name in zip(bounds, ("_lo", "_hi"))]
+    # One row for each group; read twice below.
+    stats = cut_lineage(long.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), *sketches, *(extra_aggs or [])))
+    bracket = F.arrays_zip(F.col("_lo").alias("lo"), F.col("_hi").alias("hi"), F.array(*map(F.lit, probs)).alias("p"))
+    wanted = stats.select(*groups, "n", F.posexplode(bracket).alias("i", "b")).select(
         *groups,
-        "n",
-        F.posexplode(F.arrays_zip(F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))).alias("i", "b"),
-    ).select(*groups, "n", "i", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"))
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    pos = F.element_at(probs_arr, F.col("i") + 1) * (F.col("n") - 1)
-    # Small (groups x probabilities); kept so the size check and the join share one pass.
-    wanted = wanted.withColumn("_pos", pos).withColumn("_r0", F.floor("_pos").cast("long")).withColumn(
-        "_r1", F.ceil("_pos").cast("long")
-    ).persist()
-    # Verify each bracket with exact counts of values below lo and up to hi.
-    joined = join_dimension(long, wanted, groups, "inner")
-    counts = joined.groupBy(*groups, "i").agg(
-        F.count(F.when(F.col(value) < F.col("lo"), 1)).alias("_below"),
-        F.count(F.when(F.col(value) <= F.col("hi"), 1)).alias("_upto"),
-    )
-    checked = wanted.join(counts, [*groups, "i"]).withColumn(
-        "_ok", (F.col("_below") <= F.col("_r0")) & (F.col("_upto") - 1 >= F.col("_r1"))
-    ).persist()
-    # Candidates: values inside a verified bracket, or all values of a failed one.
-    cand = join_dimension(long, checked.select(*groups, "i", "lo", "hi", "_ok", "_below", "_r0", "_r1", "_pos"), groups, "inner").where(
-        ~F.col("_ok") | F.col(value).between(F.col("lo"), F.col("hi"))
-    )
-    cand = cand.withColumn("_offset", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
-    w = Window.partitionBy(*groups, "i").orderBy(value)
-    ranked = cand.withColumn("_rank", F.row_number().over(w) - 1 + F.col("_offset"))
-    picked = ranked.groupBy(*groups, "i").agg(
-        F.first("_pos").alias("_pos"),
-        F.first("_r0").alias("_r0"),
-        F.max(F.when(F.col("_rank") == F.col("_r0"), F.col(value))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("_r1"), F.col(value))).alias("_v1"),
+        "i",
+        F.when(F.col("n") > accuracy, F.col("b.lo")).alias("lo"),
+        F.when(F.col("n") > accuracy, F.col("b.hi")).alias("hi"),
+        (F.col("b.p") * (F.col("n") - 1)).alias("_pos"),
     )
-    q = picked.withColumn("q", F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
-    out = q.groupBy(*groups).pivot("i", list(range(len(probs)))).agg(F.first("q"))
+    # Rows below a bracket count as one value that sorts first.
+    placed = join_dimension(long, wanted, groups, "inner").where(F.col("hi").isNull() | (F.col(value) <= F.col("hi")))
+    counted = placed.withColumn("_v", F.when(F.col("lo").isNull() | (F.col(value) >= F.col("lo")), F.col(value)))
+    counts = counted.groupBy(*groups, "i", "_pos", "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(*groups, "i").orderBy(F.col("_v").asc_nulls_first()))
+    totals = counts.withColumn("_upto", upto)
+    at = [F.min(F.when(F.col("_upto") > rank, F.col("_v"))) for rank in (F.floor("_pos"), F.ceil("_pos"))]
+    found = totals.groupBy(*groups, "i", "_pos").agg(at[0].alias("_v0"), at[1].alias("_v1"))
+    found = found.withColumn("q", F.col("_v0") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v1") - F.col("_v0")))
+    out = found.groupBy(*groups).pivot("i", list(range(len(probs)))).agg(F.first("q"))
     out = out.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
-    extra_cols = [c for c in stats.columns if c not in (*groups, "n", "_lo", "_hi")]
-    return stats.select(*groups, "n", *extra_cols).join(out, groups, "left")
+    return stats.drop("_lo", "_hi").join(out, groups, "left")
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:

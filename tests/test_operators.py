@@ -311,3 +311,17 @@ def test_series_is_the_same_when_hot_stations_are_split(spark, small_dir):
         return sorted(tsops.resample(filled, chunk_col="_chunk").collect(), key=lambda r: (r.station_id, r.bucket_start))
 
     assert series(2) == series(tsops.MAX_CHUNK_ROWS)
+
+
+def test_quantiles_of_repeated_values_rank_counts_only(spark):
+    """Most rows share one value; brackets are in use, as groups have more rows than the sketch's accuracy."""
+    hot = [5.0] * 900 + [float(i % 13) for i in range(300)] + [-1.5]
+    even = [float(i * i % 997) for i in range(1000)]
+    long = spark.createDataFrame([("hot", x) for x in hot] + [("even", x) for x in even] + [("one", 3.0)], "feature string, x double")
+    probs = [0.0, 0.1, 0.5, 0.77, 0.999, 1.0]
+    found = prof.exact_quantiles(long, ["feature"], probs, accuracy=100)
+    for r in found.collect():
+        values = {"hot": hot, "even": even, "one": [3.0]}[r.feature]
+        assert r.n == len(values) and [r[f"q_{i}"] for i in range(6)] == pytest.approx(list(np.quantile(values, probs)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan
