@@ -10,10 +10,9 @@ give offsets, rows are ranked within their bucket only).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from limnos.functions.draws import uniform
 from limnos.session import cut_lineage, join_dimension
@@ -124,6 +123,9 @@ def balance_classes(df: DataFrame, key: str, label: str, n: int = 350, seed: int
 # ------------------------------------------------------------ neighbours
 
 
+NEIGHBOR = [T.StructField("neighbor_rank", T.IntegerType()), T.StructField("neighbor_id", T.LongType())]
+
+
 def _projection(df: DataFrame, features: list[str]) -> str:
     """The feature with the largest spread; distances along it bound full distances."""
     stds = df.agg(*[F.stddev_pop(c).alias(c) for c in features]).first()
@@ -137,6 +139,7 @@ def class_neighbors(
     features: list[str],
     k: int = 5,
     bin_rows: int | None = None,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """The k nearest other rows of the same class, by Euclidean distance.
 
@@ -147,6 +150,7 @@ def class_neighbors(
     further than r along that feature alone (a lower bound of the full
     distance). Rows not yet proven widen their bin window until proven or
     until it spans the class. Equal distances order by the smaller key.
+    With ``points``, a table of keys, only these rows are searched for.
     Returns (key, neighbor_rank, neighbor_id, distance).
     """
     bin_rows = bin_rows or 12 * k
@@ -182,7 +186,7 @@ def class_neighbors(
         return top.withColumn("_proven", proven)
 
     reach = 1
-    pending = rows
+    pending = rows if points is None else rows.join(points.select(F.col(key).alias("_id")), "_id", "left_semi")
     done = None
     while True:
         found = cut_lineage(search(pending, reach))
@@ -209,15 +213,15 @@ def smote(
     label: str,
     features: list[str],
     targets: dict[int, int],
-    neighbors: DataFrame,
+    k: int = 5,
     seed: int = 42,
 ) -> DataFrame:
     """Synthetic rows x + u (y - x) until each class in ``targets`` has that many rows.
 
-    x is a seeded draw from the class, y a seeded draw from x's nearest
-    same-class rows (``neighbors`` from :func:`class_neighbors`), u one
-    uniform draw per new row shared by all features. Originals are not
-    returned; classes at or above their target gain nothing.
+    x is a seeded draw from the class, y a seeded draw from x's ``k`` nearest
+    same-class rows, u one uniform draw per new row shared by all features.
+    Originals are not returned; classes at or above their target gain nothing.
+    Neighbours are searched for drawn rows only, and not at all if none is drawn.
     """
     d = ranked_within(df.withColumn("_u", uniform(key, "smote-order", seed)), label, "_u", key).drop("_u")
     sizes = class_sizes(df, label)
@@ -234,6 +238,11 @@ def smote(
         uniform(dkey, "smote-gap", seed).alias("_gap"),
     )
     seeds = draws.join(d.select(label, "_rank", F.col(key).alias("_sid"), *[F.col(c).alias(f"_x_{c}") for c in features]), [label, "_rank"])
+    seeds = cut_lineage(seeds)
+    if seeds.isEmpty():
+        neighbors = spark.createDataFrame([], T.StructType([df.schema[key], *NEIGHBOR]))
+    else:
+        neighbors = class_neighbors(df, key, label, features, k, points=seeds.select(F.col("_sid").alias(key)).distinct())
     counts = neighbors.groupBy(F.col(key).alias("_sid")).agg(F.count(F.lit(1)).alias("_kk"))
     seeds = seeds.join(counts, "_sid").withColumn("neighbor_rank", (F.floor(F.col("_v") * F.col("_kk")) + 1).cast("int"))
     nb = neighbors.select(F.col(key).alias("_sid"), "neighbor_rank", "neighbor_id")
@@ -246,7 +255,3 @@ def smote(
         F.col(label),
         F.col("_draw"),
     )
-
-
-def ceil_count(fraction: float, n: int) -> int:
-    return int(math.ceil(fraction * n))

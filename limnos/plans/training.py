@@ -111,8 +111,7 @@ def build_disease_table(
     rows = cut_lineage(samples.disease_rows(reports, med))
     goal = targets if targets is not None else {c: SMOTE_TARGET for c in SMOTE_CLASSES}
     feats = list(DISEASE_FEATURES)
-    nbrs = sampling.class_neighbors(rows, "record_id", "disease_label", feats, k=k)
-    synth = sampling.smote(rows, "record_id", "disease_label", feats, goal, nbrs, seed)
+    synth = sampling.smote(rows, "record_id", "disease_label", feats, goal, k, seed)
     orig = rows.select("record_id", *feats, "disease_label", F.lit(False).alias("synthetic"), F.col("record_id").cast("string").alias("_k"))
     new = synth.select(
         "record_id", *feats, "disease_label", F.lit(True).alias("synthetic"),

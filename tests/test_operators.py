@@ -279,14 +279,26 @@ def test_smote_rows_lie_between_class_rows(spark):
     rnd = random.Random(2)
     rows = [(i, 0 if i < 30 else 1, rnd.uniform(0, 10), rnd.uniform(100, 200)) for i in range(60)]
     df = spark.createDataFrame(rows, "id long, label int, a double, b double")
-    nb = sampling.class_neighbors(df, "id", "label", ["a", "b"], k=3)
-    new = sampling.smote(df, "id", "label", ["a", "b"], {0: 50, 1: 20}, nb).collect()
+    new = sampling.smote(df, "id", "label", ["a", "b"], {0: 50, 1: 20}, k=3).collect()
     assert sum(1 for r in new if r.label == 0) == 20 and not any(r.label == 1 for r in new)
     lo_a = min(r[2] for r in rows if r[1] == 0)
     hi_a = max(r[2] for r in rows if r[1] == 0)
     assert all(lo_a <= r.a <= hi_a and r.id is None for r in new)
 
 
+def test_neighbours_are_searched_for_drawn_rows_only(spark, monkeypatch):
+    df = spark.range(60).select("id", (F.col("id") % 2).cast("int").alias("label"), F.rand(1).alias("a"))
+    whole = {(r.id, r.neighbor_rank): r.neighbor_id for r in sampling.class_neighbors(df, "id", "label", ["a"], k=3).collect()}
+    some = sampling.class_neighbors(df, "id", "label", ["a"], k=3, points=df.where("id < 4")).collect()
+    assert {(r.id, r.neighbor_rank): r.neighbor_id for r in some} == {key: n for key, n in whole.items() if key[0] < 4}
+
+    def fail(*args, **kwargs):
+        raise AssertionError("no class needs rows")
+
+    monkeypatch.setattr(sampling, "class_neighbors", fail)
+    assert sampling.smote(df, "id", "label", ["a"], {0: 30, 1: 10}).count() == 0
+
+
 def test_canonicalize_first_alias_wins_and_optional_do(spark):
     from limnos.operators.cleaning import canonicalize, clip_sensors, encode_labels
 
