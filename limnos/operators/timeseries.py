@@ -229,6 +229,48 @@ def trailing_history(
     )
 
 
+def value_runs(
+    df: DataFrame,
+    value: str,
+    first: dict[str, str],
+    last: dict[str, str],
+    highest: dict[str, str],
+    key: str = "station_id",
+    order=("ts", "entry_id"),
+    chunk_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Longest runs of neighbouring rows of a key with the same ``value``.
+
+    Returns key, value, ``rows`` and the named columns: of a run's ``first`` row,
+    of its ``last`` row, and the ``highest`` of the run. Runs are found within
+    chunks of time; only these are then joined in one window for each key.
+    """
+    d, _ = with_chunks(df, key, order[0], chunk_seconds, None)
+    place = F.struct(*order)
+    runs = d.withColumns({"_first": place, "_last": place, "rows": F.lit(1).cast("long")}).select(
+        key,
+        "_chunk",
+        value,
+        "_first",
+        "_last",
+        "rows",
+        *[F.col(c).alias(name) for name, c in {**first, **last, **highest}.items()],
+    )
+    for part in ([key, "_chunk"], [key]):
+        in_order = Window.partitionBy(*part).orderBy("_first")
+        changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_order)) | (F.row_number().over(in_order) == 1)
+        numbered = runs.withColumn("_run", F.sum(changed.cast("int")).over(in_order.rowsBetween(UNBOUNDED_PRECEDING, 0)))
+        runs = numbered.groupBy(*part, value, "_run").agg(
+            *[F.min_by(c, "_first").alias(c) for c in first],
+            *[F.max_by(c, "_last").alias(c) for c in last],
+            *[F.max(c).alias(c) for c in highest],
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.sum("rows").alias("rows"),
+        )
+    return runs.select(key, value, "rows", *first, *last, *highest)
+
+
 def series_window(key: str = "station_id", order: str = "bucket_start") -> Window:
     return Window.partitionBy(key).orderBy(order)
 

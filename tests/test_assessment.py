@@ -7,7 +7,9 @@ does not matter here are replaced by stages with fixed answers.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
+import random
 import re
 
 import pytest
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from limnos.constants import CONTAMINATION_TYPES, DISEASE_NAMES, POLLUTION_LEVELS, SENSORS
 from limnos.functions.advice import CONTAMINATION_ADVICE, DISEASE_ADVICE
 from limnos.models.stages import ClassNames
-from limnos.plans import live, modeling
+from limnos.plans import live, modeling, overview
 from limnos.streaming import feed_stream as fs
 from limnos.streaming.snapshots import Snapshots
 from test_streams import T0, _entry, _envelopes, _stations
@@ -139,3 +141,31 @@ def test_texts_carry_the_numbers_they_are_made_of(assessed):
     assert steps == [("3", "07", "80.0"), ("6", "10", "60.0"), ("9", "13", "45.0"), ("12", "16", "40.0")]
     assert "Trend: Degrading" in row.message
     assert set(SENSORS) <= set(assessed.columns)
+
+
+def test_status_page_texts(spark, assessed):
+    page = {(r.station_id, r.entry_id): r for r in overview.status_page(assessed, _stations(spark)).collect()}
+    clean, acid = page[1, 1], page[2, 4]
+    assert (clean.station_name, clean.do_source, clean.contamination, clean.forecast) == ("Test weir", "Live", "Safe", "Awaiting history")
+    assert (acid.station_name, acid.do_source, acid.contamination, acid.forecast) == ("Test lake", "Imputed", "Pipe corrosion", "Unsafe risk detected")
+    assert (acid.quality, acid.quality_confidence, acid.contamination_confidence, acid.disease_confidence) == ("Safe", "50.0%", "70.0%", "50.0%")
+    assert acid.quality_description and re.fullmatch(r"\d+\.\d", acid.wqi)
+
+
+def test_incidents_are_the_longest_runs(spark):
+    draw = random.Random(6)
+    rows = [(s, e, draw.randrange(200) * 1000, draw.choice(["safe", "a", "a", "b"]), draw.random()) for s in (1, 2) for e in range(150)]
+    rows.append((3, 1, 0, "a", 0.5))
+    scored = spark.createDataFrame(rows, "station_id long, entry_id long, s long, contamination_type string, confidence double").select(
+        "*", F.timestamp_seconds("s").alias("ts"), F.lit("LOW").alias("severity"), F.upper("contamination_type").alias("action")
+    )
+    expected = []
+    for station in (1, 2, 3):
+        line = sorted((r[2], r[1], r[3], r[4]) for r in rows if r[0] == station)
+        for kind, run in itertools.groupby(line, key=lambda r: r[2]):
+            run = list(run)
+            if kind != "safe":
+                expected.append((station, run[0][1], kind, len(run), max(r[3] for r in run), run[-1] == line[-1], kind.upper()))
+    found = overview.incidents_of(scored).collect()
+    assert sorted((r.station_id, r.first_entry_id, r.contamination_type, r.readings, r.peak_confidence, r.ongoing, r.action) for r in found) == sorted(expected)
+    assert all(r.started_at <= r.ended_at and r.severity == "LOW" for r in found)
