@@ -23,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.llm.text import return_memory
+
 # How byte-level vocabularies split a text before merging.
 WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -182,6 +184,12 @@ class Codec:
             self.known[text] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop what has been learned of words and pairs, so that an idle Python worker stays small."""
+        self.known.clear()
+        self.neighbours.clear()
+        return_memory()
+
     def encode(self, text: str) -> array:
         ids, known, at = array("i"), self.known, 0
         for found in [*self.split_added.finditer(text), None]:
@@ -203,7 +211,7 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def codec(definition: str) -> Codec:
-    """One codec per definition and Python process, with what it has learned of words and pairs."""
+    """One codec per definition and Python process."""
     return Codec(definition)
 
 
@@ -222,6 +230,7 @@ def encode_text(text: Column, definition: str) -> Column:
         for t in texts:
             ids += own.encode(t.as_py() or "")
             ends.append(len(ids))
+        own.forget()
         return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
 
     return encoded(text)

@@ -25,9 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnos.llm.text import return_memory
 from limnos.session import cut_lineage
 
-TOKENS_PER_PARTITION = 4_000_000
+TOKENS_PER_PARTITION = 2_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _END, _START = 0, 1  # local numbers of the end of a text and of the place before its first word
@@ -41,6 +42,13 @@ def _unpack(packed: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), kind)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Unpack one row after the other: a batch can hold a partition's blocks, which are large."""
+    for i in range(batch.num_rows):
+        yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+        return_memory()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the words of each batch of documents and pack them into one row."""
     for number, batch in enumerate(batches):
@@ -123,7 +131,7 @@ def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> t
 
     def asked(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 yield ask(Block(row))
 
     def replied(table: pa.Table) -> pa.Table:
@@ -151,7 +159,7 @@ def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> t
 
 def _count(values: list[bytes], key: np.ndarray, keys: int) -> tuple[np.ndarray, list[int]]:
     """Total per key, with the sign of the first request for each key turned; and the counts of counts."""
-    total = np.bincount(key, np.concatenate([_unpack(v, "i4") for v in values]), keys).astype(np.int32)
+    total = np.bincount(key, np.concatenate([_unpack(v, "i4") for v in values]), keys).astype(np.int64)
     answers = total[key]
     first = np.unique(key, return_index=True)[1]
     answers[first] *= -1
@@ -218,10 +226,10 @@ def _ask_pairs(block: Block, partitions: int) -> pa.RecordBatch:
 def _counted(block: Block, model: Model, texts: int) -> None:
     """Fill in the training counts of the block's words, histories and pairs."""
     block.pairs()
-    block.count = np.abs(block.answer("word_counts", block.words, "i4"))
+    block.count = np.abs(block.answer("word_counts", block.words, "i8"))
     block.history_count = block.count.copy()
     block.history_count[_START] = texts
-    signed = block.answer("pair_counts", block.pair_keys, "i4")
+    signed = block.answer("pair_counts", block.pair_keys, "i8")
     block.first, block.pair_count = signed < 0, np.abs(signed)
     block.after = model.after(block.pair_count, block.history_count[block.history])
 
@@ -295,7 +303,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
 
     def scored(batches):
         for batch in batches:
-            for i, row in enumerate(batch.to_pylist()):
+            for i, row in enumerate(_rows(batch)):
                 block = Block(row)
                 known, base, score = _score(block, model, texts)
                 yield pa.RecordBatch.from_arrays(

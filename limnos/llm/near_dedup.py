@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.llm.text import return_memory
 from limnos.session import cut_lineage, join_dimension
 
 TREES = 12
@@ -90,6 +91,7 @@ def describe_sets(text: Column, words: int) -> Column:
         ends = np.arange(len(sizes) + 1, dtype=np.int32) * len(_FACTORS)
         values = np.concatenate(minima) if minima else np.empty(0, np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        return_memory()
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], SKETCH.names)
 
     return described(text)
@@ -98,6 +100,7 @@ def describe_sets(text: Column, words: int) -> Column:
 def _set_column(text: Column, words: int) -> Column:
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def sets(texts: pa.Array) -> pa.Array:
+        return_memory()
         return pa.array([shingle_set(t.as_py(), words).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     return sets(text)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.llm.text import return_memory
 from limnos.session import cut_lineage
 
 STATISTICS = [
@@ -89,7 +90,8 @@ def describe(text: str) -> list[float]:
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
-    return pa.array([describe(t or "") for t in texts.to_pylist()], pa.list_(pa.float64()))
+    return_memory()
+    return pa.array([describe(t.as_py() or "") for t in texts], pa.list_(pa.float64()))
 
 
 @dataclass(frozen=True)
