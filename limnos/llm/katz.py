@@ -169,9 +169,9 @@ def _count(values: list[bytes], key: np.ndarray, keys: int) -> tuple[np.ndarray,
 
 def _weigh(values: list[bytes], key: np.ndarray, keys: int) -> tuple[np.ndarray, None]:
     """Per history, the summed probabilities of its seen followers, after it and on their own."""
-    sums = np.concatenate([_unpack(v, "f4").reshape(-1, 2) for v in values])
+    sums = np.concatenate([_unpack(v, "f8").reshape(-1, 2) for v in values])
     total = np.stack([np.bincount(key, sums[:, i], keys) for i in (0, 1)], axis=1)
-    return total.astype(np.float32)[key].view("f4,f4").ravel(), None
+    return total[key].view("f8,f8").ravel(), None
 
 
 def good_turing(counts_of_counts: list[int]) -> np.ndarray:
@@ -238,14 +238,14 @@ def _ask_histories(block: Block, model: Model, texts: int) -> pa.RecordBatch:
     _counted(block, model, texts)
     alone = model.alone(block.count)[block.word]
     sums = [np.bincount(block.history, v * block.first, len(block.words)) for v in (block.after, alone)]
-    values = np.stack(sums, axis=1).astype(np.float32).view("f4,f4").ravel()
+    values = np.stack(sums, axis=1).view("f8,f8").ravel()
     return _requests(block.row["block"], block.words, values, model.partitions)
 
 
 def _score(block: Block, model: Model, texts: int) -> list:
     _counted(block, model, texts)
-    sums = block.answer("followers", block.words, "f4,f4")
-    seen_after, seen_alone = sums["f0"].astype(float), sums["f1"].astype(float)
+    sums = block.answer("followers", block.words, "f8,f8")
+    seen_after, seen_alone = sums["f0"], sums["f1"]
     # Something is always left for words that never followed.
     left = np.where(seen_after > 0, np.maximum(1 - seen_after, 1 / (block.history_count + 1)), 1)
     scale = np.where(seen_after > 0, (1 - left) / np.where(seen_after > 0, seen_after, 1), 1)

@@ -18,7 +18,7 @@ not connected in the end is joined exactly on each document's rarest shingles.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.llm.scratch import Scratch
 from limnos.llm.text import return_memory
 from limnos.session import cut_lineage, join_dimension
 
@@ -134,7 +135,7 @@ def _small_nodes(rows: DataFrame) -> DataFrame:
     return rows.join(sizes.where(F.col("count").between(2, SMALL_NODE)).select("node"), "node")
 
 
-def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def branch(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Send every document down its paths.
 
     Returns the pairs ``a`` < ``b`` of a large node's centre with its other
@@ -152,7 +153,7 @@ def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         rows = rows.withColumn("node", F.xxhash64("tree", F.slice("own", 1, depth)))
         members.append(_small_nodes(rows.select("node", "doc")))
         large = rows.groupBy("node").count().where(F.col("count") > SMALL_NODE).select("node")
-        rows = cut_lineage(_with_common(rows.join(large, "node")))
+        rows = scratch.keep(_with_common(rows.join(large, "node")))
         # Deeper nodes are parts of these.
         crowded = rows.select("doc").distinct() if crowded is None else crowded
         pairs.append(_centre_pairs(rows))
@@ -166,17 +167,35 @@ def branch(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return reduce(DataFrame.unionByName, pairs).distinct(), reduce(DataFrame.unionByName, members), crowded
 
 
-def pairs_between(members: DataFrame, groups: DataFrame) -> DataFrame:
+def pairs_between(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs ``a`` < ``b`` of documents in the same node that ``groups`` doesn't connect yet."""
     group = F.coalesce("component", "doc")
-    members = cut_lineage(members.join(groups, "doc", "left").select("node", "doc", group.alias("group")))
+    members = scratch.keep(members.join(groups, "doc", "left").select("node", "doc", group.alias("group")))
     x = members.select("node", F.col("doc").alias("a"), F.col("group").alias("group_a"))
     y = members.select("node", F.col("doc").alias("b"), F.col("group").alias("group_b"))
     return x.join(y, "node").where("a < b and group_a != group_b").select("a", "b").distinct()
 
 
+def _count_kinds(texts: DataFrame, words: int) -> np.ndarray:
+    """How many documents' shingles fall into each of `KINDS` groups; no table of all shingles is needed for that."""
+
+    def counted(batches):
+        times = np.zeros(KINDS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                shingles = shingle_set(text.as_py(), words)
+                np.add.at(times, shingles & np.uint64(KINDS - 1), 1)
+        kinds = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(times[kinds])], ["kind", "times"])
+
+    sums = texts.select("text").mapInArrow(counted, "kind long, times long").groupBy("kind").agg(F.sum("times").alias("times"))
+    found, times = sums.toArrow(), np.zeros(KINDS, np.int64)
+    times[found["kind"].to_numpy()] = found["times"].to_numpy()
+    return times
+
+
 def pairs_by_rare_shingles(
-    crowded: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int
+    crowded: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch
 ) -> DataFrame:
     """A superset of all similar pairs ``a`` < ``b`` of ``crowded`` documents that ``groups`` doesn't connect.
 
@@ -184,32 +203,27 @@ def pairs_by_rare_shingles(
     in both that enough others can follow. The smaller set needs fewer
     places for that, which seldom reach the shingles of a common template.
     """
-    full = join_dimension(texts, crowded.withColumnRenamed("doc", "id"), "id", "inner").dropDuplicates(["id"])
-    full = cut_lineage(full.select(F.col("id").alias("doc"), _set_column(F.col("text"), words).alias("set")))
-    # Any order serves that is the same for all; counts of groups of shingles need no table of all shingles.
-    kind = F.col("shingle").bitwiseAND(F.lit(KINDS - 1)).cast("int")
-    kinds = full.select(F.explode("set").alias("shingle")).select(kind.alias("kind"))
-    counted = kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("times")).toArrow()
-    times = np.zeros(KINDS, np.int64)
-    times[counted["kind"].to_numpy()] = counted["times"].to_numpy()
-
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def rarest(sets: pa.Array) -> pa.Array:
-        rows = []
-        for row in sets:
-            shingles = row.values.to_numpy(zero_copy_only=False)
+    own = join_dimension(texts, crowded.withColumnRenamed("doc", "id"), "id", "left_semi")
+    # Any order serves that is the same for all.
+    times = _count_kinds(own, words)
+
+    @F.arrow_udf("struct<n:bigint,early:array<bigint>>")
+    def rarest(texts: pa.Array) -> pa.Array:
+        sizes, rows = [], []
+        for text in texts:
+            shingles = shingle_set(text.as_py(), words)
+            sizes.append(len(shingles))
             places = len(shingles) + percent * len(shingles) // -100 + 1
-            rows.append(shingles[np.lexsort((shingles, times[shingles & (KINDS - 1)]))][:places])
-        return pa.array(rows, pa.list_(pa.int64()))
+            order = np.lexsort((shingles, times[shingles & np.uint64(KINDS - 1)]))
+            rows.append(shingles[order][:places].view(np.int64))
+        return_memory()
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(rows, pa.list_(pa.int64()))], ["n", "early"])
 
-    early = (
-        full.select("doc", F.size("set").alias("n"), rarest("set").alias("early"))
-        .join(groups, "doc", "left")
-        .select("doc", "n", F.coalesce("component", "doc").alias("group"), F.posexplode("early").alias("place", "shingle"))
-    )
-    early = cut_lineage(early)
+    first = own.select(F.col("id").alias("doc"), rarest("text").alias("s")).select("doc", "s.*").dropDuplicates(["doc"])
+    first = scratch.keep(first.join(groups, "doc", "left").withColumn("group", F.coalesce("component", "doc")))
+    early = first.select("doc", "n", "group", F.posexplode("early").alias("place", "shingle"))
     between = early.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    early = cut_lineage(join_dimension(early, cut_lineage(between.select("shingle")), "shingle", "left_semi"))
+    early = scratch.keep(join_dimension(early, scratch.keep(between.select("shingle")), "shingle", "left_semi"))
     x = early.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent) - 1e-6))
     x, y = (
         side.withColumnsRenamed({c: f"{c}_{name}" for c in ("doc", "n", "group", "place")})
@@ -226,7 +240,9 @@ def pairs_by_rare_shingles(
     )
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed(
+    pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch
+) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough; ``texts`` has the columns ``id`` and ``text``."""
     sketches = sets.select("doc", "n", F.slice("minima", 1, SKETCHED).alias("sketch"))
     pairs = pairs.join(
@@ -236,10 +252,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     possible = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
         alike >= SKETCHED * (percent / 100 - SKETCH_MARGIN)
     )
-    pairs = cut_lineage(pairs.where(possible).select("a", "b", "n_a", "n_b"))
+    pairs = scratch.keep(pairs.where(possible).select("a", "b", "n_a", "n_b"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = cut_lineage(
-        join_dimension(texts, needed, "id", "inner")
+    full = scratch.keep(
+        join_dimension(texts, needed, "id", "left_semi")
         .select("id", _set_column(F.col("text"), words).alias("set"))
         .dropDuplicates(["id"])
     )
@@ -297,27 +313,30 @@ def group_near_copies(
     repeat an id are treated alike; rows with a NULL id are in no group and are
     kept. An empty table gives no rows; other columns are ignored.
     """
-    described = cut_lineage(
+    result, scratch = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
+    described = result.keep(
         docs.select(F.col(doc_id).alias("id"), describe_sets(F.col(text), words).alias("s")).select("id", "s.*")
     )
-    sets = cut_lineage(
+    sets = result.keep(
         described.where("n_shingles > 0 and id is not null")
         .groupBy("digest")
         .agg(F.min("id").alias("doc"), F.first("n_shingles").alias("n"), F.first("minima").alias("minima"))
     )
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    centred, members, crowded = branch(sets)
-    near_centres = smallest_reachable(confirmed(centred, sets, texts, words, percent))
-    links = confirmed(pairs_between(members, near_centres), sets, texts, words, percent).unionByName(
+    confirm = partial(confirmed, sets=sets, texts=texts, words=words, percent=percent, scratch=scratch)
+    centred, members, crowded = branch(sets, scratch)
+    near_centres = smallest_reachable(confirm(centred))
+    links = confirm(pairs_between(members, near_centres, scratch)).unionByName(
         near_centres.select(F.col("component").alias("a"), F.col("doc").alias("b"))
     )
     connected = smallest_reachable(links)
     if not crowded.isEmpty():
-        rest = pairs_by_rare_shingles(crowded, connected, texts, words, percent)
-        rest = cut_lineage(confirmed(rest, sets, texts, words, percent))
+        rest = pairs_by_rare_shingles(crowded, connected, texts, words, percent, scratch)
+        rest = cut_lineage(confirm(rest))
         if not rest.isEmpty():
             known = connected.select(F.col("component").alias("a"), F.col("doc").alias("b"))
             connected = smallest_reachable(rest.unionByName(known))
+    scratch.clear()
     groups = sets.join(connected, "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component")
     )
