@@ -116,9 +116,9 @@ def _with_common(large: DataFrame) -> DataFrame:
     """Add the commonest minwise value of each node for every place of ``others``.
 
     Values are counted in sketches of fixed size, which hold every value that a
-    sixteenth of the node's documents share.
+    sixteenth of the node's documents share. Where none stands out, it is NULL.
     """
-    common = [F.expr(f"approx_top_k(others[{place}], 1, 64)[0].item") for place in range(DEPTHS[-1])]
+    common = [F.expr(f"get(approx_top_k(others[{place}], 1, 64), 0).item") for place in range(DEPTHS[-1])]
     return large.join(large.groupBy("node").agg(F.array(*common).alias("common")), "node")
 
 
@@ -159,7 +159,7 @@ def branch(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, Dat
         pairs.append(_centre_pairs(rows))
         # Copies of an edited copy share values that are rare among the node's other documents.
         rare = F.filter(
-            F.zip_with("others", "common", lambda value, usual: F.when(value != usual, value)), lambda v: v.isNotNull()
+            F.zip_with("others", "common", lambda value, usual: F.when(~value.eqNullSafe(usual), value)), lambda v: v.isNotNull()
         )
         edited = rows.select("doc", "node", F.explode(rare).alias("value"))
         members.append(_small_nodes(edited.select(F.xxhash64("node", "value").alias("node"), "doc").distinct()))
