@@ -11,6 +11,7 @@ Pages that a rule decides are the labelled ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,6 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 def template_verdicts(
     paths: DataFrame,
-    levels: int = 4,
     common_pages: int = 5,
     common_share: float = 0.05,
     z_differs: float = 1.96,
@@ -67,15 +67,22 @@ def template_verdicts(
     """Judge each (``host``, ``path``) by its template.
 
     ``paths`` holds ``host``, ``path`` and the long counts ``pages``,
-    ``labelled`` and ``blocked``. Adds ``template`` and ``verdict``. Segments
-    below the first ``levels`` share one branch. A segment is common from
-    ``common_pages`` pages and ``common_share`` of its siblings' on. The share of
-    blocked pages is smoothed by one page of either verdict.
+    ``labelled`` and ``blocked``. Adds ``template`` and ``verdict``. A segment is
+    common from ``common_pages`` pages and ``common_share`` of its siblings' on.
+    The share of blocked pages is smoothed by one page of either verdict.
+
+    The tree grows level by level until no template with ``common_pages`` pages
+    has a further segment; what follows in smaller ones is all wildcards.
     """
     segments = F.split(F.ltrim(F.col("path"), F.lit("/")), "/")
-    rows = paths.withColumns({"segments": segments, "template": F.lit("")})
+    rows = cut_lineage(paths.withColumns({"segments": segments, "template": F.lit("")}))
     counts = ["pages", "labelled", "blocked"]
-    for level in range(levels):
+    for level in count():
+        deeper = rows.where(F.size("segments") > level).groupBy("host", "template").agg(F.sum("pages").alias("n"))
+        if deeper.where(F.col("n") >= common_pages).isEmpty():
+            rest = F.greatest(F.size("segments") - level, F.lit(0))
+            rows = rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), rest)))
+            break
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
         branches = rows.groupBy("host", "template", "segment").agg(*(F.sum(c).alias(f"own_{c}") for c in counts))
         parents = branches.groupBy("host", "template").agg(*(F.sum(f"own_{c}").alias(f"all_{c}") for c in counts))
