@@ -3,8 +3,9 @@
 Texts become templates: numbers, names (capitalised words within a sentence) and
 units turn into typed slots, other words are lower-cased. Windows of template
 words are hash-joined between documents and items. Windows at the same distance
-belong to one occurrence; it counts when its slots are consistent, so that each
-value of the item stands for one value of the document, and the other way round.
+belong to one occurrence; it counts when its slots are consistent, so that most
+values of the item stand for one value of the document, and the other way round.
+Not all need to: two quantities can be equal on one side by chance.
 
 Short items and those made mostly of slots have no template that tells them from
 others. They are looked up as a whole, with their own values and operators.
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from limnos.session import cut_lineage, join_dimension
+from limnos.session import cut_lineage, has_at_most, join_dimension
 
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l litre "
@@ -38,6 +39,8 @@ LITERAL = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:'[^\W\d_]+)*|[^\w\s.,;:!?'\"]
 NUMBER, NAME, UNIT, END = 1, 2, 4, 8
 KINDS = NUMBER | NAME | UNIT | END
 
+SENT_PRINTS = 1_000_000  # most fingerprints of whole items that are sent to every task
+
 WINDOW = T.ArrayType(
     T.StructType(
         [
@@ -136,7 +139,8 @@ def literal_prints(text: str, lengths: Iterable[int] | None = None) -> list[np.n
 def _find_literally(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame | None:
     """Pairs of ``doc`` and ``item`` for the items without template windows; None if there are no such items.
 
-    Both tables have an id and ``text``. The fingerprints of these items go to every task.
+    Both tables have an id and ``text``. Up to `SENT_PRINTS` fingerprints of these items go to
+    every task, which then returns only runs that match one; beyond, all runs are joined.
     """
 
     @F.arrow_udf("struct<length:int,print:bigint>")
@@ -149,19 +153,26 @@ def _find_literally(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFra
         return pa.array(rows, pa.struct([("length", pa.int32()), ("print", pa.int64())]))
 
     items = cut_lineage(benchmark.select("item", whole("text").alias("w")).where("w is not null").distinct())
-    wanted: dict[int, list[int]] = {}
-    for row in items.select("w.*").distinct().collect():
-        wanted.setdefault(row["length"], []).append(row["print"])
-    if not wanted:
+    wanted = items.select("w.*").distinct()
+    known: dict[int, list[int] | None] = {row["length"]: None for row in wanted.select("length").distinct().collect()}
+    if not known:
         return None
-    known = {length: np.array(prints) for length, prints in wanted.items()}
+    if has_at_most(wanted, SENT_PRINTS):
+        for row in wanted.groupBy("length").agg(F.collect_list("print").alias("prints")).collect():
+            known[row["length"]] = row["prints"]
 
     @F.arrow_udf("array<struct<length:int,print:bigint>>")
     def held(texts: pa.Array) -> pa.Array:
         rows = []
         for t in texts:
-            runs = zip(known, literal_prints(t.as_py() or "", known))
-            rows.append([{"length": n, "print": int(p)} for n, prints in runs for p in np.intersect1d(prints, known[n])])
+            runs = zip(known.items(), literal_prints(t.as_py() or "", known))
+            rows.append(
+                [
+                    {"length": n, "print": int(p)}
+                    for (n, own), prints in runs
+                    for p in (np.unique(prints) if own is None else np.intersect1d(prints, own))
+                ]
+            )
         return pa.array(rows, pa.list_(pa.struct([("length", pa.int32()), ("print", pa.int64())])))
 
     return docs.select("doc", F.explode(held("text")).alias("w")).join(items, "w").select("doc", "item").distinct()
@@ -176,12 +187,15 @@ def find_benchmark_items(
     item_text: str = "text",
     words: int = 5,
     min_coverage: float = 0.5,
+    min_consistency: float = 0.5,
 ) -> DataFrame:
     """List the benchmark items that documents contain.
 
     Returns one row per document and item: both ids (named as in the input) and
     ``coverage``, the share of the item's windows found in the document in
-    consistent occurrences, from ``min_coverage`` on.
+    consistent occurrences, from ``min_coverage`` on. An occurrence is consistent when
+    its distinct pairs of an item's and a document's value are no more than the values
+    of either side divided by ``min_consistency``.
 
     Items of fewer than ``words`` words, and those where more than half of every
     window are numbers, names or units, are found only as a whole and with their
@@ -205,11 +219,10 @@ def find_benchmark_items(
     occurrences = matched.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("distance")).agg(
         F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")
     )
-    one_to_one = (F.size("slots") == F.size(F.array_distinct("slots.item"))) & (
-        F.size("slots") == F.size(F.array_distinct("slots.doc"))
-    )
+    filled = F.filter("slots", lambda pair: pair["item"] != 0)
+    values = F.least(F.size(F.array_distinct(filled["item"])), F.size(F.array_distinct(filled["doc"])))
     found = (
-        occurrences.where(one_to_one)
+        occurrences.where(values >= min_consistency * F.size(filled))
         .select("doc", "item", F.explode("at").alias("at"))
         .groupBy("doc", "item")
         .agg(F.count_distinct("at").alias("found"))
