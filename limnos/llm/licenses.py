@@ -1,4 +1,4 @@
-"""Licence notices found by patience alignment.
+"""Licence texts and notices found by patience alignment.
 
 A notice may be reworded a little, so its words are aligned with the text's:
 words that occur once in both are anchors, the longest run of anchors in the
@@ -8,6 +8,10 @@ share of the notice's words that find a partner is its coverage.
 Where to align follows from the coverage asked for: if at most m words of a
 notice may be missing, at least one of any m + 1 of them is there. So only the
 surroundings of its m + 1 words that are rarest in the text are aligned.
+
+Some licences differ in a version number only. The words by which a notice
+differs from a similar one of another licence must therefore be among the
+aligned ones. They follow from aligning the notices with each other.
 """
 
 from __future__ import annotations
@@ -16,26 +20,14 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Common notices, by SPDX identifier of the licence.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-]
+from limnos.llm.license_texts import LICENSES, NOTICES
 
 WORD = re.compile(r"\w+")
 
@@ -92,8 +84,23 @@ def align(text: Sequence[str], notice: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+@lru_cache(maxsize=8)
+def telling_words(notices: tuple[tuple[str, str], ...], min_coverage: float) -> list[tuple[str, list[str], list[set[int]]]]:
+    """Each notice's licence, its words, and the places of those that tell it from each similar one."""
+    split = [(name, WORD.findall(notice.lower())) for name, notice in notices]
+    described = []
+    for name, words in split:
+        telling = []
+        for other, other_words in split:
+            shared = {j for _, j in align(other_words, words)} if other != name else set()
+            if min_coverage * len(words) <= len(shared) < len(words):
+                telling.append(set(range(len(words))) - shared)
+        described.append((name, words, telling))
+    return described
+
+
 def find_notices(
-    text: str, notices: Sequence[tuple[str, str]] = NOTICES, min_coverage: float = 0.8
+    text: str, notices: tuple[tuple[str, str], ...] = (*LICENSES, *NOTICES), min_coverage: float = 0.8
 ) -> list[tuple[str, int, int, float]]:
     """Every notice in a text, as licence, first character, end and coverage.
 
@@ -103,10 +110,9 @@ def find_notices(
     present = set(words)
     places, spans = None, []
     found = []
-    for name, notice in notices:
-        wanted = WORD.findall(notice.lower())
+    for name, wanted, telling in telling_words(notices, min_coverage):
         missing = len(wanted) - -int(-min_coverage * len(wanted) // 1)
-        if sum(w not in present for w in wanted) > missing:
+        if len(set(wanted) - present) > missing:
             continue
         if places is None:
             places = defaultdict(list)
@@ -116,7 +122,9 @@ def find_notices(
         for start in sorted({i - j for j in rarest for i in places.get(wanted[j], ())}):
             low = max(0, start - missing)
             matched = align(words[low : start + len(wanted) + missing], wanted)
-            if len(matched) >= min_coverage * len(wanted):
+            aligned = {j for _, j in matched}
+            told = all(len(places_apart & aligned) >= min_coverage * len(places_apart) for places_apart in telling)
+            if told and len(matched) >= min_coverage * len(wanted):
                 found.append((len(matched), -low - matched[0][0], low + matched[-1][0], len(matched) / len(wanted), name))
     if found:
         spans = [m.span() for m in WORD.finditer(text)]
@@ -132,10 +140,10 @@ def scan_licenses(
     docs: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
-    notices: Sequence[tuple[str, str]] = tuple(NOTICES),
+    notices: Sequence[tuple[str, str]] = (*LICENSES, *NOTICES),
     min_coverage: float = 0.8,
 ) -> DataFrame:
-    """List the licence notices in each text.
+    """List the licence texts and notices in each text.
 
     Returns one row per notice: the document's id (named as in the input),
     ``license``, ``start`` and ``end`` (characters of the text, from 0) and
@@ -146,6 +154,8 @@ def scan_licenses(
     are ignored.
     """
 
+    notices = tuple(notices)
+
     @F.arrow_udf(FOUND)
     def notices_in(texts: pa.Array) -> pa.Array:
         names = [field.name for field in FOUND.elementType]
