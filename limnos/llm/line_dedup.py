@@ -1,8 +1,9 @@
 """Removal of repeated passages, whole sentences or lines long.
 
-A passage counts when it has a least length or covers two lines. Every such
-passage is made of its shortest parts that still count, so only those are
-looked up: from each sentence on, and up to each sentence. A part that occurred
+A passage counts when it has a least length, so that lines which many texts
+share by chance stay. Every such passage is made of its shortest parts that
+still count, so only those are looked up: from each sentence on, and up to each
+sentence. A part that occurred
 before is a repetition; overlapping parts of one repetition are joined, compared
 byte by byte with the original, and removed.
 """
@@ -37,27 +38,23 @@ def shortest_parts(text: bytes, min_bytes: int) -> tuple[np.ndarray, ...]:
     """First byte, end and fingerprint of the shortest runs of sentences that count as a passage."""
     last = len(text.rstrip())
     at = len(text) - len(text.lstrip())
-    starts, ends, hashes, lines = [], [], [], [0]
+    starts, ends, hashes = [], [], []
     for stop in [*(gap.end() for gap in GAP.finditer(text, at, last)), last]:
         sentence = text[at:stop].rstrip()
         if sentence:
             starts.append(at)
             ends.append(at + len(sentence))
-            gap = text[ends[-1] : stop]
-            hashes += (xxhash.xxh64_intdigest(sentence), xxhash.xxh64_intdigest(gap))
-            if b"\n" in gap:
-                lines.append(len(starts))
+            hashes += (xxhash.xxh64_intdigest(sentence), xxhash.xxh64_intdigest(text[ends[-1] : stop]))
         at = stop
     if not starts:
         return (np.empty(0, np.int64),) * 3
-    lines.append(len(starts))
-    start, end, line = np.array(starts), np.array(ends), np.array(lines)
+    start, end = np.array(starts), np.array(ends)
     count = len(start)
     to = np.searchsorted(end, start + min_bytes)
     since = np.searchsorted(start, end - min_bytes, "right") - 1
     each = np.arange(count)
-    first = np.concatenate([each[to < count], since[since >= 0], line[:-2]])
-    final = np.concatenate([to[to < count], each[since >= 0], line[2:] - 1])
+    first = np.concatenate([each[to < count], since[since >= 0]])
+    final = np.concatenate([to[to < count], each[since >= 0]])
     first, final = np.divmod(np.unique(first * count + final), count)
     # Sums of hashes weighted by place; dividing by the first weight makes them the same at any place.
     weights = np.multiply.accumulate(np.full(2 * count, _BASE, np.uint64))
@@ -125,8 +122,8 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """Remove passages that occurred before, in any document.
 
-    A passage consists of whole sentences and has ``min_bytes`` bytes or more
-    (about 25 words), or of two or more whole lines of any length. Of equal
+    A passage consists of whole sentences or lines and has ``min_bytes`` bytes or
+    more (about 25 words). Of equal
     passages the one in the document with the smallest id stays, and within a
     document the first. Returns one row per input row: the id and the text
     (named as in the input), ``lines`` and ``removed_lines``, by which the text

@@ -180,14 +180,17 @@ def score_quality(
     A NULL text counts as empty, and empty texts get a score like any other. A
     document with a NULL id or without a label is scored but not learned from;
     one that is labelled twice is learned from twice. Other columns are ignored.
-    Raises ValueError unless both labels occur, so also for an empty table.
+    An empty table gives no rows; otherwise both labels must occur, or a ValueError is raised.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     described = cut_lineage(
         docs.select(F.col(doc_id).alias("id"), text_statistics(F.col(text)).alias("statistics"))
     ).withColumn("held_out", held_out)
-    known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
-    model = fit_quality(described.where(~F.col("held_out")).join(known, "id"), label="label")
-    return described.select(
-        F.col("id").alias(doc_id), "held_out", model.score(F.col("statistics")).alias("score")
-    ).withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
+    if described.isEmpty():
+        score = F.lit(None).cast("double")
+    else:
+        known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+        model = fit_quality(described.where(~F.col("held_out")).join(known, "id"), label="label")
+        score = model.score(F.col("statistics"))
+    scored = described.select(F.col("id").alias(doc_id), "held_out", score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))

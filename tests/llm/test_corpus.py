@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -68,8 +69,9 @@ def test_quality_separates_held_out_junk_from_prose(spark):
     assert len(out) == 263 and all(0 <= r.score <= 1 for r in out)
     tested = [r for r in out if r.held_out and r.doc_id < 260]
     assert sum(r.predicted == (r.doc_id < 200) for r in tested) >= 0.95 * len(tested)
+    assert quality.score_quality(docs.limit(0), labels).count() == 0
     with pytest.raises(ValueError):
-        quality.score_quality(docs.limit(0), labels)
+        quality.score_quality(docs, labels.where("quality = 1"))
 
 
 # ---------------------------------------------------------- exact copies
@@ -118,31 +120,97 @@ def test_short_passages_go_whole_between_other_neighbours(spark, line_count):
     rows = [(i, f"{a}\n{passage}\n{b}") for i, (a, b) in enumerate(around[:3])]
     rows += [(3, f"{around[3][0]} {passage} {around[3][1]}"), (4, "Again. " * 60), (5, "a\nb"), (6, "a\nb\nc")]
     out = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(documents(spark, rows)).collect()}
-    assert out[0] == rows[0][1] and out[5] == "a\nb" and out[6] == "c"
+    assert out[0] == rows[0][1] and out[5] == "a\nb" and out[6] == "a\nb\nc"
     assert [out[i] for i in (1, 2, 3)] == ["\n".join(around[1]), "\n".join(around[2]), " ".join(around[3])]
     assert 150 <= len(out[4]) < 170 and set(out[4].split()) == {"Again."}
 
 
+def test_short_lines_in_common_stay(spark):
+    # Made-up functions and forms that share two lines by chance.
+    area, cube = "def area(r):\n    x = r * r\n    return x", "def square(r):\n    x = r * r\n    return x"
+    rows = [(1, area), (2, cube), (3, "Do you smoke?\nYes\nNo"), (4, "Do you drink?\nYes\nNo")]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(documents(spark, rows)).collect()}
+    assert out == dict(rows)
+
+
+def test_passages_equal_a_search_of_all_runs(spark):
+    draw = random.Random(11)
+    pool = [prose(s, draw.randrange(2, 20)).capitalize() + "." for s in range(12)]
+    rows = [(i, "\n".join(draw.choices(pool, k=draw.randrange(1, 9)) + [f"Own {i}."])) for i in range(40)]
+    seen, want = set(), {}
+    for i, t in rows:
+        lines, gone, new = t.split("\n"), set(), []
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = "\n".join(lines[a:b])
+                if len(run) >= 150:
+                    # Within a text, a run repeats an earlier one that it doesn't overlap.
+                    before = "\n" + "\n".join(lines[:a]) + "\n"
+                    if run in seen or f"\n{run}\n" in before:
+                        gone |= set(range(a, b))
+                    new.append(run)
+        seen |= set(new)
+        want[i] = "\n".join(line for j, line in enumerate(lines) if j not in gone)
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(documents(spark, rows)).collect()}
+    assert out == want and want != dict(rows)
+
+
 # ------------------------------------------------------------ word model
 
 
-def test_word_model_is_normalised_and_counts_exactly(spark):
-    rows = [(i, prose(i % 7, 30)) for i in range(40)] + [(50, None), (51, "never seen"), (None, "a1")]
-    out = {r.doc_id: r for r in katz.score_texts(documents(spark, rows), F.col("id") >= 30).collect()}
+def direct_model(texts: list[str]):
+    """The backoff model from plain counts: a function from the word before, or None, and a word to a probability."""
+    pairs = Counter((h, w) for t in texts for h, w in zip([None, *t.split()], [*t.split(), ""]))
+    words = Counter(w for t in texts for w in [*t.split(), ""])
+    total, most = sum(words.values()), katz.DISCOUNTED + 1
+
+    def factors(counts):
+        return katz.good_turing([sum(c == r for c in counts.values()) for r in range(1, most + 1)])
+
+    word_factor, pair_factor = factors(words), factors(pairs)
+    kept = {w: word_factor[min(c, most)] * c / total for w, c in words.items()}
+    unknown = max(1 - sum(kept.values()), 1 / (total + 1))
+    alone = {w: k * (1 - unknown) / sum(kept.values()) for w, k in kept.items()}
+    followers = defaultdict(dict)
+    for (h, w), c in pairs.items():
+        followers[h][w] = pair_factor[min(c, most)] * c / (words[h] if h is not None else len(texts))
+
+    def probability(history, word):
+        seen = followers.get(history, {})
+        left = max(1 - sum(seen.values()), 1 / ((words[history] if history is not None else len(texts)) + 1)) if seen else 1
+        if word in seen:
+            return seen[word] * (1 - left) / sum(seen.values())
+        return left * alone.get(word, unknown) / (1 - sum(alone[w] for w in seen))
+
+    return words, probability
+
+
+def test_word_model_is_normalised_and_equals_a_direct_one(spark):
+    rows = [(i, prose(i % 7, 30)) for i in range(40)] + [(41, "a1 a1 b2 a1"), (42, "a1 a1 a1"), (43, None), (44, "")]
+    rows += [(50, None), (51, "never seen"), (None, "a1"), (52, "a1 new a1 b2"), (53, "b2 " * 20_000), (3, prose(3, 30))]
+    out = katz.score_texts(documents(spark, rows), F.col("id").between(30, 40) | (F.col("id") >= 50)).collect()
+    train = [t or "" for i, t in rows if i is None or i < 30 or 40 < i < 50]
+    words, probability = direct_model(train)
+    for history in [None, *words, "unknown"]:
+        assert sum(probability(history, w) for w in [*words, "unknown"]) == pytest.approx(1, abs=1e-9)
+    want = defaultdict(list)
+    for i, t in rows:
+        tokens = [*(t or "").split(), ""]
+        score = sum(np.log10(probability(h, w)) for h, w in zip([None, *tokens], tokens))
+        base = sum(np.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in tokens)
+        want[i].append((len(tokens), sum(words[w] > 0 for w in tokens), words.total(), base, score))
     assert len(out) == len(rows)
-    train = [w for i, t in rows if i is None or i < 30 for w in [*(t or "").split(), None]]
-    assert all(r.train_tokens == len(train) for r in out.values())
-    assert (out[51].n_tokens, out[51].n_known, out[50].n_tokens) == (3, 1, 1)
-    assert out[35].score > out[35].base_score and all(np.isfinite(r.score) for r in out.values())
-    # One word after each known word and the start: with one unknown, the probabilities add up to one.
-    words = sorted({w for w in train if w})
-    texts = [(1000 + i, w) for i, w in enumerate([*words, "unknown", ""])]
-    scored = katz.score_texts(documents(spark, rows + texts), F.col("id") >= 30).where("doc_id >= 1000").collect()
-    end = next(r.score for r in scored if r.n_tokens == 1)
-    assert len(scored) == len(words) + 2 and end < 0
+    for r in out:
+        assert tuple(r[2:]) == pytest.approx(want[r.doc_id][0], rel=1e-9)
     assert katz.score_texts(documents(spark, rows).limit(0), F.lit(False)).count() == 0
 
 
+def test_word_counts_beyond_32_bits():
+    times, key = np.full(3, 2**31 - 1, np.int32), np.zeros(3, np.int64)
+    answers, totals = katz._count([katz._pack(times)], key, 1)
+    assert np.abs(answers).tolist() == [3 * (2**31 - 1)] * 3 and totals[0] == 3 * (2**31 - 1)
+
+
 def test_good_turing_discounts_lie_between_zero_and_one():
     for counts in ([1000, 400, 200, 120, 80, 55], [0] * 6, [3, 0, 1, 0, 0, 9]):
         factors = katz.good_turing(counts)
@@ -207,14 +275,26 @@ def test_reworded_benchmark_questions(spark):
     item = "Anna buys 3 apples for 5 dollars each and then Anna gives 2 apples back, how much does Anna pay in total?"
     other = item.replace("Anna", "Maria").replace("3", "7").replace("5", "9")
     mixed = item.replace("Anna gives", "Maria gives")
-    bench = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (1, item)], "item_id long, text string")
+    # One quantity for two, and two for one.
+    apples = "The shop sells {} apples for {} dollars and then gives away every bag of sour pears"
+    same, apart = apples.format(3, 3), apples.format(3, 4)
+    # The same words around numbers of which the item's one stands for many.
+    steps = "first take {} then add {} then drop {} then hold {} then pass {} then stop"
+    one, many = steps.format(*[4] * 5), steps.format(*range(5))
+    bench = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (1, item), (4, same), (5, one)], "item_id long, text string")
     rows = [*ODD, (30, "So: " + item), (31, prose(1, 50) + ". " + other), (32, prose(2, 300)), (33, mixed)]
+    rows += [(34, apples.format(5, 7)), (35, many), (36, one)]
     found = decontaminate.find_benchmark_items(documents(spark, rows), bench, min_coverage=0.6).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(30, 1), (31, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(30, 1), (31, 1), (33, 1), (34, 4), (36, 5)}
+    bench = spark.createDataFrame([(6, apart)], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(documents(spark, [(37, apples.format(7, 7))]), bench).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(37, 6)]
     assert decontaminate.find_benchmark_items(documents(spark, rows), bench.limit(0)).count() == 0
 
 
-def test_short_and_number_heavy_items_are_found_verbatim(spark):
+@pytest.mark.parametrize("sent", [10**6, 1])
+def test_short_and_number_heavy_items_are_found_verbatim(spark, monkeypatch, sent):
+    monkeypatch.setattr(decontaminate, "SENT_PRINTS", sent)
     items = [(1, "What is 12 * 7 + 3?"), (2, "Define osmosis."), (3, "?!"), (4, "12 13 14 15 16 17 18")]
     bench = spark.createDataFrame(items, "item_id long, text string")
     rows = [*ODD, (30, "First. what is 12 * 7 + 3? Easy."), (31, "What is 12 + 7 * 3?"), (32, "What is 12 * 7 + 4?")]
@@ -256,6 +336,16 @@ def test_url_rules_and_templates(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_deep_templates_are_told_apart(spark):
+    rules = [("block", f"h.net/a/b/c/d/bad/{i}/") for i in range(60)] + [("allow", f"h.net/a/b/c/d/good/{i}/") for i in range(60)]
+    urls = [f"x://h.net/a/b/c/d/{kind}/{i}/x" for kind in ("bad", "good") for i in range(60)]
+    new = ["x://h.net/a/b/c/d/bad/new/x", "x://h.net/a/b/c/d/good/new/x", "x://h.net/" + "deep/" * 300]
+    pages = spark.createDataFrame(list(enumerate(new + urls)), "page_id long, url string")
+    out = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert [out[i].verdict for i in range(3)] == ["block", "allow", "allow"] and len(out) == 123
+    assert out[2].template.count("/") == 301
+
+
 # -------------------------------------------------------------- licences
 
 
@@ -267,3 +357,10 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(40, "MIT"), (40, "MIT"), (41, "GPL-3.0"), (42, "CC-BY-NC-4.0")]
     assert {text[r.start : r.end].lower() for r in found if r.doc_id == 40} == {"released under the mit license"}
     assert licenses.scan_licenses(documents(spark, rows).limit(0)).count() == 0
+
+
+def test_whole_licences_and_their_versions(spark):
+    texts = [*licenses.LICENSES, *licenses.NOTICES, ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2")]
+    rows = [(i, f"Copyright (c) the authors.\n\n{t}\nint main() {{}}") for i, (_, t) in enumerate(texts)]
+    found = licenses.scan_licenses(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
