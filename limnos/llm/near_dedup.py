@@ -63,9 +63,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """The upper halves of the minwise values under each of the fixed hash functions."""
     lowest = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start : start + 4096]
-        np.minimum(lowest, [(part * f).min() for f in _FACTORS], out=lowest)
+    for start in range(0, len(shingles), 1024):
+        np.minimum(lowest, np.multiply.outer(shingles[start : start + 1024], _FACTORS).min(axis=0), out=lowest)
     return (lowest >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
