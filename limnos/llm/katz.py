@@ -70,6 +70,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([hashes.tobytes()], pa.binary()),
             pa.array([_pack(np.concatenate(tokens))], pa.binary()),
         ]
+        del known, tokens, hashes
+        return_memory()
         yield pa.RecordBatch.from_arrays(row, ["block", "ids", "trained", "sizes", "words", "tokens"])
 
 
@@ -79,17 +81,28 @@ class Block:
     def __init__(self, row: dict):
         self.row = row
         self.sizes = np.array(row["sizes"])
-        self.trained = np.repeat(np.array(row["trained"], bool), self.sizes)
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = _unpack(row["tokens"], "i4").astype(np.int64)
+        self.tokens = _unpack(row["tokens"], "i4")
+
+    def learned(self, numbers: np.ndarray, kinds: int) -> np.ndarray:
+        """How often each of the ``numbers`` given to the tokens occurs in training texts."""
+        return np.bincount(numbers[np.repeat(np.array(self.row["trained"], bool), self.sizes)], minlength=kinds)
 
     def pairs(self) -> None:
         """Number the distinct pairs of a word and the one before."""
-        before = np.empty_like(self.tokens)
-        before[1:] = self.tokens[:-1]
-        before[np.cumsum(self.sizes) - self.sizes] = _START
-        codes, self.pair_of_token = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        self.history, self.word = np.divmod(codes, len(self.words))
+        codes = np.empty(len(self.tokens), np.int64)
+        codes[1:] = self.tokens[:-1]
+        codes[np.cumsum(self.sizes) - self.sizes] = _START
+        codes *= len(self.words)
+        codes += self.tokens
+        # Blocks are large: what `np.unique` does, without its copies.
+        order = np.argsort(codes)
+        codes = codes[order]
+        new = np.concatenate([[True], codes[1:] != codes[:-1]])
+        self.pair_of_token = np.empty(len(order), np.int32)
+        self.pair_of_token[order] = np.cumsum(new, dtype=np.int32) - 1
+        del order
+        self.history, self.word = (n.astype(np.int32) for n in np.divmod(codes[new], len(self.words)))
         self.pair_keys = (self.words[self.history] * _MIX ^ self.words[self.word]) * _MIX
         self.pair_keys ^= self.pair_keys >> np.uint64(31)
 
@@ -139,6 +152,7 @@ def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> t
         key = np.unique(np.concatenate(keys), return_inverse=True)[1]
         answers, totals = reply(table["values"].to_pylist(), key, int(key.max()) + 1)
         cuts = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
+        return_memory()
         return pa.table(
             {
                 "block": table["block"],
@@ -212,14 +226,14 @@ class Model:
 
 
 def _ask_words(block: Block, partitions: int) -> pa.RecordBatch:
-    counts = np.bincount(block.tokens[block.trained], minlength=len(block.words))
+    counts = block.learned(block.tokens, len(block.words))
     counts[_START] = 0
     return _requests(block.row["block"], block.words, counts.astype(np.int32), partitions)
 
 
 def _ask_pairs(block: Block, partitions: int) -> pa.RecordBatch:
     block.pairs()
-    counts = np.bincount(block.pair_of_token[block.trained], minlength=len(block.pair_keys))
+    counts = block.learned(block.pair_of_token, len(block.pair_keys))
     return _requests(block.row["block"], block.pair_keys, counts.astype(np.int32), partitions)
 
 
@@ -255,10 +269,15 @@ def _score(block: Block, model: Model, texts: int) -> list:
         block.pair_count > 0, block.after * scale[block.history], back_off[block.history] * alone[block.word]
     )
     base = np.log10((block.count + 1) / (model.total + model.distinct + 1))
-    text = np.repeat(np.arange(len(block.sizes)), block.sizes)
+    # No text is without a token, as each has its end.
+    starts = np.cumsum(block.sizes) - block.sizes
     return [
-        np.bincount(text, v, len(block.sizes))
-        for v in (block.count[block.tokens] > 0, base[block.tokens], np.log10(pair)[block.pair_of_token])
+        np.add.reduceat(of_kind[kind], starts, dtype=dtype)
+        for of_kind, kind, dtype in (
+            (block.count > 0, block.tokens, np.int64),
+            (base, block.tokens, np.float64),
+            (np.log10(pair), block.pair_of_token, np.float64),
+        )
     ]
 
 
@@ -286,6 +305,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     extent = blocks.agg(
         F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, s: a + s)).alias("tokens"),
         F.sum(F.size(F.filter("trained", lambda t: t))).alias("texts"),
+        F.count(F.lit(1)).alias("blocks"),
     ).first()
     texts = extent.texts or 0
     partitions = 1 + (extent.tokens or 0) // TOKENS_PER_PARTITION
@@ -298,7 +318,8 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     model.set_words(*totals(sums))
     pairs, sums = _exchange(blocks, partial(_ask_pairs, partitions=partitions), _count, "pair_counts")
     model.pair_factors = good_turing(totals(sums)[2:])
-    counted = blocks.join(words, "block").join(pairs, "block")
+    # Few blocks share a partition, as a task takes all of its own at once.
+    counted = blocks.repartition(2 * extent.blocks + 1, "block").join(words, "block").join(pairs, "block")
     followers, _ = _exchange(counted, partial(_ask_histories, model=model, texts=texts), _weigh, "followers")
 
     def scored(batches):
@@ -311,7 +332,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
                         batch["ids"][i].values,
                         pa.array([not t for t in row["trained"]]),
                         pa.array(block.sizes, pa.int64()),
-                        pa.array(known.astype(np.int64)),
+                        pa.array(known),
                         pa.array(np.full(len(base), model.total), pa.int64()),
                         pa.array(base),
                         pa.array(score),
