@@ -35,11 +35,22 @@ _END, _START = 0, 1  # local numbers of the end of a text and of the place befor
 
 
 def _pack(values: np.ndarray) -> bytes:
+    """Compress values; whole numbers one byte place after the other, as the upper bytes of small ones are alike."""
+    if values.dtype.kind == "i":  # the sign goes last
+        values = values << 1 ^ values >> 8 * values.itemsize - 1
+    if values.dtype.kind in "iu":
+        values = values.view("u1").reshape(-1, values.itemsize).T
     return zstandard.compress(values.tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), kind)
+    values, kind = np.frombuffer(zstandard.decompress(packed), "u1"), np.dtype(kind)
+    if kind.kind in "iu":
+        values = np.ascontiguousarray(values.reshape(kind.itemsize, -1).T).ravel()
+    if kind.kind == "i":
+        values = values.view(f"u{kind.itemsize}")
+        values = values >> 1 ^ -(values & 1)
+    return values.view(kind)
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -134,12 +145,13 @@ def _requests(block: int, keys: np.ndarray, values: np.ndarray, partitions: int)
     )
 
 
-def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> tuple[DataFrame, DataFrame]:
+def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str, kept: bool = True) -> tuple[DataFrame, DataFrame]:
     """Let every block ask, add up per key, and return each block's answers in a column ``name``.
 
     ``ask`` turns a `Block` into requests. ``reply`` takes the values of all requests of a partition,
     the number of each one's key and the number of keys; it returns an answer per request and a row
-    of totals. Also returns the sums of these totals.
+    of totals. Also returns the sums of these totals. Answers that are used only once, together with
+    ``blocks``, need not be ``kept``: Spark then moves the blocks once for both.
     """
 
     def asked(batches):
@@ -163,9 +175,8 @@ def _exchange(blocks: DataFrame, ask: Callable, reply: Callable, name: str) -> t
         )
 
     requests = blocks.mapInArrow(asked, "block long, part int, keys binary, values binary")
-    replies = cut_lineage(
-        requests.groupBy("part").applyInArrow(replied, "block long, part int, answer binary, totals array<long>")
-    )
+    replies = requests.groupBy("part").applyInArrow(replied, "block long, part int, answer binary, totals array<long>")
+    replies = cut_lineage(replies) if kept else replies
     sums = replies.select(F.posexplode("totals").alias("place", "total")).groupBy("place").agg(F.sum("total").alias("total"))
     own = replies.groupBy("block").agg(F.collect_list(F.struct("part", "answer")).alias(name))
     return own, sums
@@ -320,7 +331,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     model.pair_factors = good_turing(totals(sums)[2:])
     # Few blocks share a partition, as a task takes all of its own at once.
     counted = blocks.repartition(2 * extent.blocks + 1, "block").join(words, "block").join(pairs, "block")
-    followers, _ = _exchange(counted, partial(_ask_histories, model=model, texts=texts), _weigh, "followers")
+    followers, _ = _exchange(counted, partial(_ask_histories, model=model, texts=texts), _weigh, "followers", kept=False)
 
     def scored(batches):
         for batch in batches:

@@ -211,6 +211,18 @@ def test_word_counts_beyond_32_bits():
     assert np.abs(answers).tolist() == [3 * (2**31 - 1)] * 3 and totals[0] == 3 * (2**31 - 1)
 
 
+@pytest.mark.parametrize("kind", ["i4", "i8", "u8", "f8"])
+def test_packed_numbers_come_back(kind):
+    values = np.array([0, 1, -1, 300, -70_000, 2**31 - 1, -(2**31)]).astype(kind)
+    for some in (values, values[:0]):
+        assert katz._unpack(katz._pack(some), kind).tolist() == some.tolist()
+
+
+def test_counts_with_signs_pack_small():
+    counts = np.random.default_rng(1).choice([-1, 1, 2], 80_000, p=[0.3, 0.6, 0.1])
+    assert len(katz._pack(counts)) < 20_000
+
+
 def test_good_turing_discounts_lie_between_zero_and_one():
     for counts in ([1000, 400, 200, 120, 80, 55], [0] * 6, [3, 0, 1, 0, 0, 9]):
         factors = katz.good_turing(counts)
