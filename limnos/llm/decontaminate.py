@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from limnos.llm.text import return_memory
 from limnos.session import cut_lineage, has_at_most, join_dimension
 
 UNITS = frozenset(
@@ -39,7 +40,7 @@ LITERAL = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:'[^\W\d_]+)*|[^\w\s.,;:!?'\"]
 NUMBER, NAME, UNIT, END = 1, 2, 4, 8
 KINDS = NUMBER | NAME | UNIT | END
 
-SENT_PRINTS = 1_000_000  # most fingerprints of whole items that are sent to every task
+SENT_PRINTS = 1_000_000  # most fingerprints of items that are sent to every task
 
 WINDOW = T.ArrayType(
     T.StructType(
@@ -100,10 +101,23 @@ def template_windows(text: str, size: int) -> tuple[np.ndarray, ...]:
     return places[kept], prints.view(np.int64)[kept], a[kept], b[kept]
 
 
-def _windows(text: Column, size: int) -> Column:
+def _windows(text: Column, size: int, wanted: np.ndarray | None = None) -> Column:
+    """The template windows of each text; with ``wanted``, sorted fingerprints, only those that have one of them."""
+
+    def matching(text: str) -> tuple[np.ndarray, ...]:
+        windows = template_windows(text, size)
+        if wanted is None:
+            return windows
+        # Most texts match nothing, so what is kept of a batch is small.
+        places = np.searchsorted(wanted, windows[1])
+        kept = np.append(wanted, 0)[places] == windows[1]
+        kept &= places < len(wanted)
+        return tuple(column[kept] for column in windows)
+
     @F.arrow_udf(WINDOW)
     def windows(texts: pa.Array) -> pa.Array:
-        rows = [template_windows(t.as_py() or "", size) for t in texts]
+        rows = [matching(t.as_py() or "") for t in texts]
+        return_memory()
         ends = np.cumsum([0, *(len(row[0]) for row in rows)]).astype(np.int32)
         place, *longs = (np.concatenate(column) if rows else np.empty(0, np.int64) for column in zip(*rows))
         fields = [pa.array(place.astype(np.int32)), *map(pa.array, longs)]
@@ -210,7 +224,10 @@ def find_benchmark_items(
         .distinct()
     )
     sizes = known.groupBy("item").agg(F.count_distinct("at").alias("windows"))
-    read = docs.select(F.col(doc_id).alias("doc"), F.explode(_windows(F.col(text), words)).alias("w"))
+    # Up to `SENT_PRINTS` fingerprints go to every task; beyond, all windows are joined.
+    prints = cut_lineage(known.select("print").distinct())
+    wanted = np.sort(prints.toArrow()["print"].to_numpy()) if has_at_most(prints, SENT_PRINTS) else None
+    read = docs.select(F.col(doc_id).alias("doc"), F.explode(_windows(F.col(text), words, wanted)).alias("w"))
     matched = join_dimension(read.select("doc", "w.*"), known, "print", "inner")
     pairs = F.array(
         F.struct(F.col("a").alias("item"), F.col("slot_a").alias("doc")),

@@ -318,6 +318,18 @@ def test_short_and_number_heavy_items_are_found_verbatim(spark, monkeypatch, sen
 # ------------------------------------------------------------------- BPE
 
 
+def test_only_windows_of_benchmark_items_leave_the_tasks(spark, monkeypatch):
+    item = "every morning the baker carries fresh bread across the narrow wooden bridge"
+    docs = documents(spark, [(1, f"First some words. {item}."), (2, "nothing of the kind is said in this longer text here")])
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    wanted = np.sort(decontaminate.template_windows(item, 5)[1])
+    count = F.size(decontaminate._windows(F.col("text"), 5, wanted))
+    assert {r.doc_id: r.n for r in docs.select("doc_id", count.alias("n")).collect()} == {1: len(wanted), 2: 0}
+    sent = decontaminate.find_benchmark_items(docs, bench).collect()
+    monkeypatch.setattr(decontaminate, "SENT_PRINTS", 0)
+    assert sent == decontaminate.find_benchmark_items(docs, bench).collect() and [r.doc_id for r in sent] == [1]
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
