@@ -67,3 +67,20 @@ def test_no_rows_and_constant_columns(spark):
     assert error(boosting.fit_boosted(rows.withColumn("true", F.col("y")), ["x"], [0.0], "y", "p", rounds=5), rows) < 4
     empty = boosting.fit_boosted(rows.limit(0), ["x", "z"], [0.0, 0.0], "y", "p", rounds=5)
     assert {r.p for r in empty.transform(rows.limit(3)).collect()} == {0.0}
+
+
+def test_scoring_finds_bins_by_search_and_joins_nothing(spark):
+    edges = [[1.0, 2.0, 5.0], [0.5]]
+    stage = boosting.BinnedRegression(
+        features=["x", "z"], medians=[2.0, 0.0], edges=sum(edges, []), bins=[4, 2], values=[float(i) for i in range(8)], outputCol="p"
+    )
+    nan = float("nan")
+    rows = spark.createDataFrame([(x, z) for x in (0.0, 1.0, 1.5, 2.0, 5.0, 5.1, nan, None) for z in (0.5, 0.6)], "x double, z double")
+    scored = stage.transform(rows)
+    for r in scored.collect():
+        x = 2.0 if r.x is None else r.x
+        below = [sum(not v <= e for e in ends) for v, ends in zip((x, r.z), edges)]
+        assert r.p == 2 * below[0] + below[1]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    # One comparison for each edge would make code that is too long to be compiled.
+    assert "Join" not in plan and plan.count(">") == 0
