@@ -1,4 +1,4 @@
-"""Pollution-level, contamination-source and disease-risk classifiers (MLlib forests),
+"""Pollution-level, contamination-source and disease-risk classifiers (random forests),
 the disease ensemble with boosted trees, and the disease grid search.
 
 Every job splits first and fits medians, scalers, weights and oversampling on
@@ -8,7 +8,6 @@ training rows only, then evaluates on the held-out rows.
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from limnos.constants import CONTAMINATION_TYPES, DISEASE_BASELINE_ACCURACY, DISEASE_FEATURES, DISEASE_NAMES, POLLUTION_LEVELS, SENSORS, WQI_PARAMETERS
 from limnos.functions.wqi import wqi
 from limnos.models import common
+from limnos.models.forest import RandomForestModel, features_per_split
 from limnos.models.stages import ClassNames, DiseaseInputs, MemberMean, ModelInputs, WaterQualityIndex, fitted_stages
 from limnos.operators import evaluation as ev
 from limnos.operators import profiling as prof
@@ -147,11 +147,11 @@ def _importance_table(spark, forest_model, names: list[str], k: int = 10) -> Dat
 CONTAMINATION_SENSORS = list(SENSORS)
 
 
-def contamination_pipeline(train: DataFrame, seed: int = 42, trees: int = 100, depth: int = 15, min_leaf: int = 5) -> Pipeline:
+def contamination_pipeline(train: DataFrame, seed: int = 42, trees: int = 100, depth: int = 15, min_leaf: int = 5, key: str | None = None) -> Pipeline:
     med = {r["feature"]: r["median"] for r in prof.exact_medians(train, CONTAMINATION_SENSORS).collect()}
     stages = [
         ModelInputs(features=CONTAMINATION_SENSORS, medians=[med[c] for c in CONTAMINATION_SENSORS]),
-        common.forest("type_code", trees, depth, min_leaf, seed),
+        common.forest("type_code", trees, depth, min_leaf, seed, key=key),
         ClassNames(names=list(CONTAMINATION_TYPES)),
     ]
     return Pipeline(stages=stages)
@@ -162,16 +162,15 @@ def type_code(col: str = "contamination_type"):
     return (F.array_position(arr, F.col(col)) - 1).cast("int")
 
 
-def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob_trees: int | None = None, fitted=None, evaluate: bool = True):
+def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, fitted=None, evaluate: bool = True):
     """Fit and evaluate the contamination forest; ``fitted`` and ``evaluate`` as in `train_quality`."""
     rows = sets.contamination_training_set(spark, data_dir, n).withColumn("type_code", type_code())
     split = cut_lineage(sampling.stratified_split(rows, "ts", "type_code", 0.2, seed))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    trees = 100
 
     def fit_all():
-        return fitted or contamination_pipeline(train, seed).fit(train)
+        return fitted or contamination_pipeline(train, seed, key="ts").fit(train)
 
     if not evaluate:
         return fit_all(), train.count(), {}
@@ -183,11 +182,8 @@ def train_contamination(spark, data_dir: str, seed: int = 42, n: int = 5000, oob
             lambda m, d: common.accuracy(m.transform(d), "type_code"),
         )
 
-    def oob():
-        prep = common.preparation(contamination_pipeline(train, seed))
-        return common.oob_accuracy(train, "ts", "type_code", prep, "features", oob_trees or trees, 15, 5, len(CONTAMINATION_TYPES), seed)
-
-    model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
+    model, cv_scores = common.run_parallel([fit_all, cv], 2)
+    oob_acc = common.oob_accuracy(train, "ts", "type_code", model)
     pred = model.transform(test)
     m = common.weighted_metrics(pred, "type_code")
     cv_mean, cv_std = common.mean_std(cv_scores)
@@ -249,14 +245,15 @@ def disease_pipeline(
     min_leaf: int = 6,
     weighted: bool = True,
     subset: str = "sqrt",
+    key: str | None = None,
 ) -> Pipeline:
-    forest = common.forest("disease_label", trees, depth, min_leaf, seed, weight="_w" if weighted else None, subset=subset)
+    forest = common.forest("disease_label", trees, depth, min_leaf, seed, weight="_w" if weighted else None, subset=subset, key=key)
     return Pipeline(stages=[*disease_inputs(train, medians), forest, ClassNames(names=list(DISEASE_NAMES))])
 
 
 def fit_disease(rows: DataFrame, medians: dict[str, float], seed: int = 42) -> PipelineModel:
     """Scale on ``rows``, weight classes n / (k n_c) and fit the forest."""
-    return disease_pipeline(rows, medians, seed).fit(with_weights(rows, "disease_label"))
+    return disease_pipeline(rows, medians, seed, key="_key").fit(with_weights(rows, "disease_label"))
 
 
 def disease_split(spark, data_dir: str, seed: int = 42):
@@ -274,7 +271,7 @@ def disease_split(spark, data_dir: str, seed: int = 42):
     return cut_lineage(common.keyed(train)), cut_lineage(test), sensor_medians(med)
 
 
-def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None = None, fitted=None, evaluate: bool = True):
+def train_disease(spark, data_dir: str, seed: int = 42, fitted=None, evaluate: bool = True):
     """Fit and evaluate the outbreak-risk forest; ``fitted`` and ``evaluate`` as in `train_quality`."""
     train, test, med = disease_split(spark, data_dir, seed)
 
@@ -291,12 +288,8 @@ def train_disease(spark, data_dir: str, seed: int = 42, oob_trees: int | None =
             lambda m, d: common.accuracy(m.transform(d), "disease_label"),
         )
 
-    def oob():
-        prep = disease_inputs(train, med)
-        weighted = with_weights(train, "disease_label")
-        return common.oob_accuracy(weighted, "_key", "disease_label", prep, "features", oob_trees or 150, 10, 6, len(DISEASE_NAMES), seed, base_weight="_w")
-
-    model, cv_scores, oob_acc = common.run_parallel([fit_all, cv, oob], 3)
+    model, cv_scores = common.run_parallel([fit_all, cv], 2)
+    oob_acc = common.oob_accuracy(train, "_key", "disease_label", model)
     pred = model.transform(test).persist()
     m = common.weighted_metrics(pred, "disease_label")
     train_acc = common.accuracy(model.transform(train), "disease_label")
@@ -329,8 +322,7 @@ def fit_disease_ensemble(train: DataFrame, medians: dict[str, float], seed: int
     """A forest and one boosted model for each class against the rest, averaged with equal weight, as one model."""
     prep = disease_inputs(train, medians)
     ready = cut_lineage(Pipeline(stages=prep).fit(train).transform(with_weights(train, "disease_label")))
-    forest = common.forest("disease_label", 150, 10, 6, seed, weight="_w")
-    forest = forest.setProbabilityCol("_p").setRawPredictionCol("_raw").setPredictionCol("_class")
+    forest = common.forest("disease_label", 150, 10, 6, seed, weight="_w", key="_key", output="_p")
     classes = range(len(DISEASE_NAMES))
 
     def boosted(c: int):
@@ -393,34 +385,26 @@ GRID = {
 }
 
 
-def features_per_split(strategy: str, features: int) -> int:
-    """How many features a forest looks at for each split."""
-    return max(1, math.ceil(math.sqrt(features) if strategy == "sqrt" else math.log2(features)))
-
-
-def forest_accuracies(train: DataFrame, test: DataFrame, sizes: list[int], depth: int, min_leaf: int, subset: str, seed: int) -> dict[int, float]:
+def forest_accuracies(
+    train: DataFrame, test: DataFrame, sizes: list[int], depth: int, min_leaf: int, subset: str, seed: int, deeper: RandomForestModel | None = None
+) -> dict[int, float]:
     """Accuracy on ``test`` of forests of several ``sizes``, where each forest extends the next smaller one.
 
-    Trees vote independently, so the votes of blocks of trees add up to those of the whole forest.
+    A ``deeper`` forest with otherwise the same settings saves the fit.
     """
-    votes, scored = F.array(*[F.lit(0.0)] * len(DISEASE_NAMES)), test
-    for block, (size, smaller) in enumerate(zip(sizes, [0, *sizes])):
-        rf = common.forest("disease_label", size - smaller, depth, min_leaf, seed + block, subset=subset)
-        rf = rf.setRawPredictionCol(f"_raw{size}").setProbabilityCol("").setPredictionCol("")
-        scored = rf.fit(train).transform(scored)
-        votes = F.zip_with(votes, vector_to_array(f"_raw{size}"), lambda x, y: x + y)
-        scored = scored.withColumn(f"_votes{size}", votes)
-        votes = F.col(f"_votes{size}")
-    hit = {n: F.array_position(f"_votes{n}", F.array_max(f"_votes{n}")) - 1 == F.col("disease_label") for n in sizes}
-    row = scored.agg(*[F.avg(h.cast("double")).alias(str(n)) for n, h in hit.items()]).first()
-    return {n: row[str(n)] for n in sizes}
+    model = deeper or common.forest("disease_label", sizes[-1], depth, min_leaf, seed, subset=subset).fit(train)
+    scored = test.select("disease_label", model.probabilities(sizes, depth=depth).alias("_p"))
+    classes = F.size("_p") / len(sizes)
+    shares = [F.slice("_p", (classes * i + 1).cast("int"), classes.cast("int")) for i in range(len(sizes))]
+    hits = [F.array_position(p, F.array_max(p)) - 1 == F.col("disease_label") for p in shares]
+    return dict(zip(sizes, scored.agg(*[F.avg(h.cast("double")) for h in hits]).first()))
 
 
 def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None, folds: int = 5):
     """Five-fold accuracy for every grid point (unweighted); the best point refitted on all rows.
 
-    Points that differ only in the number of trees share trees, and strategies
-    that look at equally many features share forests.
+    Points that differ only in the number or depth of trees share trees, and
+    strategies that look at equally many features share forests.
     """
     g = grid or GRID
     train, _, med = disease_split(spark, data_dir, seed)
@@ -435,17 +419,21 @@ def tune_disease(spark, data_dir: str, seed: int = 42, grid: dict | None = None,
         return cut_lineage(prep.transform(folded).select("features", "disease_label", "fold"))
 
     data = common.run_parallel([lambda i=i: prepared(i) for i in range(folds)])
-    forests = list(itertools.product(g["max_depth"], g["min_leaf"], sorted(set(width.values())), range(folds)))
+    forests = list(itertools.product(g["min_leaf"], sorted(set(width.values())), range(folds)))
+
+    def task(leaf: int, features: int, i: int):
+        def run() -> dict[int, dict[int, float]]:
+            fit_rows, held = data[i].where(F.col("fold") != i), data[i].where(F.col("fold") == i)
+            deepest = common.forest("disease_label", sizes[-1], max(g["max_depth"]), leaf, seed, subset=str(features)).fit(fit_rows)
+            return {d: forest_accuracies(fit_rows, held, sizes, d, leaf, str(features), seed, deepest) for d in g["max_depth"]}
 
-    def task(depth: int, leaf: int, features: int, i: int):
-        fit_rows, held = data[i].where(F.col("fold") != i), data[i].where(F.col("fold") == i)
-        return lambda: forest_accuracies(fit_rows, held, sizes, depth, leaf, str(features), seed)
+        return run
 
     scores = dict(zip(forests, common.run_parallel([task(*f) for f in forests])))
     rows = []
     for p in points:
         trees, depth, _, leaf, strategy = p
-        rows.append((p, *common.mean_std([scores[depth, leaf, width[strategy], i][trees] for i in range(folds)])))
+        rows.append((p, *common.mean_std([scores[leaf, width[strategy], i][depth][trees] for i in range(folds)])))
     best = max(range(len(rows)), key=lambda j: (rows[j][1], -j))
     trees, depth, _, leaf, feats = rows[best][0]
     best_model = disease_pipeline(train, med, seed, trees, depth, leaf, weighted=False, subset=feats).fit(train)
