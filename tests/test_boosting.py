@@ -51,6 +51,17 @@ def test_large_errors_mislead_the_squared_loss_only(spark):
     assert errors["huber"] < errors["squared"] / 5
 
 
+def test_subsamples_follow_the_binomial_distribution():
+    sizes = np.array([1, 2, 7, 32, 33, 500, 100_000])
+    samples = boosting.Subsamples(np.repeat(sizes, 20_000), 0.8, seed=5)
+    drawn = samples.draw().reshape(len(sizes), -1)
+    assert (drawn >= 0).all() and (drawn <= sizes[:, None]).all() and (samples.draw() != drawn.ravel()).any()
+    spread = np.sqrt(sizes * 0.8 * 0.2)
+    assert (np.abs(drawn.mean(axis=1) - 0.8 * sizes) < 0.05 * spread).all()
+    assert (np.abs(drawn.std(axis=1) / spread - 1) < 0.05).all()
+    assert (boosting.Subsamples(sizes, 1.0, seed=5).draw() == sizes).all()
+
+
 def test_gaps_take_medians_and_storage_changes_nothing(spark, scratch):
     fitted = boosting.fit_boosted(steps(spark), ["x", "z"], [25.0, 1.0], "y", "p", rounds=50)
     PipelineModel(stages=[fitted]).write().save(f"{scratch}/model")

@@ -247,6 +247,22 @@ def test_stratified_split_quotas_do_not_depend_on_partitioning(spark):
     assert per == [11, 6, 3]
 
 
+def test_stratified_split_moves_only_rows_near_the_cut(spark):
+    df = spark.range(0, 20_000, 1, 4).withColumn("label", F.col("id") % 2).withColumn("at", F.spark_partition_id())
+    split = sampling.stratified_split(df, "id", "label", 0.2).withColumn("now", F.spark_partition_id()).collect()
+    draws = {r.id: r.u for r in df.select("id", sampling.uniform("id", "holdout", 42).alias("u")).collect()}
+    for label in (0, 1):
+        ranked = sorted((draws[r.id], r.split) for r in split if r.label == label)
+        assert [s for _, s in ranked] == ["test"] * 2000 + ["train"] * 8000
+    assert sum(r.at == r.now for r in split) > 19_000
+
+
+@pytest.mark.parametrize("share", [0.0, 1.0])
+def test_stratified_split_of_all_or_no_rows(spark, share):
+    split = sampling.stratified_split(spark.range(50).withColumn("label", F.col("id") % 3), "id", "label", share)
+    assert [r.split for r in split.collect()] == ["test" if share else "train"] * 50
+
+
 def test_folds_are_balanced_per_class(spark):
     rows = [(i, i % 3) for i in range(103)]
     folds = sampling.assign_folds(spark.createDataFrame(rows, "id long, label int"), "id", 5, "label").collect()
