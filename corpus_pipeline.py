@@ -51,10 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids per document, and whether they decode to its text."""
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), bpe.encode_text(text, definition).alias("ids"))
-    same = bpe.decode_ids(F.col("ids"), definition) == F.col("text")
-    return encoded.select("doc_id", "lang", "source", "ids", same.alias("round_trip"))
+    encoded = docs.select("doc_id", "lang", "source", bpe.encode_and_check(F.col("text"), definition).alias("encoded"))
+    return encoded.select("doc_id", "lang", "source", "encoded.*")
 
 
 STAGES = [

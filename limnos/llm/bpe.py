@@ -221,6 +221,10 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def _id_lists(ids: array, ends: array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
+
+
 def encode_text(text: Column, definition: str) -> Column:
     """Token ids of whole texts, without added start or end tokens; none for a NULL or empty text."""
 
@@ -231,11 +235,32 @@ def encode_text(text: Column, definition: str) -> Column:
             ids += own.encode(t.as_py() or "")
             ends.append(len(ids))
         own.forget()
-        return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(ids, np.int32)))
+        return _id_lists(ids, ends)
 
     return encoded(text)
 
 
+def encode_and_check(text: Column, definition: str) -> Column:
+    """``ids`` as by `encode_text`, and as ``round_trip`` whether they decode to the text.
+
+    Both happen in the same Python worker, so a task needs one codec instead of two.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,round_trip:boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        own, ids, ends, same = codec(definition), array("i"), array("i", [0]), []
+        for t in texts:
+            text = t.as_py() or ""
+            found = own.encode(text)
+            same.append(own.decode(np.frombuffer(found, np.int32)) == text)
+            ids += found
+            ends.append(len(ids))
+        own.forget()
+        return pa.StructArray.from_arrays([_id_lists(ids, ends), pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    return checked(text)
+
+
 def decode_ids(ids: Column, definition: str) -> Column:
     """The text of token ids; empty for NULL or no ids. Bytes that are no UTF-8 become U+FFFD."""
 

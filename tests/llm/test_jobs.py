@@ -65,6 +65,13 @@ def test_jobs_return_their_columns_also_for_empty_tables(spark, tables, job):
     assert job(spark, f"{folder}/empty").collect() == []
 
 
+def test_tokens_are_made_and_checked_in_one_python_worker(spark, tables):
+    folder, _ = tables
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{folder}/full/documents.parquet"), f"{folder}/full")
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and encoded.where("not round_trip").isEmpty()
+
+
 def test_each_stage_takes_effect(spark, tables):
     folder, texts = tables
     out = corpus_pipeline.run(spark, f"{folder}/full")
